@@ -13,11 +13,23 @@ from meteoflow.schemas import ENRICHED_COLUMNS
 DEFAULT_ZONE = "UTC"
 
 
+_ZONE_CACHE: dict[tuple[str, int], DataFrame] = {}
+
+
 def registry_zones(stations: DataFrame) -> DataFrame:
-    """Zone intervals for every zone named by the registry, plus the UTC default."""
+    """Zone intervals for every zone named by the registry, plus the UTC default.
+
+    The dimension depends only on the registry, so it is built once per
+    registry and session and kept cached (it is small by construction).
+    """
     spark = stations.sparkSession
-    names = stations.select("zone").unionByName(spark.createDataFrame([(DEFAULT_ZONE,)], "zone string"))
-    return zone_intervals(names)
+    key = (spark.sparkContext.applicationId, stations.select("zone").semanticHash())
+    cached = _ZONE_CACHE.get(key)
+    if cached is None:
+        names = stations.select("zone").unionByName(spark.createDataFrame([(DEFAULT_ZONE,)], "zone string"))
+        cached = zone_intervals(names).coalesce(1).cache()
+        _ZONE_CACHE[key] = cached
+    return cached
 
 
 def station_zone(stations: DataFrame) -> DataFrame:

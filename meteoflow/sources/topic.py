@@ -31,8 +31,9 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     """Keep each landed message once: rows sharing (topic, partition, offset) are copies.
 
     Re-published copies (same key and value at a new offset) are different
-    messages and stay.  The aggregation combines copies map-side before the
-    shuffle, and its key is the message identity, so no key is hot.
+    messages and stay.  The aggregation is keyed by the message identity
+    (never hot) and combines copies map-side before the shuffle; grouping on
+    the identity alone avoids hashing the payload.
     """
     return messages.dropDuplicates(MESSAGE_IDENTITY)
 
