@@ -20,13 +20,17 @@ REPORT_AS_OF = "2025-04-25 11:40:00"
 
 
 def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, glob: str | None = "messages.parquet",
-            out: str | None = None, on_write=None) -> ObservationConsumer:
-    """Run the consumer over the topic folder until it is drained; return it for reads."""
+            out: str | None = None, on_write=None, max_files_per_trigger: int | None = None) -> ObservationConsumer:
+    """Run the consumer over the topic folder until it is drained; return it for reads.
+
+    ``folder`` holds the registry and the earlier alert log; the topic is read
+    from ``topic_folder`` (default: ``folder``, file ``messages.parquet``).
+    """
     out = out or run_folder(spark, "observation_stream")
     store = TableStore(spark, f"{out}/tables")
     consumer = ObservationConsumer(spark, read_table(spark, folder, "stations"),
                                    read_table(spark, folder, "alert_log"), store, on_write=on_write)
-    stream = read_topic_stream(spark, topic_folder or folder, glob=glob)
+    stream = read_topic_stream(spark, topic_folder or folder, glob=glob, max_files_per_trigger=max_files_per_trigger)
     run_consumer(spark, stream, consumer, f"{out}/checkpoint")
     return consumer
 
