@@ -152,37 +152,66 @@ def _walk(t: np.ndarray, carry: int, gap: int) -> list[int]:
     return kept
 
 
+def _key_runs(pdf: pd.DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """[start, end) row ranges of consecutive equal keys in a sorted frame."""
+    if len(pdf) == 0:
+        return []
+    codes = pdf.groupby(list(keys), sort=False, dropna=False).ngroup().to_numpy()
+    cuts = np.flatnonzero(np.diff(codes)) + 1
+    starts = np.concatenate([[0], cuts])
+    ends = np.concatenate([cuts, [len(pdf)]])
+    return list(zip(starts.tolist(), ends.tolist()))
+
+
 def greedy_cooldown(rows: DataFrame, keys: Sequence[str], time_col: str, tie_order: Sequence[str],
                     id_cols: Sequence[str], gap_micros: int) -> DataFrame:
     """Rows kept by 'at most one per key per gap, measured from the last kept row'.
 
     Within a key, rows are taken by ascending time (ties by ``tie_order``); a
     row is kept when its time is more than ``gap_micros`` after the last kept
-    row.  Returns the ``id_cols`` of kept rows.  Exact and parallel: segments
-    report how each possible entry state maps to an exit state, the states are
-    chained per key over the small summary, and each segment is then walked
-    once more from its true entry state.
+    row.  Returns the ``id_cols`` of kept rows.
+
+    Exact and parallel: rows are range-partitioned on (key, time) into
+    balanced segments (one per partition).  A key that lies inside one
+    segment is decided there.  Only the first and last key of each segment can
+    continue across a boundary; for those, the segment reports how every
+    possible entry state maps to an exit state (chains are memoised, so this
+    is linear).  The reports (at most two keys per partition) are chained per
+    key, and each segment is walked once from its true entry state.
     """
-    order = [time_col, *tie_order]
+    order = ["__t", *tie_order]
     staged = rows.where(F.col(time_col).isNotNull()).select(
         *keys, *id_cols, *[c for c in tie_order if c not in id_cols],
         F.unix_micros(F.col(time_col)).alias("__t"))
-    seg = segment(staged, keys, ["__t", *tie_order])
+    seg = segment(staged, keys, order)
     key_fields = [f for f in seg.schema.fields if f.name in keys]
-    sort_cols = ["__t", *tie_order]
+    sort_cols = [*keys, *order]
+
+    def frame(batches) -> pd.DataFrame:
+        parts = list(batches)
+        if not parts:
+            return pd.DataFrame()
+        pdf = pd.concat(parts, ignore_index=True)
+        return pdf.sort_values(sort_cols, kind="mergesort", ignore_index=True)
 
     scen_schema = T.StructType(key_fields + [T.StructField(SEG, T.IntegerType()),
                                              T.StructField("start_us", T.LongType()),
                                              T.StructField("exit_us", T.LongType())])
 
-    def scenarios(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort")
-        t = pdf["__t"].to_numpy(dtype=np.int64)
-        res = _chain_scenarios(t, gap_micros)
-        head = {k: pdf[k].iloc[0] for k in keys}
-        return pd.DataFrame([{**head, SEG: int(pdf[SEG].iloc[0]), "start_us": s, "exit_us": e} for s, e in res])
-
-    summary = seg.groupBy(*keys, SEG).applyInPandas(scenarios, scen_schema)
+    def boundary_scenarios(batches):
+        pdf = frame(batches)
+        runs = _key_runs(pdf, keys)
+        if not runs:
+            return
+        out = []
+        for a, b in {runs[0], runs[-1]}:
+            t = pdf["__t"].to_numpy(dtype=np.int64)[a:b]
+            head = {k: pdf[k].iloc[a] for k in keys}
+            for start, exit_t in _chain_scenarios(t, gap_micros):
+                out.append({**head, SEG: int(pdf[SEG].iloc[a]), "start_us": start, "exit_us": exit_t})
+        yield pd.DataFrame(out, columns=[f.name for f in scen_schema.fields])
+
+    summary = seg.mapInPandas(boundary_scenarios, scen_schema)
 
     carry_schema = T.StructType(key_fields + [T.StructField(SEG, T.IntegerType()),
                                               T.StructField("carry_us", T.LongType())])
@@ -200,15 +229,20 @@ def greedy_cooldown(rows: DataFrame, keys: Sequence[str], time_col: str, tie_ord
         head = {k: pdf[k].iloc[0] for k in keys}
         return pd.DataFrame([{**head, SEG: s, "carry_us": c} for s, c in out])
 
-    carry = summary.groupBy(*keys).applyInPandas(resolve, carry_schema)
-
+    # at most two keys per partition: bounded by the partition count, so broadcast
+    carry = F.broadcast(summary.groupBy(*keys).applyInPandas(resolve, carry_schema))
     kept_schema = T.StructType([f for f in seg.schema.fields if f.name in id_cols])
 
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort")
-        t = pdf["__t"].to_numpy(dtype=np.int64)
-        idx = _walk(t, int(pdf["carry_us"].iloc[0]), gap_micros)
-        return pdf.iloc[idx][list(id_cols)]
-
-    with_carry = _join_on(seg, carry, [*keys, SEG], "inner")
-    return with_carry.groupBy(*keys, SEG).applyInPandas(walk, kept_schema)
+    def walk(batches):
+        pdf = frame(batches)
+        if len(pdf) == 0:
+            return
+        times = pdf["__t"].to_numpy(dtype=np.int64)
+        entry = pdf["carry_us"].fillna(_FAR_PAST).to_numpy(dtype=np.int64)
+        picked = []
+        for a, b in _key_runs(pdf, keys):
+            picked.extend(a + i for i in _walk(times[a:b], int(entry[a]), gap_micros))
+        yield pdf.iloc[picked][list(id_cols)]
+
+    with_carry = _join_on(seg, carry, [*keys, SEG], "left")
+    return with_carry.mapInPandas(walk, kept_schema)

@@ -99,23 +99,32 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("alert_level", T.StringType()),
                            T.StructField("batch_id", T.LongType()), T.StructField("__logs", T.BooleanType())])
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_id", kind="mergesort")
-        m0 = pdf["__m0"].iloc[0]
-        last = -(2 ** 62) if pd.isna(m0) else int(m0)
-        flags = np.zeros(len(pdf), dtype=bool)
+    def chain(batches):
+        parts = list(batches)
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True).sort_values(["city", "alert_level", "batch_id"],
+                                                              kind="mergesort", ignore_index=True)
         thresholds = pdf["__T"].to_numpy(dtype=np.int64)
         produced = pdf["__P"].to_numpy(dtype=np.float64)
+        start = pdf["__m0"].to_numpy(dtype=np.float64)
+        cities, levels = pdf["city"].to_numpy(), pdf["alert_level"].to_numpy()
+        flags = np.zeros(len(pdf), dtype=bool)
+        last = None
         for i in range(len(pdf)):
+            if i == 0 or cities[i] != cities[i - 1] or levels[i] != levels[i - 1]:
+                last = -(2 ** 62) if np.isnan(start[i]) else int(start[i])
             if last < thresholds[i]:
                 flags[i] = True
                 if not np.isnan(produced[i]):
                     last = max(last, int(produced[i]))
-        return pd.DataFrame({"city": pdf["city"].to_numpy(), "alert_level": pdf["alert_level"].to_numpy(),
-                             "batch_id": pdf["batch_id"].to_numpy(), "__logs": flags})
+        yield pd.DataFrame({"city": cities, "alert_level": levels, "batch_id": pdf["batch_id"].to_numpy(),
+                            "__logs": flags})
 
+    # one row per (city, level, batch): every key's batches meet in one partition
     decisions = (summary.select("city", "alert_level", "batch_id", "__T", "__P", "__m0")
-                 .groupBy("city", "alert_level").applyInPandas(chain, schema))
+                 .repartition("city", "alert_level")
+                 .mapInPandas(chain, schema))
     logged = prefix.join(decisions.where("__logs"), keys, "left_semi")
     return logged.select(*CANDIDATE_COLUMNS)
 

@@ -217,3 +217,67 @@ def test_latch_example(spark):
     df = spark.createDataFrame([(0, i + 1, base + timedelta(minutes=i), "Lagos", None, lv, "m", None, None)
                                 for i, lv in enumerate(levels)], schema)
     assert sorted(r["offset"] for r in rows(state.notification_latch(df))) == [1, 5, 8, 9]
+
+
+def test_cooldown_across_many_segments(spark):
+    """One dense key cut into many segments must give the sequential answer."""
+    import random
+    rng = random.Random(7)
+    base = datetime(2024, 1, 1)
+    data, t = [], 0
+    for i in range(3000):
+        t += rng.choice([0, 1, 5, 20, 59, 60, 61, 90])
+        when = base + timedelta(seconds=t * 7)
+        data.append((i % 3, i, when, 0, "Dense" if i % 5 else "Other", "t", when, None,
+                     "warning" if i % 7 else "severe", "x"))
+    want, last = set(), {}
+    for r in sorted(data, key=lambda r: (r[4], r[8], r[6], r[2], r[0], r[1])):
+        key = (r[4], r[8])
+        if key not in last or r[6] > last[key] + HOUR:
+            want.add((r[0], r[1]))
+            last[key] = r[6]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = {(r["partition"], r["offset"]) for r in rows(state.alert_cooldown(_cand(spark, data)))}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert got == want
+
+
+def test_scans_across_many_segments(spark):
+    """Latch and episodes of one long city cut into many segments."""
+    import random
+    rng = random.Random(11)
+    levels = [rng.choice(["normal", "advisory", "warning", "severe", "warning"]) for _ in range(2000)]
+    base = datetime(2024, 1, 1)
+    schema = ("partition int, offset long, arrival timestamp, city string, country string, alert_level string, "
+              "alert_message string, temperature_c double, wind_speed_kmh double")
+    df = spark.createDataFrame([(0, i, base + timedelta(seconds=i), "Lagos", None, lv, "m", None, None)
+                                for i, lv in enumerate(levels)], schema)
+    latched, want = set(), []
+    for i, lv in enumerate(levels):
+        if lv == "normal":
+            latched.clear()
+        elif lv in ("severe", "warning") and lv not in latched:
+            latched.add(lv)
+            want.append(i)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        got = sorted(r["offset"] for r in rows(state.notification_latch(df)))
+        episodes = rows(state.alert_episodes(df))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert got == want
+    runs, n, cur = [], 0, None
+    for i, lv in enumerate(levels):
+        if lv == "normal":
+            cur = None
+        elif cur is None:
+            n += 1
+            cur = [n, i, i, 1]
+            runs.append(cur)
+        else:
+            cur[2], cur[3] = i, cur[3] + 1
+    assert sorted((e["episode_no"], e["readings"]) for e in episodes) == [(r[0], r[3]) for r in runs]
