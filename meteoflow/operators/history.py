@@ -58,7 +58,8 @@ def temperature_series(window_rows: DataFrame) -> DataFrame:
 
 def parse_city_list(text):
     """Typed comma list -> array of trimmed, non-empty names (empty means all)."""
-    items = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda s: F.trim(s))
+    items = F.transform(F.split(F.coalesce(text, F.lit("")), ","),
+                        lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
     return F.filter(items, lambda s: s != "")
 
 

@@ -91,7 +91,7 @@ class ObservationConsumer:
             last_batch = decoded.agg(F.max("batch_id")).first()[0]
             as_of = datetime.fromtimestamp((last_batch + 1) * self.trigger_seconds, tz=timezone.utc)
 
-            issues = quality.issues_with_order(decoded, self.expected)
+            issues = quality.issues_with_order(decoded, self.expected).persist()
             digests = quality.issue_digest(issues)
             events = digests.select(F.lit("quality").alias("source"), F.col("batch_id").cast("string").alias("batch"),
                                     F.col("digest").alias("message"))
@@ -118,6 +118,7 @@ class ObservationConsumer:
             self._write("current", epoch, current_now)
             self.store.commit(epoch, {"as_of": as_of.isoformat(), "last_batch_id": int(last_batch)})
             enriched.unpersist()
+            issues.unpersist()
             decoded.unpersist()
         finally:
             batch.unpersist()

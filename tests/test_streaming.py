@@ -71,3 +71,18 @@ def test_empty_store_reads_empty(spark, data_root):
                                    read_table(spark, folder, "alert_log"), store)
     current = consumer.current()
     assert current.count() == 0 and current.columns == CURRENT_COLUMNS
+
+
+def test_streaming_hourly_rollup_equals_batch(spark, split_topic):
+    from meteoflow.streaming.rollup import hourly_rollup_stream, read_rollup
+    folder, topic = split_topic
+    stations = read_table(spark, folder, "stations")
+    store = hourly_rollup_stream(spark, stations, topic, tempfile.mkdtemp(prefix="rollup-"), max_files_per_trigger=1)
+    got = read_rollup(store, spark, stations)
+    want = q.hourly_station_rollup(spark, folder)
+    cols = ["city", "hour", "readings", "temp_min", "temp_max", "wind_max", "worst_level"]
+    assert same(got.select(*cols), want.select(*cols))
+    close = got.alias("g").join(want.alias("w"), ["city", "hour"]).where(
+        (F.abs(F.col("g.temp_avg") - F.col("w.temp_avg")) > 1e-9)
+        | (F.abs(F.col("g.precip_sum") - F.col("w.precip_sum")) > 1e-9))
+    assert close.count() == 0
