@@ -68,9 +68,32 @@ def log_event_times(log: DataFrame) -> DataFrame:
             .groupBy("city", "alert_level").agg(F.max("__e").alias("__m0")))
 
 
+def cooldown_state(log: DataFrame | None = None, logged: DataFrame | None = None,
+                   previous: DataFrame | None = None) -> DataFrame | None:
+    """(city, alert_level, __m0): latest logged event time (micros) per key.
+
+    This is all the live logger needs to know about the log, so a stream keeps
+    it as a small committed table instead of re-reading the log.
+    """
+    parts = []
+    if previous is not None:
+        parts.append(previous.select("city", "alert_level", "__m0"))
+    if log is not None:
+        parts.append(log_event_times(log))
+    if logged is not None:
+        parts.append(logged.groupBy("city", "alert_level").agg(F.max(F.unix_micros("event_time")).alias("__m0")))
+    if not parts:
+        return None
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.groupBy("city", "alert_level").agg(F.max("__m0").alias("__m0"))
+
+
 def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
                      trigger_seconds: int = rules.TRIGGER_SECONDS,
-                     cooldown_minutes: int = rules.ALERT_COOLDOWN_MINUTES) -> DataFrame:
+                     cooldown_minutes: int = rules.ALERT_COOLDOWN_MINUTES,
+                     prior_state: DataFrame | None = None) -> DataFrame:
     """Live logging: a candidate is logged unless the log already holds the same
     city and level with an event time at or after (its batch end - cooldown).
 
@@ -91,8 +114,10 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     prefix = (c.join(stopper, keys, "left")
               .where(F.col("__j").isNull() | (F.col("__ord") <= F.col("__j"))))
     summary = prefix.groupBy(*keys).agg(F.max("__e").alias("__P"), F.first("__T").alias("__T"))
-    if prior_log is not None:
-        summary = summary.join(log_event_times(prior_log), ["city", "alert_level"], "left")
+    state_in = prior_state if prior_state is not None else (
+        log_event_times(prior_log) if prior_log is not None else None)
+    if state_in is not None:
+        summary = summary.join(state_in, ["city", "alert_level"], "left")
     else:
         summary = summary.withColumn("__m0", F.lit(None).cast("long"))
 

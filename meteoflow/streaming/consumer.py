@@ -58,6 +58,7 @@ class ObservationConsumer:
             "history": history.history_rows(enriched).schema,
             "alerts": cands.schema,
             "latch": enriched.select("city", "alert_level").schema,
+            "cooldown": state.cooldown_state(log=self.prior_log.limit(0)).schema,
             "outbox": state.notification_outbox(notes).schema,
         }
 
@@ -71,6 +72,12 @@ class ObservationConsumer:
     def latch(self, before: int | None = None) -> DataFrame:
         return self.store.read("latch", self.schemas["latch"], before)
 
+    def cooldown(self, before: int | None = None) -> DataFrame:
+        """Latest logged event time per (city, level); seeded from the earlier log."""
+        if not [e for e in self.store.committed() if before is None or e < before]:
+            return state.cooldown_state(log=self.prior_log)
+        return self.store.read("cooldown", self.schemas["cooldown"], before)
+
     def history_rows(self) -> DataFrame:
         return self.store.read("history", self.schemas["history"])
 
@@ -100,9 +107,10 @@ class ObservationConsumer:
                 F.when(F.col("malformed"), "malformed").otherwise("no city").alias("reason"))
             enriched = enrich(decoded, self.stations, self.intervals).persist()
 
-            log_so_far = self.prior_log.select(*ALERT_LOG_COLUMNS).unionByName(
-                self.logged(epoch).select(*ALERT_LOG_COLUMNS))
-            logged = state.alert_log_insert(state.alert_candidates(enriched), log_so_far, self.trigger_seconds)
+            cooldown_before = self.cooldown(epoch)
+            logged = state.alert_log_insert(state.alert_candidates(enriched), trigger_seconds=self.trigger_seconds,
+                                            prior_state=cooldown_before).persist()
+            cooldown_now = state.cooldown_state(logged=logged, previous=cooldown_before)
             latch_before = self.latch(epoch)
             notes = state.notification_latch(enriched, latch_before)
             latch_now = state.latch_after(enriched, latch_before)
@@ -115,9 +123,11 @@ class ObservationConsumer:
             self._write("alerts", epoch, logged)
             self._write("outbox", epoch, state.notification_outbox(notes))
             self._write("latch", epoch, latch_now)
+            self._write("cooldown", epoch, cooldown_now)
             self._write("current", epoch, current_now)
             self.store.commit(epoch, {"as_of": as_of.isoformat(), "last_batch_id": int(last_batch)})
             enriched.unpersist()
+            logged.unpersist()
             issues.unpersist()
             decoded.unpersist()
         finally:
