@@ -148,3 +148,32 @@ def temperature_nowcast(enriched: DataFrame, lookback_hours: float = 3.0, horizo
         "city", F.timestamp_micros("__last").alias("last_event_time"),
         F.timestamp_micros(F.col("__last") + F.lit(horizon_minutes * 60_000_000)).alias("predicted_time"),
         "n_points", slope.alias("slope_c_per_hour"), (intercept + slope * F.lit(h)).alias("predicted_temperature_c"))
+
+
+def late_arrival_summary(decoded_timed: DataFrame, late_minutes: int = 10, accuracy: int = 10000) -> DataFrame:
+    """Per arrival hour: readings with a readable time, how many were late, and the
+    median, 95th percentile and maximum delay of the late ones (minutes).
+    Used to size trigger intervals and watermarks."""
+    delay = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(60_000_000.0)
+    rows = (decoded_timed.where(F.col("event_time").isNotNull())
+            .select(F.date_trunc("hour", "arrival").alias("hour"), delay.alias("__d")))
+    late = F.col("__d") > late_minutes
+    q = F.percentile_approx(F.when(late, F.col("__d")), [0.5, 0.95], accuracy)
+    return (rows.groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(late).alias("late"), q.alias("__q"),
+                 F.max(F.when(late, F.col("__d"))).alias("max_delay_minutes"))
+            .select("hour", "readings", "late", F.col("__q")[0].alias("p50_delay_minutes"),
+                    F.col("__q")[1].alias("p95_delay_minutes"), "max_delay_minutes"))
+
+
+def country_hourly_alerts(enriched: DataFrame) -> DataFrame:
+    """Per country (NULL is one group) and UTC hour of event time: readings,
+    non-normal readings, their share and the worst level seen."""
+    rows = enriched.where(F.col("event_time").isNotNull())
+    non_normal = F.col("alert_level") != rules.NORMAL
+    return (rows.groupBy("country", F.date_trunc("hour", "event_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(non_normal).alias("alerts"),
+                 F.max(level_rank(F.col("alert_level"))).alias("__worst"))
+            .select("country", "hour", "readings", "alerts",
+                    (F.col("alerts") / F.col("readings")).alias("alert_share"),
+                    level_of_rank(F.col("__worst")).alias("worst_level")))

@@ -372,6 +372,16 @@ def approx_top_alert_cities(spark: SparkSession, d: str) -> DataFrame:
     return analytics.top_alert_cities(_enriched(spark, d), 20)
 
 
+def late_arrival_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Late readings per arrival hour with delay percentiles."""
+    return analytics.late_arrival_summary(add_event_time(_decoded(spark, d)))
+
+
+def country_hourly_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Non-normal readings per country and hour."""
+    return analytics.country_hourly_alerts(_enriched(spark, d))
+
+
 def temperature_anomaly_model(spark: SparkSession, d: str) -> DataFrame:
     """Readings scored against each station's usual temperature for the local hour."""
     enriched = _enriched(spark, d)

@@ -187,3 +187,34 @@ def test_approximate_queries(spark, folder):
         assert r["alert_count"] == counts[r["city"]] and counts[r["city"]] >= c20
     listed = {r["city"] for r in top}
     assert all(c in listed for c, n in counts.items() if n > c20)
+
+
+def test_added_summaries(spark, folder):
+    decoded = brute.decoded_rows(raw(folder, "messages"))
+    per_hour = {}
+    for r in decoded:
+        e = brute.parse_time(r["timestamp"])
+        if e is None:
+            continue
+        d = ((r["arrival"] - e) // timedelta(microseconds=1)) / 60_000_000
+        per_hour.setdefault(r["arrival"].replace(minute=0, second=0, microsecond=0), []).append(d)
+    got = {r["hour"]: r for r in rows(q.late_arrival_summary(spark, folder))}
+    assert set(got) == set(per_hour)
+    for h, ds in per_hour.items():
+        late = sorted(d for d in ds if d > 10)
+        g = got[h]
+        assert (g["readings"], g["late"]) == (len(ds), len(late))
+        if late:
+            assert g["max_delay_minutes"] == pytest.approx(late[-1], abs=1e-6)
+            below = sum(1 for x in late if x < g["p50_delay_minutes"]) / len(late)
+            assert below <= 0.51
+        else:
+            assert g["p50_delay_minutes"] is None and g["max_delay_minutes"] is None
+    enriched = rows(q.enrich_query(spark, folder))
+    groups = {}
+    for r in enriched:
+        if r["event_time"] is not None:
+            k = (r["country"], r["event_time"].replace(minute=0, second=0, microsecond=0))
+            groups.setdefault(k, []).append(r["alert_level"])
+    got = {(r["country"], r["hour"]): (r["readings"], r["alerts"]) for r in rows(q.country_hourly_alerts(spark, folder))}
+    assert got == {k: (len(v), sum(1 for x in v if x != "normal")) for k, v in groups.items()}
