@@ -37,3 +37,14 @@ def epoch_micros(instant: Column) -> Column:
 def minutes_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in minutes, exact to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
+
+
+def utc_instant(text: str) -> Column:
+    """A literal time such as an ``as_of`` ('YYYY-MM-DD HH:MM:SS', optional offset), read as UTC."""
+    return parse_instant(F.lit(text))
+
+
+def utc_hour(instant: Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(instant) / F.lit(hour_us)).cast("long") * F.lit(hour_us))

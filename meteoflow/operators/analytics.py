@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow import rules
 from meteoflow.functions.alerts import level_of_rank, level_rank
 from meteoflow.operators.scan import prefix_scan, segment
+from meteoflow.functions.timeparse import utc_hour, utc_wall_clock
 
 _HOUR_US = 3_600_000_000
 
@@ -17,7 +18,7 @@ def hourly_station_rollup(enriched: DataFrame) -> DataFrame:
     strongest wind, precipitation total and worst level.  All aggregates are
     mergeable, so the same plan runs as a streaming aggregation."""
     rows = enriched.where(F.col("event_time").isNotNull())
-    return (rows.groupBy("city", F.date_trunc("hour", "event_time").alias("hour"))
+    return (rows.groupBy("city", utc_hour(F.col("event_time")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature_c").alias("temp_min"),
                  F.avg("temperature_c").alias("temp_avg"), F.max("temperature_c").alias("temp_max"),
                  F.max("wind_speed_kmh").alias("wind_max"), F.sum("precipitation_mm").alias("precip_sum"),
@@ -55,7 +56,7 @@ def approx_reporting_stations(decoded: DataFrame, rsd: float = 0.01, exact_below
     Hours whose estimate is small are recounted exactly (cheap by definition),
     so small counts are exact and large ones carry the sketch's error only.
     """
-    rows = decoded.where(F.col("city").isNotNull()).withColumn("hour", F.date_trunc("hour", "arrival"))
+    rows = decoded.where(F.col("city").isNotNull()).withColumn("hour", utc_hour(F.col("arrival")))
     est = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"),
                                    F.approx_count_distinct("city", rsd).alias("__approx"))
     small = est.where(F.col("__approx") < exact_below).select("hour")
@@ -92,7 +93,7 @@ def local_hour(local_text: str = "local_timestamp", instant: str = "event_time")
     """Hour of the local wall clock from the rendered local time, UTC hour otherwise."""
     text = F.col(local_text)
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:"), F.substring(text, 12, 2).cast("int")) \
-        .otherwise(F.hour(instant))
+        .otherwise(F.hour(utc_wall_clock(F.col(instant))))
 
 
 def temperature_profile(enriched: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def late_arrival_summary(decoded_timed: DataFrame, late_minutes: int = 10, accur
     Used to size trigger intervals and watermarks."""
     delay = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(60_000_000.0)
     rows = (decoded_timed.where(F.col("event_time").isNotNull())
-            .select(F.date_trunc("hour", "arrival").alias("hour"), delay.alias("__d")))
+            .select(utc_hour(F.col("arrival")).alias("hour"), delay.alias("__d")))
     late = F.col("__d") > late_minutes
     q = F.percentile_approx(F.when(late, F.col("__d")), [0.5, 0.95], accuracy)
     return (rows.groupBy("hour")
@@ -171,7 +172,7 @@ def country_hourly_alerts(enriched: DataFrame) -> DataFrame:
     non-normal readings, their share and the worst level seen."""
     rows = enriched.where(F.col("event_time").isNotNull())
     non_normal = F.col("alert_level") != rules.NORMAL
-    return (rows.groupBy("country", F.date_trunc("hour", "event_time").alias("hour"))
+    return (rows.groupBy("country", utc_hour(F.col("event_time")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), F.count_if(non_normal).alias("alerts"),
                  F.max(level_rank(F.col("alert_level"))).alias("__worst"))
             .select("country", "hour", "readings", "alerts",

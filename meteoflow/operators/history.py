@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow import rules
 from meteoflow.operators.scan import with_position
 from meteoflow.schemas import HISTORY_COLUMNS
+from meteoflow.functions.timeparse import utc_instant
 
 _HOUR_US = 3_600_000_000
 
@@ -18,7 +19,7 @@ def history_rows(enriched: DataFrame) -> DataFrame:
 
 
 def retention_cutoff(as_of: str, hours: int = rules.RETENTION_HOURS):
-    return F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {int(hours)} HOURS")
+    return utc_instant(as_of) - F.expr(f"INTERVAL {int(hours)} HOURS")
 
 
 def retain(rows: DataFrame, as_of: str, hours: int = rules.RETENTION_HOURS, time_col: str = "event_time") -> DataFrame:
@@ -29,7 +30,7 @@ def retain(rows: DataFrame, as_of: str, hours: int = rules.RETENTION_HOURS, time
 def history_window(history: DataFrame, as_of: str, hours: int = rules.HISTORY_HOURS,
                    with_positions: bool = True) -> DataFrame:
     """History of the last ``hours`` before ``as_of`` (no upper bound), oldest first."""
-    since = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {int(hours)} HOURS")
+    since = utc_instant(as_of) - F.expr(f"INTERVAL {int(hours)} HOURS")
     rows = (history.where(F.col("event_time") >= since)
             .select("partition", "offset", "arrival", "city", "country", "timestamp",
                     F.col("event_time").alias("parsed_time"), "local_timestamp", "temperature_c", "humidity_pct",
@@ -76,7 +77,7 @@ def history_city_filter(history: DataFrame, requests: DataFrame, as_of: str,
     lands in a single task even when the request side is not broadcast.
     """
     n_salts = salts or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    age_us = F.unix_micros(F.to_timestamp(F.lit(as_of))) - F.unix_micros(F.col("event_time"))
+    age_us = F.unix_micros(utc_instant(as_of)) - F.unix_micros(F.col("event_time"))
     bucket = F.greatest(F.ceil(age_us / F.lit(float(_HOUR_US))), F.lit(0)).cast("long")
     salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(n_salts)).cast("int")
     rows = (history.where(F.col("event_time").isNotNull())

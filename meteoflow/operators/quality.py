@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteoflow import rules
 from meteoflow.functions.formatting import fixed, shortest_decimal
-from meteoflow.functions.timeparse import minutes_between
+from meteoflow.functions.timeparse import minutes_between, utc_instant
 
 ORDER = ["arrival", "partition", "offset"]
 ISSUE_COLUMNS = ["batch_id", "check_no", "partition", "offset", "field_no", "check", "severity", "message"]
@@ -128,7 +128,7 @@ def issue_digest(issues_ordered: DataFrame) -> DataFrame:
 
 def freshness(latest: DataFrame, as_of: str, stale_minutes: int = rules.STALE_AFTER_MINUTES) -> DataFrame:
     """Cities whose current reading is more than ``stale_minutes`` old at ``as_of``."""
-    lag = minutes_between(F.to_timestamp(F.lit(as_of)), F.col("event_time"))
+    lag = minutes_between(utc_instant(as_of), F.col("event_time"))
     return (latest.where(F.col("event_time").isNotNull())
             .select("city", "event_time", lag.alias("lag_minutes"))
             .where(F.col("lag_minutes") > stale_minutes))
@@ -137,7 +137,7 @@ def freshness(latest: DataFrame, as_of: str, stale_minutes: int = rules.STALE_AF
 def stale_digest(latest: DataFrame, as_of: str, stale_minutes: int = rules.STALE_AFTER_MINUTES) -> DataFrame:
     """One status row: 'critical' for an empty snapshot, else 'warning' with the
     stale cities (oldest first) or 'ok'.  A single global aggregation."""
-    lag = minutes_between(F.to_timestamp(F.lit(as_of)), F.col("event_time"))
+    lag = minutes_between(utc_instant(as_of), F.col("event_time"))
     is_stale = F.col("event_time").isNotNull() & (lag > stale_minutes)
     line = F.concat(F.col("city"), F.lit(" ("), fixed(lag, 0), F.lit("m ago)"))
     agg = latest.agg(

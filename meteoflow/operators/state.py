@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from meteoflow import rules
 from meteoflow.functions.alerts import level_of_rank, level_rank
 from meteoflow.functions.formatting import with_unit
-from meteoflow.functions.timeparse import parse_instant
 from meteoflow.operators.scan import greedy_cooldown, prefix_scan, segment
 from meteoflow.schemas import ALERT_TABLE_COLUMNS, CANDIDATE_COLUMNS, CURRENT_COLUMNS
+from meteoflow.functions.timeparse import parse_instant, utc_instant
 
 ORDER = ["arrival", "partition", "offset"]
 _HOUR_US = 3_600_000_000
@@ -256,7 +256,7 @@ def active_alerts(alerts: DataFrame, as_of: str, hours: int = rules.HISTORY_HOUR
     Ties on event time prefer newly logged rows, then later arrival, then the
     larger id.  One aggregation per city with a composite max.
     """
-    since = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {int(hours)} HOURS")
+    since = utc_instant(as_of) - F.expr(f"INTERVAL {int(hours)} HOURS")
     recent = alerts.where((F.col("event_time") >= since) & (F.col("alert_level") != rules.NORMAL))
     if arrival_of is not None:
         recent = recent.join(arrival_of.select("partition", "offset", "arrival"), ["partition", "offset"], "left")

@@ -16,7 +16,6 @@ from meteoflow.functions.alerts import alert_level as grade
 from meteoflow.functions.alerts import alert_message as compose
 from meteoflow.functions.alerts import weather_description
 from meteoflow.functions.formatting import with_unit
-from meteoflow.functions.timeparse import parse_instant
 from meteoflow.operators import analytics, history, ingest, quality, state, views
 from meteoflow.operators.enrich import add_event_time, add_local_timestamp, enrich, timezone_lookup
 from meteoflow.sources.responses import parse_responses

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meteoflow.operators import views
+from meteoflow.functions.timeparse import utc_instant
 
 
 def write_daily_summary(current: DataFrame, outbox: str, run_at: str) -> DataFrame:
     """Write the daily summary lines once per run: the run's partition is
     overwritten on a rerun, never appended twice."""
-    report = views.daily_summary(current).withColumn("run_at", F.to_timestamp(F.lit(run_at)))
+    report = views.daily_summary(current).withColumn("run_at", utc_instant(run_at))
     tag = run_at.replace(" ", "T").replace(":", "")
     report.write.mode("overwrite").parquet(f"{outbox}/daily_summary/run={tag}")
     return report

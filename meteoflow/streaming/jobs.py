@@ -5,7 +5,6 @@ checkpoint folder, so runs never see each other's state."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteoflow.operators import history, state
 from meteoflow.schemas import CURRENT_COLUMNS, MESSAGE_COLUMNS

@@ -17,6 +17,7 @@ from meteoflow.functions.alerts import level_of_rank, level_rank
 from meteoflow.operators.enrich import enrich, registry_zones
 from meteoflow.sources.topic import decode_messages, read_topic_stream
 from meteoflow.streaming.store import TableStore
+from meteoflow.functions.timeparse import utc_hour
 
 ROLLUP_KEYS = ["city", "hour"]
 
@@ -24,7 +25,7 @@ ROLLUP_KEYS = ["city", "hour"]
 def rollup_parts(enriched: DataFrame) -> DataFrame:
     """Mergeable aggregates per (city, hour): counts, sums, extremes, worst level rank."""
     rows = enriched.where(F.col("event_time").isNotNull())
-    return (rows.groupBy("city", F.date_trunc("hour", "event_time").alias("hour"))
+    return (rows.groupBy("city", utc_hour(F.col("event_time")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature_c").alias("temp_min"),
                  F.avg("temperature_c").alias("temp_avg"), F.max("temperature_c").alias("temp_max"),
                  F.max("wind_speed_kmh").alias("wind_max"), F.sum("precipitation_mm").alias("precip_sum"),
