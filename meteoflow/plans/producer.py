@@ -35,10 +35,10 @@ def run_producer(responses: DataFrame, stations: DataFrame, out: str) -> dict[st
     chunks = responses.dropDuplicates(["response_id"]).select("response_id", "chunk")
     (encoded.join(chunks, "response_id")
      .select("response_id", "chunk", F.col("ordinal").cast("int"), "city", "key", "value")
-     .write.mode("overwrite").parquet(folders["records"]))
+     .write.mode("errorifexists").parquet(folders["records"]))
     write_topic(encoded, folders["topic"])
-    ingest.response_quarantine(responses, stations).write.mode("overwrite").parquet(folders["quarantine"])
-    ingest.publish_counts(gated, responses).write.mode("overwrite").parquet(folders["counts"])
+    ingest.response_quarantine(responses, stations).write.mode("errorifexists").parquet(folders["quarantine"])
+    ingest.publish_counts(gated, responses).write.mode("errorifexists").parquet(folders["counts"])
     gated.unpersist()
     return folders
 

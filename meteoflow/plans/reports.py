@@ -9,9 +9,9 @@ from meteoflow.functions.timeparse import utc_instant
 
 
 def write_daily_summary(current: DataFrame, outbox: str, run_at: str) -> DataFrame:
-    """Write the daily summary lines once per run: the run's partition is
-    overwritten on a rerun, never appended twice."""
+    """Write the daily summary lines once per run: a rerun for the same run
+    time finds the run's partition and writes nothing."""
     report = views.daily_summary(current).withColumn("run_at", utc_instant(run_at))
     tag = run_at.replace(" ", "T").replace(":", "")
-    report.write.mode("overwrite").parquet(f"{outbox}/daily_summary/run={tag}")
+    report.write.mode("ignore").parquet(f"{outbox}/daily_summary/run={tag}")
     return report

@@ -83,13 +83,14 @@ class ObservationConsumer:
 
     # -- one micro-batch -------------------------------------------------------
     def _write(self, table: str, epoch: int, df: DataFrame) -> None:
-        self.store.write(table, epoch, df)
+        self.store.write(table, epoch, df, self._attempt)
         if self.on_write is not None:
             self.on_write(epoch, table)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if self.store.is_committed(epoch):
             return
+        self._attempt = self.store.new_attempt()
         batch = batch.persist()
         try:
             if batch.isEmpty():
@@ -125,7 +126,8 @@ class ObservationConsumer:
             self._write("latch", epoch, latch_now)
             self._write("cooldown", epoch, cooldown_now)
             self._write("current", epoch, current_now)
-            self.store.commit(epoch, {"as_of": as_of.isoformat(), "last_batch_id": int(last_batch)})
+            self.store.commit(epoch, {"as_of": as_of.isoformat(), "last_batch_id": int(last_batch),
+                                      "attempt": self._attempt})
             enriched.unpersist()
             logged.unpersist()
             issues.unpersist()

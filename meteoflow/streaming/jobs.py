@@ -70,8 +70,9 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     def land(batch: DataFrame, epoch: int) -> None:
         if store.is_committed(epoch):
             return
-        store.write("topic", epoch, dedup_messages(batch))
-        store.commit(epoch, {})
+        attempt = store.new_attempt()
+        store.write("topic", epoch, dedup_messages(batch), attempt)
+        store.commit(epoch, {"attempt": attempt})
 
     query = (read_topic_stream(spark, folder, glob="messages.parquet").writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())

@@ -55,8 +55,9 @@ def hourly_rollup_stream(spark: SparkSession, stations: DataFrame, topic_folder:
             return
         previous = store.read("current", schema, before=epoch)
         kept = previous.join(changed.select(*ROLLUP_KEYS), ROLLUP_KEYS, "left_anti")
-        store.write("current", epoch, kept.unionByName(changed))
-        store.commit(epoch, {})
+        attempt = store.new_attempt()
+        store.write("current", epoch, kept.unionByName(changed), attempt)
+        store.commit(epoch, {"attempt": attempt})
 
     query = (parts.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
