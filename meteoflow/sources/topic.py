@@ -62,8 +62,11 @@ def decode_messages(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS,
     src = dedup_messages(messages) if deduplicate else messages
     text = F.col("value").cast("string")
     parsed = F.from_json(text, _DECODE_SCHEMA, _JSON_OPTIONS)
-    staged = src.select("partition", "offset", F.col("timestamp").alias("arrival"),
-                        text.alias("__text"), parsed.alias("__rec"))
+    # The record comes out of a one-element generator so that filters on its
+    # fields stay above the parse: each value is parsed once, never re-parsed
+    # inside a pushed-down filter.
+    staged = src.select("partition", "offset", F.col("timestamp").alias("arrival"), text.alias("__text"),
+                        F.inline(F.array(F.struct(parsed.alias("__rec")))))
     is_object = is_json_object(F.col("__text"), F.col("__rec"))
     fields = []
     for name, dtype in OBSERVATION_FIELDS:
