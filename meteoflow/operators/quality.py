@@ -74,21 +74,51 @@ def temperature_issues(decoded: DataFrame, low: float = rules.TEMPERATURE_RANGE[
 
 
 def issues_with_order(decoded: DataFrame, expected: int) -> DataFrame:
-    """All issues with ``arrival`` kept as a sort key (NULL for batch-level issues)."""
-    none_int, none_long = F.lit(None).cast("int"), F.lit(None).cast("bigint")
-    one = record_count_issues(decoded, expected).select(
-        "batch_id", F.lit(1).alias("check_no"), none_int.alias("partition"), none_long.alias("offset"),
-        F.lit(None).cast("timestamp").alias("arrival"), none_int.alias("field_no"), "check", "severity", "message")
-    two = null_field_issues(decoded).select(
-        "batch_id", F.lit(2).alias("check_no"), "partition", "offset", "arrival",
-        F.col("field_no").cast("int"), "check", "severity", "message")
-    three = duplicate_issues(decoded).select(
-        "batch_id", F.lit(3).alias("check_no"), "partition", "offset", "arrival", none_int.alias("field_no"),
-        "check", "severity", "message")
-    four = temperature_issues(decoded).select(
-        "batch_id", F.lit(4).alias("check_no"), "partition", "offset", "arrival", none_int.alias("field_no"),
-        "check", "severity", "message")
-    return one.unionByName(two).unionByName(three).unionByName(four)
+    """All issues with ``arrival`` kept as a sort key (NULL for batch-level issues).
+
+    Two passes over the decoded rows: one aggregation per (batch, city) gives
+    both the batch row counts and each city's first occurrence (partial
+    aggregation, so a busy city is combined map-side); one row pass then
+    emits the missing-field, repeat and temperature issues of every row.
+    """
+    per_city = decoded.groupBy("batch_id", "city").agg(
+        F.min(F.struct(*ORDER)).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    counts = per_city.groupBy("batch_id").agg(F.sum("__n").alias("n"))
+    one = (counts.where(F.col("n") < F.lit(expected))
+           .select("batch_id", F.lit(1).alias("check_no"), F.lit(None).cast("int").alias("partition"),
+                   F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("timestamp").alias("arrival"),
+                   F.lit(None).cast("int").alias("field_no"), F.lit("Record Count").alias("check"),
+                   F.lit("critical").alias("severity"),
+                   F.format_string("Batch %d: Only %d/%d cities received", F.col("batch_id"), F.col("n"),
+                                   F.lit(expected)).alias("message")))
+    firsts = per_city.select(F.col("__first.partition").alias("partition"),
+                             F.col("__first.offset").alias("offset"), F.lit(True).alias("__is_first"))
+    rows = decoded.join(firsts, ["partition", "offset"], "left")
+    city, batch = _city_text(), F.col("batch_id").cast("string")
+    low, high = rules.TEMPERATURE_RANGE
+    t = F.col("temperature_c")
+
+    def issue(check_no, field_no, check, message):
+        return F.struct(F.lit(check_no).alias("check_no"), F.lit(field_no).cast("int").alias("field_no"),
+                        F.lit(check).alias("check"), message.alias("message"))
+
+    entries = [F.when(F.col(name).isNull(), issue(2, i, "Null Fields", F.concat(
+        F.lit(f"NULL {name} for "), city, F.lit(" in batch "), batch)))
+        for i, name in enumerate(rules.NULL_CHECKED_FIELDS, start=1)]
+    entries.append(F.when(F.col("__is_first").isNull(), issue(3, None, "Duplicates", F.concat(
+        F.lit("Duplicate city "), city, F.lit(" in batch "), batch))))
+    entries.append(F.when((t < low) | (t > high), issue(4, None, "Temperature Anomaly", F.concat(
+        city, F.lit(" has anomalous temperature: "), shortest_decimal(t), F.lit(f"°C (expected {low}–{high}°C)")))))
+    row_issues = rows.select("batch_id", "partition", "offset", "arrival",
+                             F.explode(F.array_compact(F.array(*entries))).alias("__i"))
+    rest = row_issues.select("batch_id", F.col("__i.check_no").alias("check_no"), "partition", "offset", "arrival",
+                             F.col("__i.field_no").alias("field_no"), F.col("__i.check").alias("check"),
+                             F.lit("warning").alias("severity"), F.col("__i.message").alias("message"))
+    return one.unionByName(rest)
+
+
+def batch_counts(decoded: DataFrame) -> DataFrame:
+    return decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def dq_issues(decoded: DataFrame, expected: int) -> DataFrame:
@@ -98,7 +128,7 @@ def dq_issues(decoded: DataFrame, expected: int) -> DataFrame:
 
 def batch_quality_summary(decoded: DataFrame, issues: DataFrame) -> DataFrame:
     """Per batch: rows, critical and warning counts, passed when both are 0."""
-    rows = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
+    rows = batch_counts(decoded)
     counts = issues.groupBy("batch_id").agg(
         F.count_if(F.col("severity") == "critical").alias("critical_count"),
         F.count_if(F.col("severity") == "warning").alias("warning_count"))
