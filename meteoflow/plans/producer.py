@@ -25,6 +25,16 @@ def write_topic(messages: DataFrame, folder: str, partitions: int = 12, topic: s
      .write.mode("append").parquet(folder))
 
 
+def write_kafka(messages: DataFrame, servers: str, topic: str = TOPIC) -> None:
+    """Publish keyed messages to Kafka (needs the spark-sql-kafka connector).
+
+    Kafka assigns the partition from the key, so all readings of a city keep
+    their order within one partition, as the consumer's arrival order expects.
+    """
+    (messages.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
 def run_producer(responses: DataFrame, stations: DataFrame, out: str) -> dict[str, str]:
     """Run the whole producer job into ``out``; returns the written folders."""
     aligned = ingest.station_align(responses, stations)
