@@ -154,20 +154,20 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     return logged.select(*CANDIDATE_COLUMNS)
 
 
-def latched_notifications(enriched: DataFrame, initial_latch: DataFrame | None = None) -> DataFrame:
+NOTIFICATION_COLUMNS = ["partition", "offset", "arrival", "city", "country", "alert_level",
+                        "alert_message", "temperature_c", "wind_speed_kmh"]
+
+
+def latched_notifications(enriched: DataFrame) -> DataFrame:
     """Rows with the episode number (count of normal rows so far) per city.
 
     A severe or warning row notifies when it is the first of its level since
     the city last read normal; advisory rows change nothing.
     """
-    seg = segment(enriched, ["city"], ORDER)
+    seg = segment(enriched.select(*NOTIFICATION_COLUMNS), ["city"], ORDER)
     return prefix_scan(seg, ["city"], ORDER, sums={"__episode": F.col("alert_level") == rules.NORMAL})
 
 
-NOTIFICATION_COLUMNS = ["partition", "offset", "arrival", "city", "country", "alert_level",
-                        "alert_message", "temperature_c", "wind_speed_kmh"]
-
-
 def notification_latch(enriched: DataFrame, initial_latch: DataFrame | None = None) -> DataFrame:
     """Notify once per city and level (severe, warning latched separately) until
     the city reads normal again.  ``initial_latch`` (city, alert_level) holds
