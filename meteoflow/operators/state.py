@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,15 +105,18 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     per key in batch order.  Rows with a NULL event time never suppress.
     """
     gap = cooldown_minutes * 60_000_000
+    keys = ["city", "alert_level", "batch_id"]
+    group = Window.partitionBy(*keys)
     c = (candidates
          .withColumn("__e", F.unix_micros(F.col("event_time")))
          .withColumn("__T", (F.col("batch_id") + 1) * F.lit(trigger_seconds * 1_000_000) - F.lit(gap))
          .withColumn("__ord", F.struct(*ORDER)))
-    keys = ["city", "alert_level", "batch_id"]
-    stopper = c.where(F.col("__e") >= F.col("__T")).groupBy(*keys).agg(F.min("__ord").alias("__j"))
-    prefix = (c.join(stopper, keys, "left")
-              .where(F.col("__j").isNull() | (F.col("__ord") <= F.col("__j"))))
-    summary = prefix.groupBy(*keys).agg(F.max("__e").alias("__P"), F.first("__T").alias("__T"))
+    # first candidate of the (city, level, batch) that itself falls in the window,
+    # and the largest event time up to it: one window, groups bounded by a batch
+    c = c.withColumn("__j", F.min(F.when(F.col("__e") >= F.col("__T"), F.col("__ord"))).over(group))
+    in_prefix = F.col("__j").isNull() | (F.col("__ord") <= F.col("__j"))
+    prefix = c.withColumn("__P", F.max(F.when(in_prefix, F.col("__e"))).over(group)).where(in_prefix)
+    summary = prefix.groupBy(*keys).agg(F.first("__P").alias("__P"), F.first("__T").alias("__T"))
     state_in = prior_state if prior_state is not None else (
         log_event_times(prior_log) if prior_log is not None else None)
     if state_in is not None:
@@ -238,19 +241,22 @@ def alert_episodes(enriched: DataFrame) -> DataFrame:
                     .alias("ongoing")))
 
 
-def alert_table(prior_log: DataFrame, logged: DataFrame) -> DataFrame:
-    """The alert log: stored rows (id kept) plus newly logged rows (id NULL)."""
+def alert_table(prior_log: DataFrame, logged: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """The alert log: stored rows (id kept) plus newly logged rows (id NULL).
+
+    ``with_arrival`` keeps the arrival of newly logged rows (NULL for stored
+    ones) as a last column, for readers that break ties by arrival."""
     old = prior_log.select(
         F.col("id").cast("bigint"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"), "city", "timestamp",
-        parse_instant(F.col("timestamp")).alias("event_time"), "local_timestamp", "alert_level", "alert_message")
+        parse_instant(F.col("timestamp")).alias("event_time"), "local_timestamp", "alert_level", "alert_message",
+        F.lit(None).cast("timestamp").alias("arrival"))
     new = logged.select(F.lit(None).cast("bigint").alias("id"), "partition", "offset", "city", "timestamp",
-                        "event_time", "local_timestamp", "alert_level", "alert_message")
-    return old.unionByName(new).select(*ALERT_TABLE_COLUMNS)
+                        "event_time", "local_timestamp", "alert_level", "alert_message", "arrival")
+    return old.unionByName(new).select(*ALERT_TABLE_COLUMNS, *(["arrival"] if with_arrival else []))
 
 
-def active_alerts(alerts: DataFrame, as_of: str, hours: int = rules.HISTORY_HOURS,
-                  arrival_of: DataFrame | None = None) -> DataFrame:
+def active_alerts(alerts: DataFrame, as_of: str, hours: int = rules.HISTORY_HOURS) -> DataFrame:
     """Per city, the newest logged alert of the last ``hours`` (not the most severe).
 
     Ties on event time prefer newly logged rows, then later arrival, then the
@@ -258,9 +264,7 @@ def active_alerts(alerts: DataFrame, as_of: str, hours: int = rules.HISTORY_HOUR
     """
     since = utc_instant(as_of) - F.expr(f"INTERVAL {int(hours)} HOURS")
     recent = alerts.where((F.col("event_time") >= since) & (F.col("alert_level") != rules.NORMAL))
-    if arrival_of is not None:
-        recent = recent.join(arrival_of.select("partition", "offset", "arrival"), ["partition", "offset"], "left")
-    else:
+    if "arrival" not in recent.columns:
         recent = recent.withColumn("arrival", F.lit(None).cast("timestamp"))
     rank = F.struct(F.col("event_time"), F.col("id").isNull(), F.col("arrival"), F.col("partition"),
                     F.col("offset"), F.col("id"))

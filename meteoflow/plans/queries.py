@@ -203,8 +203,8 @@ def active_alerts(spark: SparkSession, d: str, as_of: str = REPORT_AS_OF) -> Dat
     enriched = _enriched(spark, d)
     prior = read_table(spark, d, "alert_log")
     logged = state.alert_log_insert(state.alert_candidates(enriched), prior)
-    table = history.retain(state.alert_table(prior, logged), as_of)
-    best = state.active_alerts(table, as_of, arrival_of=logged)
+    table = history.retain(state.alert_table(prior, logged, with_arrival=True), as_of)
+    best = state.active_alerts(table, as_of)
     from meteoflow.operators.scan import with_position
     return with_position(best, ["city"]).select(F.col("position").cast("int"), "city", "timestamp",
                                                  "alert_level", "alert_message")
