@@ -236,12 +236,11 @@ def test_cooldown_across_many_segments(spark):
         if key not in last or r[6] > last[key] + HOUR:
             want.add((r[0], r[1]))
             last[key] = r[6]
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("meteoflow.scan.segments", "37")
     try:
         got = {(r["partition"], r["offset"]) for r in rows(state.alert_cooldown(_cand(spark, data)))}
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.unset("meteoflow.scan.segments")
     assert got == want
 
 
@@ -262,13 +261,12 @@ def test_scans_across_many_segments(spark):
         elif lv in ("severe", "warning") and lv not in latched:
             latched.add(lv)
             want.append(i)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    spark.conf.set("meteoflow.scan.segments", "23")
     try:
         got = sorted(r["offset"] for r in rows(state.notification_latch(df)))
         episodes = rows(state.alert_episodes(df))
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.unset("meteoflow.scan.segments")
     assert got == want
     runs, n, cur = [], 0, None
     for i, lv in enumerate(levels):
