@@ -30,10 +30,6 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
-def epoch_micros(instant: Column) -> Column:
-    return F.unix_micros(instant)
-
-
 def minutes_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in minutes, exact to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)

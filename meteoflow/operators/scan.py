@@ -83,14 +83,6 @@ def segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_segmen
     return tagged.checkpoint(eager=True)
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols],
                      *[c for c in right.columns if c not in cols])
