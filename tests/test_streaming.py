@@ -86,3 +86,21 @@ def test_streaming_hourly_rollup_equals_batch(spark, split_topic):
         (F.abs(F.col("g.temp_avg") - F.col("w.temp_avg")) > 1e-9)
         | (F.abs(F.col("g.precip_sum") - F.col("w.precip_sum")) > 1e-9))
     assert close.count() == 0
+
+
+def test_failure_is_recorded_and_nothing_half_written_is_visible(spark, split_topic):
+    folder, topic = split_topic
+    out = tempfile.mkdtemp(prefix="failing-")
+
+    def stop_after_history(epoch, table):
+        if table == "history":
+            raise RuntimeError("stop requested by the test")
+
+    with pytest.raises(Exception):
+        consume(spark, folder, topic_folder=topic, glob=None, out=out, on_write=stop_after_history,
+                max_files_per_trigger=1)
+    failures = spark.read.parquet(f"{out}/tables/failures").collect()
+    assert len(failures) == 1 and "stop requested by the test" in failures[0]["message"]
+    resumed = consume(spark, folder, topic_folder=topic, glob=None, out=out, max_files_per_trigger=1)
+    assert same(resumed.history_rows().select(*HISTORY_COLUMNS),
+                q.history_append(spark, folder).select(*HISTORY_COLUMNS))
