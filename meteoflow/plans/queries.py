@@ -101,17 +101,17 @@ def code_description(spark: SparkSession, d: str) -> DataFrame:
                                      weather_description(F.col("weather_code")).alias("weather_description"))
 
 
-def _level(df):
+def _level():
     return grade(F.col("temperature_c"), F.col("wind_speed_kmh"), F.col("precipitation_mm"), F.col("weather_code"))
 
 
 def alert_level(spark: SparkSession, d: str) -> DataFrame:
     """Alert grade of every decoded reading."""
-    return _decoded(spark, d).select("partition", "offset", _level(None).alias("alert_level"))
+    return _decoded(spark, d).select("partition", "offset", _level().alias("alert_level"))
 
 
 def _message(legacy: bool):
-    return compose(F.col("city"), _level(None), weather_description(F.col("weather_code")), F.col("temperature_c"),
+    return compose(F.col("city"), _level(), weather_description(F.col("weather_code")), F.col("temperature_c"),
                    F.col("wind_speed_kmh"), F.col("precipitation_mm"), legacy_text=legacy)
 
 
@@ -451,5 +451,3 @@ def station_registry_check(spark: SparkSession, d: str) -> DataFrame:
     """Registry rows with problems."""
     return ingest.station_registry_check(_stations(spark, d))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

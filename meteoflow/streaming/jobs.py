@@ -80,6 +80,3 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     from meteoflow.schemas import MESSAGE_SCHEMA
     return dedup_messages(store.read("topic", MESSAGE_SCHEMA)).select(*MESSAGE_COLUMNS)
 
-
-__all__ = ["consume", "observation_stream", "current_upsert", "stream_history_table", "stream_alert_table",
-           "table_scan", "stream_source"]
