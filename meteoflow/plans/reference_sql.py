@@ -36,15 +36,165 @@ SELECT chunk, CAST(count(*) AS INTEGER) AS station_count,
 FROM stations GROUP BY chunk
 """
 
-# Arrival-hour row counts of messages that carry a city (exact part of the sketch query).
-REPORTING_ROWS_SQL = """
-WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM messages)
-SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS rows
-FROM m WHERE try(json_extract_string(CAST(value AS VARCHAR), '$.city')) IS NOT NULL GROUP BY 1
+
+def _double(field: str) -> str:
+    value = f"CAST(json_extract(jt, '$.{field}') AS DOUBLE)"
+    return (f"CASE WHEN json_type(jt, '$.{field}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+            f"AND NOT isnan({value}) AND NOT isinf({value}) THEN {value} END AS {field}")
+
+
+def _text(field: str) -> str:
+    return (f"CASE WHEN json_type(jt, '$.{field}') = 'VARCHAR' "
+            f"THEN json_extract_string(jt, '$.{field}') END AS {field}")
+
+
+# Decoded messages: one row per distinct message, fields typed by the JSON value type.
+DECODED_CTE = f"""
+m AS (SELECT DISTINCT "partition", "offset", "timestamp" AS arrival, decode(value) AS txt FROM messages),
+j AS (SELECT "partition", "offset", arrival,
+             CAST(floor(epoch_us(arrival) / 30000000) AS BIGINT) AS batch_id,
+             CASE WHEN json_valid(txt) THEN CASE WHEN json_type(txt) = 'OBJECT' THEN txt END END AS jt
+      FROM m),
+decoded AS (
+  SELECT "partition", "offset", arrival, batch_id, jt IS NULL AS malformed,
+         {_text("city")}, {_text("country")}, {_double("latitude")}, {_double("longitude")}, {_text("timestamp")},
+         {_double("temperature_c")}, {_double("humidity_pct")}, {_double("apparent_temperature_c")},
+         {_double("precipitation_mm")}, {_double("wind_speed_kmh")}, {_double("wind_gusts_kmh")},
+         CASE WHEN json_type(jt, '$.weather_code') IN ('UBIGINT', 'BIGINT')
+                   AND CAST(json_extract(jt, '$.weather_code') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(json_extract(jt, '$.weather_code') AS INTEGER) END AS weather_code,
+         {_double("pressure_hpa")}
+  FROM j),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(timestamp,
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
+                 THEN try_cast(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN timestamp
+                                    ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS event_time
+  FROM decoded)
+"""
+
+DECODE_SQL = f"""
+WITH {DECODED_CTE}
+SELECT "partition", "offset", arrival, batch_id, malformed, city, country, latitude, longitude, timestamp,
+       temperature_c, humidity_pct, apparent_temperature_c, precipitation_mm, wind_speed_kmh, wind_gusts_kmh,
+       weather_code, pressure_hpa
+FROM decoded
+"""
+
+EVENT_TIME_SQL = f"""
+WITH {DECODED_CTE}
+SELECT "partition", "offset", timestamp, event_time FROM timed
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH {DECODED_CTE}
+SELECT "partition", "offset", city, event_time, arrival,
+       (epoch_us(arrival) - epoch_us(event_time)) / 60000000.0 AS delay_minutes
+FROM timed
+WHERE event_time IS NOT NULL AND epoch_us(arrival) - epoch_us(event_time) > 600000000
+"""
+
+_CODES = ", ".join(f"({k}, '{v}')" for k, v in rules.WEATHER_CODES.items())
+
+CODE_DESCRIPTION_SQL = f"""
+WITH {DECODED_CTE}, codes(code, description) AS (VALUES {_CODES})
+SELECT "partition", "offset", weather_code, coalesce(c.description, 'Unknown') AS weather_description
+FROM decoded LEFT JOIN codes c ON c.code = decoded.weather_code
+"""
+
+_LEVEL = """
+CASE WHEN temperature_c > 45 OR temperature_c < -30 OR wind_speed_kmh > 100 OR weather_code IN (96, 99) THEN 'severe'
+     WHEN temperature_c > 40 OR temperature_c < -20 OR wind_speed_kmh > 70 OR precipitation_mm > 10
+          OR weather_code = 95 THEN 'warning'
+     WHEN temperature_c > 35 OR temperature_c < -10 OR wind_speed_kmh > 50 OR precipitation_mm > 5
+          OR weather_code IN (65, 67, 75, 82, 86) THEN 'advisory'
+     ELSE 'normal' END"""
+
+ALERT_LEVEL_SQL = f"""
+WITH {DECODED_CTE}
+SELECT "partition", "offset", {_LEVEL} AS alert_level FROM decoded
+"""
+
+
+def _message_sql(legacy: bool) -> str:
+    precip = ("CASE WHEN precipitation_mm IS NOT NULL AND wind_speed_kmh > 50 "
+              "THEN 'Heavy precipitation ' || printf('%.1f', precipitation_mm) || '°C' END, "
+              "CASE WHEN precipitation_mm > 5 THEN 'Heavy preciptation ' || printf('%.1f', precipitation_mm) || ' mm' END"
+              if legacy else
+              "CASE WHEN precipitation_mm > 5 THEN 'Heavy precipitation ' || printf('%.1f', precipitation_mm) || ' mm' END")
+    return f"""
+WITH {DECODED_CTE}, codes(code, description) AS (VALUES {_CODES}),
+g AS (SELECT d.*, {_LEVEL} AS lvl, coalesce(c.description, 'Unknown') AS descr
+      FROM decoded d LEFT JOIN codes c ON c.code = d.weather_code)
+SELECT "partition", "offset",
+       concat_ws(' | ', coalesce(city, 'Unknown') || ': ' || upper(lvl) || ' - ' || descr,
+                 CASE WHEN temperature_c > 35 THEN 'Extreme heat ' || printf('%.1f', temperature_c) || '°C'
+                      WHEN temperature_c < -10 THEN 'Extreme cold ' || printf('%.1f', temperature_c) || '°C' END,
+                 CASE WHEN wind_speed_kmh > 50 THEN 'High winds ' || printf('%.1f', wind_speed_kmh) || ' km/h' END,
+                 {precip}) AS alert_message
+FROM g
+"""
+
+
+ALERT_MESSAGE_SQL = _message_sql(False)
+ALERT_MESSAGE_LEGACY_SQL = _message_sql(True)
+
+READING_FORMAT_SQL = f"""
+WITH {DECODED_CTE}
+SELECT "partition", "offset",
+       coalesce(printf('%.1f', temperature_c) || '°C', '—') AS temperature_text,
+       coalesce(printf('%.1f', apparent_temperature_c) || '°C', '—') AS apparent_text,
+       coalesce(printf('%.1f', wind_speed_kmh) || ' km/h', '—') AS wind_text,
+       coalesce(printf('%.1f', precipitation_mm) || ' mm', '—') AS precipitation_text,
+       coalesce(printf('%.0f', humidity_pct) || '%', '—') AS humidity_text
+FROM decoded
+"""
+
+_NULL_FIELDS = ", ".join(f"({i}, '{f}')" for i, f in enumerate(rules.NULL_CHECKED_FIELDS, start=1))
+
+NULL_FIELDS_SQL = f"""
+WITH {DECODED_CTE}, f(field_no, field) AS (VALUES {_NULL_FIELDS}),
+u AS (UNPIVOT (SELECT "partition", "offset", batch_id, city,
+                      temperature_c IS NULL AS temperature_c, wind_speed_kmh IS NULL AS wind_speed_kmh,
+                      weather_code IS NULL AS weather_code, humidity_pct IS NULL AS humidity_pct,
+                      apparent_temperature_c IS NULL AS apparent_temperature_c FROM decoded)
+      ON temperature_c, wind_speed_kmh, weather_code, humidity_pct, apparent_temperature_c
+      INTO NAME field VALUE missing)
+SELECT batch_id, "partition", "offset", f.field_no, u.field, 'Null Fields' AS "check", 'warning' AS severity,
+       'NULL ' || u.field || ' for ' || coalesce(city, 'Unknown') || ' in batch ' || batch_id AS message
+FROM u JOIN f ON f.field = u.field WHERE missing
+"""
+
+DUPLICATES_SQL = f"""
+WITH {DECODED_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_id, city ORDER BY arrival, "partition", "offset") AS rn
+      FROM decoded)
+SELECT batch_id, "partition", "offset", city, 'Duplicates' AS "check", 'warning' AS severity,
+       'Duplicate city ' || coalesce(city, 'Unknown') || ' in batch ' || batch_id AS message
+FROM r WHERE rn > 1
+"""
+
+TEMPERATURE_RANGE_SQL = f"""
+WITH {DECODED_CTE}
+SELECT batch_id, "partition", "offset", 'Temperature Anomaly' AS "check", 'warning' AS severity,
+       coalesce(city, 'Unknown') || ' has anomalous temperature: ' || CAST(temperature_c AS VARCHAR)
+       || '°C (expected -10–55°C)' AS message
+FROM decoded WHERE temperature_c < -10 OR temperature_c > 55
 """
 
 ORACLES = {
     "message_dedup": MESSAGE_DEDUP_SQL,
     "dq_record_count": RECORD_COUNT_SQL,
     "request_plan": REQUEST_PLAN_SQL,
+    "message_decode": DECODE_SQL,
+    "event_time_parse": EVENT_TIME_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "code_description": CODE_DESCRIPTION_SQL,
+    "alert_level": ALERT_LEVEL_SQL,
+    "alert_message": ALERT_MESSAGE_SQL,
+    "alert_message_legacy": ALERT_MESSAGE_LEGACY_SQL,
+    "reading_format": READING_FORMAT_SQL,
+    "dq_null_fields": NULL_FIELDS_SQL,
+    "dq_duplicates": DUPLICATES_SQL,
+    "dq_temperature_range": TEMPERATURE_RANGE_SQL,
 }
