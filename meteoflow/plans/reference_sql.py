@@ -182,6 +182,158 @@ SELECT batch_id, "partition", "offset", 'Temperature Anomaly' AS "check", 'warni
 FROM decoded WHERE temperature_c < -10 OR temperature_c > 55
 """
 
+# Enriched readings without local time: city set, event time, grade.
+GRADED_CTE = DECODED_CTE + f""",
+graded AS (SELECT *, {_LEVEL} AS alert_level FROM timed WHERE city IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city
+                                 ORDER BY arrival DESC, "partition" DESC, "offset" DESC) AS rn FROM graded)
+           WHERE rn = 1)
+"""
+
+DQ_ISSUES_SQL = f"""
+WITH {DECODED_CTE}, n AS (SELECT count(*) AS expected FROM stations),
+b AS (SELECT batch_id, count(*) AS c FROM decoded GROUP BY batch_id),
+f(field_no, field) AS (VALUES {_NULL_FIELDS}),
+u AS (UNPIVOT (SELECT "partition", "offset", batch_id, city,
+                      temperature_c IS NULL AS temperature_c, wind_speed_kmh IS NULL AS wind_speed_kmh,
+                      weather_code IS NULL AS weather_code, humidity_pct IS NULL AS humidity_pct,
+                      apparent_temperature_c IS NULL AS apparent_temperature_c FROM decoded)
+      ON temperature_c, wind_speed_kmh, weather_code, humidity_pct, apparent_temperature_c
+      INTO NAME field VALUE missing),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_id, city ORDER BY arrival, "partition", "offset") AS rn
+      FROM decoded)
+SELECT batch_id, 1 AS check_no, CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset",
+       CAST(NULL AS INTEGER) AS field_no, 'Record Count' AS "check", 'critical' AS severity,
+       printf('Batch %d: Only %d/%d cities received', batch_id, c, expected) AS message
+FROM b, n WHERE c < expected
+UNION ALL
+SELECT batch_id, 2, "partition", "offset", f.field_no, 'Null Fields', 'warning',
+       'NULL ' || u.field || ' for ' || coalesce(city, 'Unknown') || ' in batch ' || batch_id
+FROM u JOIN f ON f.field = u.field WHERE missing
+UNION ALL
+SELECT batch_id, 3, "partition", "offset", NULL, 'Duplicates', 'warning',
+       'Duplicate city ' || coalesce(city, 'Unknown') || ' in batch ' || batch_id
+FROM r WHERE rn > 1
+UNION ALL
+SELECT batch_id, 4, "partition", "offset", NULL, 'Temperature Anomaly', 'warning',
+       coalesce(city, 'Unknown') || ' has anomalous temperature: ' || CAST(temperature_c AS VARCHAR)
+       || '°C (expected -10–55°C)'
+FROM decoded WHERE temperature_c < -10 OR temperature_c > 55
+"""
+
+BATCH_QUALITY_SUMMARY_SQL = f"""
+WITH i AS ({DQ_ISSUES_SQL}),
+m AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM messages),
+b AS (SELECT CAST(floor(epoch_us("timestamp") / 30000000) AS BIGINT) AS batch_id, count(*) AS row_count
+      FROM m GROUP BY 1),
+c AS (SELECT batch_id, count(*) FILTER (WHERE severity = 'critical') AS cc,
+             count(*) FILTER (WHERE severity = 'warning') AS wc FROM i GROUP BY batch_id)
+SELECT b.batch_id, row_count, coalesce(cc, 0) AS critical_count, coalesce(wc, 0) AS warning_count,
+       coalesce(cc, 0) = 0 AND coalesce(wc, 0) = 0 AS passed
+FROM b LEFT JOIN c ON b.batch_id = c.batch_id
+"""
+
+_AS_OF = "TIMESTAMPTZ '2025-04-25 11:40:00+00'"
+
+SUMMARY_STATS_SQL = f"""
+WITH {GRADED_CTE}
+SELECT count(*) AS city_count,
+       CAST(round(avg(CAST(temperature_c AS DECIMAL(24, 6))), 1) AS DOUBLE) AS avg_temp_c,
+       CAST(round(CAST(max(wind_speed_kmh) AS DECIMAL(24, 6)), 1) AS DOUBLE) AS max_wind_kmh,
+       count(*) FILTER (WHERE alert_level <> 'normal') AS active_alerts,
+       (SELECT count(*) FROM graded WHERE event_time IS NULL
+               OR event_time >= {_AS_OF} - INTERVAL 24 HOURS) AS data_points
+FROM latest
+"""
+
+COUNTRY_SUMMARY_SQL = f"""
+WITH {GRADED_CTE}
+SELECT country, count(*) AS city_count,
+       CAST(round(avg(CAST(temperature_c AS DECIMAL(24, 6))), 1) AS DOUBLE) AS avg_temp_c,
+       CAST(round(CAST(max(wind_speed_kmh) AS DECIMAL(24, 6)), 1) AS DOUBLE) AS max_wind_kmh,
+       count(*) FILTER (WHERE alert_level <> 'normal') AS active_alerts
+FROM latest GROUP BY country
+"""
+
+WIND_RANKING_SQL = f"""
+WITH {GRADED_CTE}
+SELECT CAST(row_number() OVER (ORDER BY wind_speed_kmh, city COLLATE "binary") AS INTEGER) AS position, city,
+       wind_speed_kmh, printf('%.1f', wind_speed_kmh) || ' km/h' AS label
+FROM latest WHERE wind_speed_kmh IS NOT NULL
+"""
+
+DEFAULT_PAIR_SQL = f"""
+WITH {GRADED_CTE}, o AS (SELECT city, row_number() OVER (ORDER BY city COLLATE "binary") AS k FROM latest)
+SELECT a.city AS city_a, b.city AS city_b FROM o a JOIN o b ON a.k = 1 AND b.k = 2
+"""
+
+DQ_FRESHNESS_SQL = f"""
+WITH {GRADED_CTE}
+SELECT city, event_time, (epoch_us({_AS_OF}) - epoch_us(event_time)) / 60000000.0 AS lag_minutes
+FROM latest WHERE event_time IS NOT NULL AND epoch_us({_AS_OF}) - epoch_us(event_time) > 600000000
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH {GRADED_CTE},
+t AS (SELECT DISTINCT city, event_time FROM graded WHERE event_time IS NOT NULL
+      AND city IN (SELECT city FROM stations)),
+l AS (SELECT city, lag(event_time) OVER (PARTITION BY city ORDER BY event_time) AS gap_start,
+             event_time AS gap_end FROM t)
+SELECT city, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
+FROM l WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 1800000000
+"""
+
+NOTIFICATION_LATCH_SQL = f"""
+WITH {GRADED_CTE},
+e AS (SELECT *, count(*) FILTER (WHERE alert_level = 'normal') OVER (PARTITION BY city
+             ORDER BY arrival, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+      FROM graded),
+f AS (SELECT *, row_number() OVER (PARTITION BY city, episode, alert_level
+                                   ORDER BY arrival, "partition", "offset") AS k
+      FROM e WHERE alert_level IN ('severe', 'warning')),
+codes(code, description) AS (VALUES {_CODES})
+SELECT "partition", "offset", arrival, city, country, alert_level,
+       concat_ws(' | ', city || ': ' || upper(alert_level) || ' - ' || coalesce(c.description, 'Unknown'),
+                 CASE WHEN temperature_c > 35 THEN 'Extreme heat ' || printf('%.1f', temperature_c) || '°C'
+                      WHEN temperature_c < -10 THEN 'Extreme cold ' || printf('%.1f', temperature_c) || '°C' END,
+                 CASE WHEN wind_speed_kmh > 50 THEN 'High winds ' || printf('%.1f', wind_speed_kmh) || ' km/h' END,
+                 CASE WHEN precipitation_mm > 5 THEN 'Heavy precipitation ' || printf('%.1f', precipitation_mm)
+                      || ' mm' END) AS alert_message,
+       temperature_c, wind_speed_kmh
+FROM f LEFT JOIN codes c ON c.code = f.weather_code WHERE k = 1
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH {GRADED_CTE},
+o AS (SELECT city, arrival, "partition", "offset", alert_level,
+             lag(alert_level) OVER (PARTITION BY city ORDER BY arrival, "partition", "offset") AS prev,
+             last_value(alert_level) OVER (PARTITION BY city ORDER BY arrival, "partition", "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_level
+      FROM graded),
+s AS (SELECT *, sum(CASE WHEN alert_level <> 'normal' AND (prev IS NULL OR prev = 'normal') THEN 1 ELSE 0 END)
+                OVER (PARTITION BY city ORDER BY arrival, "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no FROM o),
+g AS (SELECT city, episode_no, min(arrival) AS first_arrival, max(arrival) AS last_arrival, count(*) AS readings,
+             max(CASE alert_level WHEN 'severe' THEN 3 WHEN 'warning' THEN 2 ELSE 1 END) AS peak,
+             any_value(last_level) AS last_level
+      FROM s WHERE alert_level <> 'normal' GROUP BY city, episode_no),
+x AS (SELECT city, max(episode_no) AS max_ep FROM s GROUP BY city)
+SELECT g.city, CAST(g.episode_no AS INTEGER) AS episode_no, first_arrival, last_arrival, readings,
+       CASE peak WHEN 3 THEN 'severe' WHEN 2 THEN 'warning' ELSE 'advisory' END AS peak_level,
+       g.episode_no = x.max_ep AND last_level <> 'normal' AS ongoing
+FROM g JOIN x ON g.city = x.city
+"""
+
+CITY_COMPARE_SQL = f"""
+WITH {GRADED_CTE}, r AS (SELECT DISTINCT request_id, city_a, city_b FROM compare_requests
+                       WHERE city_a IS NOT NULL AND city_b IS NOT NULL AND city_a <> city_b)
+SELECT r.request_id, r.city_a, r.city_b, a.temperature_c AS temperature_a, b.temperature_c AS temperature_b,
+       coalesce(a.wind_speed_kmh, 0.0) AS wind_a, coalesce(b.wind_speed_kmh, 0.0) AS wind_b,
+       a.alert_level AS alert_level_a, b.alert_level AS alert_level_b
+FROM r JOIN latest a ON a.city = r.city_a JOIN latest b ON b.city = r.city_b
+"""
+
+
 ORACLES = {
     "message_dedup": MESSAGE_DEDUP_SQL,
     "dq_record_count": RECORD_COUNT_SQL,
@@ -197,4 +349,15 @@ ORACLES = {
     "dq_null_fields": NULL_FIELDS_SQL,
     "dq_duplicates": DUPLICATES_SQL,
     "dq_temperature_range": TEMPERATURE_RANGE_SQL,
+    "dq_issues": DQ_ISSUES_SQL,
+    "batch_quality_summary": BATCH_QUALITY_SUMMARY_SQL,
+    "summary_stats": SUMMARY_STATS_SQL,
+    "country_summary": COUNTRY_SUMMARY_SQL,
+    "wind_ranking": WIND_RANKING_SQL,
+    "default_pair": DEFAULT_PAIR_SQL,
+    "dq_freshness": DQ_FRESHNESS_SQL,
+    "reporting_gaps": REPORTING_GAPS_SQL,
+    "notification_latch": NOTIFICATION_LATCH_SQL,
+    "alert_episodes": ALERT_EPISODES_SQL,
+    "city_compare": CITY_COMPARE_SQL,
 }
