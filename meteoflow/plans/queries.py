@@ -17,7 +17,9 @@ from meteoflow.functions.alerts import alert_message as compose
 from meteoflow.functions.alerts import weather_description
 from meteoflow.functions.formatting import with_unit
 from meteoflow.operators import analytics, history, ingest, quality, state, views
-from meteoflow.operators.enrich import add_event_time, add_local_timestamp, enrich, timezone_lookup
+from meteoflow.operators.enrich import add_event_time, add_local_timestamp
+from meteoflow.operators.enrich import enrich as enrich_readings
+from meteoflow.operators.enrich import timezone_lookup as zones_of_cities
 from meteoflow.sources.responses import parse_responses
 from meteoflow.sources.tables import read_table
 from meteoflow.sources.topic import dedup_messages, decode_messages, quarantine_readings
@@ -41,7 +43,7 @@ def _decoded(spark, d):
 
 
 def _enriched(spark, d):
-    return enrich(_decoded(spark, d), _stations(spark, d))
+    return enrich_readings(_decoded(spark, d), _stations(spark, d))
 
 
 def _latest(spark, d):
@@ -83,9 +85,9 @@ def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return analytics.late_arrivals(add_event_time(_decoded(spark, d)))
 
 
-def timezone_lookup_query(spark: SparkSession, d: str) -> DataFrame:
+def timezone_lookup(spark: SparkSession, d: str) -> DataFrame:
     """City -> registry time zone for every city seen on the topic."""
-    return timezone_lookup(_decoded(spark, d), _stations(spark, d))
+    return zones_of_cities(_decoded(spark, d), _stations(spark, d))
 
 
 def local_timestamp(spark: SparkSession, d: str) -> DataFrame:
@@ -136,7 +138,7 @@ def reading_format(spark: SparkSession, d: str) -> DataFrame:
         with_unit(F.col("humidity_pct"), "%", decimals=0).alias("humidity_text"))
 
 
-def enrich_query(spark: SparkSession, d: str) -> DataFrame:
+def enrich(spark: SparkSession, d: str) -> DataFrame:
     """Every decoded reading with a city, enriched."""
     return _enriched(spark, d)
 
@@ -262,7 +264,7 @@ def error_events(spark: SparkSession, d: str, as_of: str = REPORT_AS_OF) -> Data
     """Operator events for quality digests and staleness."""
     decoded = _decoded(spark, d)
     digests = quality.issue_digest(quality.issues_with_order(decoded, _expected(spark, d)))
-    latest = state.latest_per_city(enrich(decoded, _stations(spark, d)))
+    latest = state.latest_per_city(enrich_readings(decoded, _stations(spark, d)))
     return quality.error_events(digests, quality.stale_digest(latest, as_of))
 
 

@@ -334,6 +334,134 @@ FROM r JOIN latest a ON a.city = r.city_a JOIN latest b ON b.city = r.city_b
 """
 
 
+ISSUE_DIGEST_SQL = f"""
+WITH {DECODED_CTE}, n AS (SELECT count(*) AS expected FROM stations),
+b AS (SELECT batch_id, count(*) AS c FROM decoded GROUP BY batch_id),
+f(field_no, field) AS (VALUES {_NULL_FIELDS}),
+u AS (UNPIVOT (SELECT "partition", "offset", arrival, batch_id, city,
+                      temperature_c IS NULL AS temperature_c, wind_speed_kmh IS NULL AS wind_speed_kmh,
+                      weather_code IS NULL AS weather_code, humidity_pct IS NULL AS humidity_pct,
+                      apparent_temperature_c IS NULL AS apparent_temperature_c FROM decoded)
+      ON temperature_c, wind_speed_kmh, weather_code, humidity_pct, apparent_temperature_c
+      INTO NAME field VALUE missing),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_id, city ORDER BY arrival, "partition", "offset") AS rn
+      FROM decoded),
+i AS (
+  SELECT batch_id, 1 AS check_no, CAST(NULL AS TIMESTAMPTZ) AS arrival, CAST(NULL AS INTEGER) AS "partition",
+         CAST(NULL AS BIGINT) AS "offset", CAST(NULL AS INTEGER) AS field_no, 'Record Count' AS "check",
+         'critical' AS severity, printf('Batch %d: Only %d/%d cities received', batch_id, c, expected) AS message
+  FROM b, n WHERE c < expected
+  UNION ALL
+  SELECT batch_id, 2, arrival, "partition", "offset", f.field_no, 'Null Fields', 'warning',
+         'NULL ' || u.field || ' for ' || coalesce(city, 'Unknown') || ' in batch ' || batch_id
+  FROM u JOIN f ON f.field = u.field WHERE missing
+  UNION ALL
+  SELECT batch_id, 3, arrival, "partition", "offset", NULL, 'Duplicates', 'warning',
+         'Duplicate city ' || coalesce(city, 'Unknown') || ' in batch ' || batch_id FROM r WHERE rn > 1
+  UNION ALL
+  SELECT batch_id, 4, arrival, "partition", "offset", NULL, 'Temperature Anomaly', 'warning',
+         coalesce(city, 'Unknown') || ' has anomalous temperature: ' || CAST(temperature_c AS VARCHAR)
+         || '°C (expected -10–55°C)'
+  FROM decoded WHERE temperature_c < -10 OR temperature_c > 55)
+SELECT batch_id, severity, count(*) AS issue_count,
+       CASE severity WHEN 'critical' THEN 'Batch ' || batch_id || ' critical issues:'
+                     ELSE 'Batch ' || batch_id || ' warnings:' END || chr(10) || chr(10)
+       || string_agg('[' || upper(severity) || '] ' || "check" || ': ' || message, chr(10)
+                     ORDER BY check_no, arrival, "partition", "offset", field_no) AS digest
+FROM i GROUP BY batch_id, severity
+"""
+
+STALE_DIGEST_SQL = f"""
+WITH {GRADED_CTE},
+s AS (SELECT city, event_time, (epoch_us({_AS_OF}) - epoch_us(event_time)) / 60000000.0 AS lag
+      FROM latest WHERE event_time IS NOT NULL AND epoch_us({_AS_OF}) - epoch_us(event_time) > 600000000),
+a AS (SELECT (SELECT count(*) FROM latest) AS cities, count(*) AS stale_count,
+             string_agg(city || ' (' || printf('%.0f', lag) || 'm ago)', chr(10)
+                        ORDER BY event_time, city COLLATE "binary") AS lines FROM s)
+SELECT stale_count,
+       CASE WHEN cities = 0 THEN 'critical' WHEN stale_count > 0 THEN 'warning' ELSE 'ok' END AS status,
+       CASE WHEN cities > 0 AND stale_count > 0 THEN 'Stale data detected:' || chr(10) || lines END AS message
+FROM a
+"""
+
+_STYLES = ", ".join(f"('{k}', '{v[0]}', '{v[1]}', '{v[2]}')" for k, v in rules.LEVEL_ATTRIBUTES.items())
+
+LEVEL_ATTRIBUTES_SQL = f"""
+WITH {GRADED_CTE}, styles(level, color, icon, marker_color) AS (VALUES {_STYLES})
+SELECT DISTINCT g.alert_level, coalesce(s.color, '#10b981') AS color, coalesce(s.icon, '✅') AS icon,
+       coalesce(s.marker_color, 'green') AS marker_color
+FROM graded g LEFT JOIN styles s ON s.level = g.alert_level
+"""
+
+TOP_ALERT_CITIES_SQL = f"""
+WITH {GRADED_CTE},
+c AS (SELECT city, count(*) AS alert_count FROM graded WHERE alert_level <> 'normal' GROUP BY city),
+r AS (SELECT CAST(row_number() OVER (ORDER BY alert_count DESC, city COLLATE "binary") AS INTEGER) AS rank,
+             city, alert_count FROM c)
+SELECT rank, city, alert_count FROM r WHERE rank <= 20
+"""
+
+WINDOW_CTE = GRADED_CTE + f""",
+kept AS (SELECT * FROM graded WHERE event_time IS NULL OR event_time >= {_AS_OF} - INTERVAL 24 HOURS),
+win AS (SELECT * FROM kept WHERE event_time >= {_AS_OF} - INTERVAL 6 HOURS)
+"""
+
+HISTORY_CITY_FILTER_SQL = f"""
+WITH {WINDOW_CTE},
+q AS (SELECT request_id, coalesce(hours, 6) AS hours,
+             list_filter(list_transform(string_split(coalesce(cities, ''), ','),
+                                        lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS items
+      FROM history_requests)
+SELECT q.request_id, k."partition", k."offset", k.city, k.event_time AS parsed_time, k.temperature_c, k.alert_level
+FROM q JOIN kept k ON k.event_time IS NOT NULL AND k.event_time >= {_AS_OF} - q.hours * INTERVAL 1 HOUR
+                  AND (len(q.items) = 0 OR list_contains(q.items, k.city))
+"""
+
+TEMPERATURE_SERIES_SQL = f"""
+WITH {WINDOW_CTE}
+SELECT city, row_number() OVER (PARTITION BY city ORDER BY event_time, arrival, "partition", "offset") AS point_no,
+       "partition", "offset", event_time AS parsed_time, temperature_c
+FROM win WHERE temperature_c IS NOT NULL
+"""
+
+MAP_POINTS_SQL = f"""
+WITH {GRADED_CTE}, codes(code, description) AS (VALUES {_CODES}),
+styles(level, color, icon, marker_color) AS (VALUES {_STYLES})
+SELECT l.city, latitude, longitude, coalesce(s.marker_color, 'green') AS marker_color,
+       coalesce(c.description, 'Unknown') AS weather_description, upper(l.alert_level) AS level_text,
+       coalesce(printf('%.1f', temperature_c) || '°C', '—') AS temperature_text,
+       coalesce(printf('%.1f', wind_speed_kmh) || ' km/h', '—') AS wind_text,
+       l.city || ' — ' || coalesce(printf('%.1f', temperature_c) || '°C', '—') AS tooltip
+FROM latest l LEFT JOIN codes c ON c.code = l.weather_code LEFT JOIN styles s ON s.level = l.alert_level
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH {GRADED_CTE}, styles(level, color, icon, marker_color) AS (VALUES {_STYLES})
+SELECT CAST(row_number() OVER (ORDER BY l.city COLLATE "binary") AS INTEGER) AS position, l.city,
+       coalesce(country, '—') AS country, coalesce(printf('%.1f', temperature_c) || '°C', '—') AS temperature_text,
+       coalesce(printf('%.1f', wind_speed_kmh), '—') || ' km/h' AS wind_text, l.alert_level,
+       coalesce(s.color, '#10b981') AS color
+FROM latest l LEFT JOIN styles s ON s.level = l.alert_level
+"""
+
+CITY_COMPARE_HISTORY_SQL = f"""
+WITH {WINDOW_CTE}, r AS (SELECT DISTINCT request_id, city_a, city_b FROM compare_requests
+                       WHERE city_a IS NOT NULL AND city_b IS NOT NULL AND city_a <> city_b
+                         AND city_a IN (SELECT city FROM latest) AND city_b IN (SELECT city FROM latest)),
+sides AS (SELECT request_id, 'a' AS side, city_a AS city FROM r UNION ALL
+          SELECT request_id, 'b' AS side, city_b AS city FROM r)
+SELECT s.request_id, s.side, s.city, w."partition", w."offset", w.event_time AS parsed_time, w.temperature_c
+FROM sides s JOIN win w ON w.city = s.city
+"""
+
+TIMEZONE_LOOKUP_SQL = f"""
+WITH {DECODED_CTE}
+SELECT c.city, coalesce(s.zone, 'UTC') AS zone
+FROM (SELECT DISTINCT city FROM decoded WHERE city IS NOT NULL) c LEFT JOIN stations s ON s.city = c.city
+"""
+
+
 ORACLES = {
     "message_dedup": MESSAGE_DEDUP_SQL,
     "dq_record_count": RECORD_COUNT_SQL,
@@ -360,4 +488,14 @@ ORACLES = {
     "notification_latch": NOTIFICATION_LATCH_SQL,
     "alert_episodes": ALERT_EPISODES_SQL,
     "city_compare": CITY_COMPARE_SQL,
+    "issue_digest": ISSUE_DIGEST_SQL,
+    "stale_digest": STALE_DIGEST_SQL,
+    "level_attributes": LEVEL_ATTRIBUTES_SQL,
+    "approx_top_alert_cities": TOP_ALERT_CITIES_SQL,
+    "history_city_filter": HISTORY_CITY_FILTER_SQL,
+    "temperature_series": TEMPERATURE_SERIES_SQL,
+    "map_points": MAP_POINTS_SQL,
+    "daily_summary": DAILY_SUMMARY_SQL,
+    "city_compare_history": CITY_COMPARE_HISTORY_SQL,
+    "timezone_lookup": TIMEZONE_LOOKUP_SQL,
 }

@@ -34,7 +34,7 @@ def test_decode_has_no_repeated_identity(spark, folder):
 
 
 def test_enrich_matches_rules(spark, folder, expected):
-    got = rows(q.enrich_query(spark, folder))
+    got = rows(q.enrich(spark, folder))
     cols = [c for c in ENRICHED_COLUMNS if c not in ("partition", "offset")]
     want = keyed(expected[1], cols)
     have = keyed(got, cols)

@@ -57,7 +57,7 @@ def test_daily_summary_written_once_per_run(spark, folder):
 
 def test_nowcast_beats_persistence_on_held_out_readings(spark, folder):
     """Fit on readings before each city's last reading, predict the held-out last one."""
-    enriched = q.enrich_query(spark, folder).where(F.col("temperature_c").isNotNull() & F.col("event_time").isNotNull())
+    enriched = q.enrich(spark, folder).where(F.col("temperature_c").isNotNull() & F.col("event_time").isNotNull())
     last = enriched.groupBy("city").agg(F.max("event_time").alias("last_t"))
     held = enriched.join(last, "city").where(F.col("event_time") == F.col("last_t"))
     train = enriched.join(last, "city").where(F.col("event_time") < F.col("last_t")).drop("last_t")
@@ -82,7 +82,7 @@ def test_nowcast_beats_persistence_on_held_out_readings(spark, folder):
 
 def test_anomaly_model_flags_injected_departures(spark, folder):
     """Readings shifted by 25 °C (made up for the test) must score as anomalies."""
-    enriched = q.enrich_query(spark, folder)
+    enriched = q.enrich(spark, folder)
     profile = analytics.temperature_profile(enriched)
     shifted = enriched.where(F.col("temperature_c").isNotNull()).limit(200).withColumn(
         "temperature_c", F.col("temperature_c") + 25.0)

@@ -132,7 +132,7 @@ def test_city_list_parsing(spark):
 
 
 def test_hourly_rollup(spark, folder):
-    enriched = rows(q.enrich_query(spark, folder))
+    enriched = rows(q.enrich(spark, folder))
     groups = {}
     for r in enriched:
         if r["event_time"] is not None:
@@ -163,7 +163,7 @@ def test_approximate_queries(spark, folder):
         else:
             assert abs(got[h]["approx_cities"] - exact) <= 0.05 * exact
 
-    enriched = rows(q.enrich_query(spark, folder))
+    enriched = rows(q.enrich(spark, folder))
     by_country = {}
     for r in enriched:
         if r["temperature_c"] is not None:
@@ -210,7 +210,7 @@ def test_added_summaries(spark, folder):
             assert below <= 0.51
         else:
             assert g["p50_delay_minutes"] is None and g["max_delay_minutes"] is None
-    enriched = rows(q.enrich_query(spark, folder))
+    enriched = rows(q.enrich(spark, folder))
     groups = {}
     for r in enriched:
         if r["event_time"] is not None:
