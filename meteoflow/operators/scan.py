@@ -159,7 +159,7 @@ def _chain_scenarios(t: np.ndarray, gap: int) -> list[tuple[int, int]]:
     ``gap`` of the segment (plus the first row after it) can start a chain.
     """
     m = len(t)
-    limit = int(np.searchsorted(t, t[0] + gap, "left"))
+    limit = int(np.searchsorted(t, t[0] + gap, "right"))
     starts = [i for i in range(limit) if i == 0 or t[i] != t[i - 1]]
     if limit < m:
         starts.append(limit)

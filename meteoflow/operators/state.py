@@ -39,12 +39,10 @@ def latest_per_city(enriched: DataFrame) -> DataFrame:
 def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Apply one batch of enriched rows to the current table keyed by city.
 
-    Every city of the batch takes the batch's last row, NULLs included;
-    other cities keep theirs.  Re-applying the same batch changes nothing.
+    Every city takes its last-arriving row, NULLs included, so batches may come
+    in any order and re-applying one changes nothing.
     """
-    incoming = latest_per_city(batch)
-    kept = current.join(incoming.select("city"), "city", "left_anti")
-    return kept.unionByName(incoming.select(*CURRENT_COLUMNS))
+    return latest_per_city(current.select(*CURRENT_COLUMNS).unionByName(latest_per_city(batch).select(*CURRENT_COLUMNS)))
 
 
 def alert_candidates(enriched: DataFrame) -> DataFrame:

@@ -17,12 +17,17 @@ CONDITION_COLUMNS = ["city", "country", "latitude", "longitude", "timestamp", "l
 
 
 def _rounded_mean(col: str):
-    """Mean of the decimal values, rounded to one decimal half away from zero."""
-    return F.round(F.avg(F.col(col).cast("decimal(24,6)")), 1).cast("double")
+    """Mean of the values as written in decimal, rounded once to one decimal half away from zero.
+
+    Values too large for an exact sum leave no decimals to round, so their mean is taken in double precision.
+    """
+    exact = F.col(col).try_cast("decimal(30,14)")
+    too_large = F.count_if(F.col(col).isNotNull() & exact.isNull()) > 0
+    return F.when(too_large, F.round(F.avg(col), 1)).otherwise(F.round(F.avg(exact), 1).cast("double"))
 
 
 def _rounded_max(col: str):
-    return F.round(F.max(F.col(col)).cast("decimal(24,6)"), 1).cast("double")
+    return F.round(F.max(col), 1)
 
 
 def current_conditions(latest: DataFrame) -> DataFrame:

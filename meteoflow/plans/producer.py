@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import ingest
+from meteoflow.schemas import MESSAGE_SCHEMA
 from meteoflow.session import run_folder
 from meteoflow.sources.tables import read_table
 
@@ -19,9 +20,19 @@ TOPIC = "station_readings"
 
 
 def write_topic(messages: DataFrame, folder: str, partitions: int = 12, topic: str = TOPIC) -> None:
-    """Append keyed messages to a topic folder; all messages of one key share a partition."""
+    """Append keyed messages to a topic folder; all messages of one key share a partition.
+
+    Offsets go on above those that the folder holds, with gaps; all messages of one call arrive at one time.
+    """
+    spark = messages.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    start = 0
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        start = (spark.read.schema(MESSAGE_SCHEMA).parquet(folder).agg(F.max("offset")).first()[0] or -1) + 1
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    (messages.select("key", "value", F.lit(topic).alias("topic"), part.alias("partition"))
+    columns = {"topic": F.lit(topic), "partition": part, "offset": F.lit(start) + F.monotonically_increasing_id(),
+               "timestamp": F.date_trunc("millisecond", F.current_timestamp()), "timestampType": F.lit(0)}
+    (messages.select("key", "value").withColumns(columns).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
      .write.mode("append").parquet(folder))
 
 

@@ -20,11 +20,24 @@ from meteoflow.schemas import (DECODED_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_FIEL
 MESSAGE_IDENTITY = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["arrival", "partition", "offset"]
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_OBJECT_PROBE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                 "allowNonNumericNumbers": "true"}
+# Text members are read as variants, which keep the difference between "42" and 42.
+_DECODE_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+                               for f in OBSERVATION_SCHEMA.fields])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``text`` consists of, or NULL if it is anything else.
+
+    Read as the only element of an array, an object with text after it does not parse.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+
+
+def text_member(value: Column) -> Column:
+    """A variant as text if it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
@@ -43,14 +56,6 @@ def micro_batch_id(arrival: Column, trigger_seconds: int = TRIGGER_SECONDS) -> C
     return F.floor(F.unix_micros(arrival) / F.lit(trigger_seconds * 1_000_000)).cast("bigint")
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a JSON object (type mismatches inside it do not matter)."""
-    probe = F.from_json(text, _OBJECT_PROBE_SCHEMA, _JSON_OPTIONS)
-    return (F.when(parsed.isNull(), F.lit(False))
-            .when(parsed[_CORRUPT].isNull(), F.lit(True))
-            .otherwise(probe.isNotNull() & probe[_CORRUPT].isNull()))
-
-
 def decode_messages(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS,
                     deduplicate: bool = True, keep_text: bool = False) -> DataFrame:
     """Decode message values into observation records tagged with arrival and batch.
@@ -61,19 +66,21 @@ def decode_messages(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS,
     """
     src = dedup_messages(messages) if deduplicate else messages
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, _JSON_OPTIONS)
+    parsed = parse_object(text, _DECODE_SCHEMA)
     # The record comes out of a one-element generator so that filters on its
     # fields stay above the parse: each value is parsed once, never re-parsed
     # inside a pushed-down filter.
     staged = src.select("partition", "offset", F.col("timestamp").alias("arrival"), text.alias("__text"),
                         F.inline(F.array(F.struct(parsed.alias("__rec")))))
-    is_object = is_json_object(F.col("__text"), F.col("__rec"))
+    is_object = F.col("__rec").isNotNull()
     fields = []
     for name, dtype in OBSERVATION_FIELDS:
         value = F.col("__rec")[name]
         if isinstance(dtype, T.DoubleType):
             value = finite(value)
-        fields.append(F.when(is_object, value).alias(name))
+        elif isinstance(dtype, T.StringType):
+            value = text_member(value)
+        fields.append(value.alias(name))
     return staged.select(
         "partition", "offset", "arrival",
         micro_batch_id(F.col("arrival"), trigger_seconds).alias("batch_id"),
@@ -96,20 +103,28 @@ def quarantine_readings(messages: DataFrame, trigger_seconds: int = TRIGGER_SECO
                     "value_text"))
 
 
-def read_topic_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed topic folder (Parquet files of messages) as an unbounded stream."""
+def read_topic_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed topic, a folder of Parquet files or a single file, as an unbounded stream.
+
+    A topic that does not exist raises an error.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no topic at {topic}")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if files.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    return reader.parquet(topic)
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                      starting_offsets: str = "latest") -> DataFrame:
-    """The live topic from Kafka, tolerating data loss; same columns as the topic folder.
+                      starting_offsets: str = "latest", fail_on_data_loss: bool = True) -> DataFrame:
+    """The live topic from Kafka; same columns as the topic folder.
+
+    Messages that expired before they were read stop the stream unless ``fail_on_data_loss`` is false.
 
     Requires the spark-sql-kafka connector on the classpath.
     """
@@ -117,6 +132,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
+            .option("failOnDataLoss", str(fail_on_data_loss).lower())
             .load()
             .select(*[f.name for f in MESSAGE_SCHEMA.fields]))

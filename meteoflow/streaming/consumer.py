@@ -95,7 +95,8 @@ class ObservationConsumer:
         try:
             if batch.isEmpty():
                 return
-            decoded = decode_messages(batch, self.trigger_seconds).persist()
+            landed = decode_messages(batch, self.trigger_seconds, keep_text=True).persist()
+            decoded = landed.drop("value_text")
             last_batch = decoded.agg(F.max("batch_id")).first()[0]
             as_of = datetime.fromtimestamp((last_batch + 1) * self.trigger_seconds, tz=timezone.utc)
 
@@ -103,9 +104,9 @@ class ObservationConsumer:
             digests = quality.issue_digest(issues)
             events = digests.select(F.lit("quality").alias("source"), F.col("batch_id").cast("string").alias("batch"),
                                     F.col("digest").alias("message"))
-            quarantine = decoded.where(F.col("city").isNull()).select(
+            quarantine = landed.where(F.col("city").isNull()).select(
                 "partition", "offset", "arrival", "batch_id",
-                F.when(F.col("malformed"), "malformed").otherwise("no city").alias("reason"))
+                F.when(F.col("malformed"), "malformed").otherwise("no city").alias("reason"), "value_text")
             enriched = enrich(decoded, self.stations, self.intervals).persist()
 
             cooldown_before = self.cooldown(epoch)
@@ -131,7 +132,7 @@ class ObservationConsumer:
             enriched.unpersist()
             logged.unpersist()
             issues.unpersist()
-            decoded.unpersist()
+            landed.unpersist()
         finally:
             batch.unpersist()
 
@@ -146,6 +147,6 @@ def run_consumer(spark: SparkSession, stream: DataFrame, consumer: ObservationCo
     try:
         query.awaitTermination()
     except Exception as exc:
-        failure = spark.createDataFrame([("stream", "Unknown batch", str(exc)[:4000])], "source string, batch string, message string")
+        failure = spark.createDataFrame([("stream", "Unknown batch", str(exc))], "source string, batch string, message string")
         failure.write.mode("append").parquet(consumer.store.path("failures"))
         raise

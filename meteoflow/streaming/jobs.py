@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoflow.operators import history, state
 from meteoflow.schemas import CURRENT_COLUMNS, MESSAGE_COLUMNS
 from meteoflow.session import run_folder
-from meteoflow.sources.tables import read_table
+from meteoflow.sources.tables import read_table, table_path
 from meteoflow.sources.topic import dedup_messages, read_topic_stream
 from meteoflow.streaming.consumer import ObservationConsumer, run_consumer
 from meteoflow.streaming.store import TableStore
@@ -18,18 +18,17 @@ from meteoflow.streaming.store import TableStore
 REPORT_AS_OF = "2025-04-25 11:40:00"
 
 
-def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, glob: str | None = "messages.parquet",
-            out: str | None = None, on_write=None, max_files_per_trigger: int | None = None) -> ObservationConsumer:
+def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, out: str | None = None, on_write=None, max_files_per_trigger: int | None = None) -> ObservationConsumer:
     """Run the consumer over the topic folder until it is drained; return it for reads.
 
     ``folder`` holds the registry and the earlier alert log; the topic is read
-    from ``topic_folder`` (default: ``folder``, file ``messages.parquet``).
+    from ``topic_folder`` (default: the table ``messages`` of ``folder``).
     """
     out = out or run_folder(spark, "observation_stream")
     store = TableStore(spark, f"{out}/tables")
     consumer = ObservationConsumer(spark, read_table(spark, folder, "stations"),
                                    read_table(spark, folder, "alert_log"), store, on_write=on_write)
-    stream = read_topic_stream(spark, topic_folder or folder, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = read_topic_stream(spark, topic_folder or table_path(folder, "messages"), max_files_per_trigger)
     run_consumer(spark, stream, consumer, f"{out}/checkpoint")
     return consumer
 
@@ -74,7 +73,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
         store.write("topic", epoch, dedup_messages(batch), attempt)
         store.commit(epoch, {"attempt": attempt})
 
-    query = (read_topic_stream(spark, folder, glob="messages.parquet").writeStream.foreachBatch(land)
+    query = (read_topic_stream(spark, table_path(folder, "messages")).writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     from meteoflow.schemas import MESSAGE_SCHEMA

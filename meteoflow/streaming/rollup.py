@@ -1,11 +1,8 @@
-"""Hourly per-city rollup maintained by a streaming aggregation.
-
-The aggregation runs in update mode: each micro-batch emits only the
-(city, hour) groups its rows changed, and they are merged into a committed
-snapshot of the rollup table.  One watermark on event time bounds both
-stateful steps (copy removal and aggregation); it is set beyond the lateness
-the topic shows (rows up to about two days late), so late rows still update
-their hour.
+"""Hourly per-city rollup kept up to date by a stream.
+
+Each micro-batch is reduced to mergeable sums per city and hour, which are
+added to the stored ones, so a row counts however late it comes.  Messages
+already counted are remembered by their identity and left out.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.alerts import level_of_rank, level_rank
 from meteoflow.operators.enrich import enrich, registry_zones
-from meteoflow.sources.topic import decode_messages, read_topic_stream
+from meteoflow.sources.topic import MESSAGE_IDENTITY, decode_messages, dedup_messages, read_topic_stream
 from meteoflow.streaming.store import TableStore
 from meteoflow.functions.timeparse import utc_hour
 
@@ -27,39 +24,44 @@ def rollup_parts(enriched: DataFrame) -> DataFrame:
     rows = enriched.where(F.col("event_time").isNotNull())
     return (rows.groupBy("city", utc_hour(F.col("event_time")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature_c").alias("temp_min"),
-                 F.avg("temperature_c").alias("temp_avg"), F.max("temperature_c").alias("temp_max"),
+                 F.sum("temperature_c").alias("temp_sum"), F.count("temperature_c").alias("temp_count"), F.max("temperature_c").alias("temp_max"),
                  F.max("wind_speed_kmh").alias("wind_max"), F.sum("precipitation_mm").alias("precip_sum"),
                  F.max(level_rank(F.col("alert_level"))).alias("worst_rank")))
 
 
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Aggregates of the same city and hour put together."""
+    kept = {"readings": F.sum, "temp_min": F.min, "temp_sum": F.sum, "temp_count": F.sum, "temp_max": F.max,
+            "wind_max": F.max, "precip_sum": F.sum, "worst_rank": F.max}
+    return parts.groupBy(*ROLLUP_KEYS).agg(*[merge(name).alias(name) for name, merge in kept.items()])
+
+
 def finish(parts: DataFrame) -> DataFrame:
-    return parts.withColumn("worst_level", level_of_rank(F.col("worst_rank"))).drop("worst_rank")
+    mean = F.when(F.col("temp_count") > 0, F.col("temp_sum") / F.col("temp_count"))
+    return (parts.withColumn("temp_avg", mean).withColumn("worst_level", level_of_rank(F.col("worst_rank")))
+            .drop("temp_sum", "temp_count", "worst_rank"))
 
 
 def hourly_rollup_stream(spark: SparkSession, stations: DataFrame, topic_folder: str, out: str,
-                         glob: str | None = None, max_files_per_trigger: int | None = None,
-                         event_lateness: str = "3 days") -> TableStore:
+                         max_files_per_trigger: int | None = None) -> TableStore:
     """Run the streaming rollup over a topic folder until drained; returns its store."""
     store = TableStore(spark, f"{out}/tables")
-    messages = read_topic_stream(spark, topic_folder, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    decoded = decode_messages(messages, deduplicate=False)
-    enriched = (enrich(decoded, stations, registry_zones(stations))
-                .where(F.col("event_time").isNotNull())
-                .withWatermark("event_time", event_lateness)
-                .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    parts = rollup_parts(enriched)
-    schema = parts.schema
-
-    def merge(changed: DataFrame, epoch: int) -> None:
+    zones = registry_zones(stations)
+    identity = "topic string, partition int, offset long"
+
+    def merge(messages: DataFrame, epoch: int) -> None:
         if store.is_committed(epoch):
             return
-        previous = store.read("current", schema, before=epoch)
-        kept = previous.join(changed.select(*ROLLUP_KEYS), ROLLUP_KEYS, "left_anti")
         attempt = store.new_attempt()
-        store.write("current", epoch, kept.unionByName(changed), attempt)
+        fresh = dedup_messages(messages).join(store.read("counted", identity, before=epoch), MESSAGE_IDENTITY, "left_anti").persist()
+        changed = rollup_parts(enrich(decode_messages(fresh, deduplicate=False), stations, zones))
+        previous = store.read("current", changed.schema, before=epoch)
+        store.write("counted", epoch, fresh.select(*MESSAGE_IDENTITY), attempt)
+        store.write("current", epoch, merge_parts(previous.unionByName(changed)), attempt)
         store.commit(epoch, {"attempt": attempt})
+        fresh.unpersist()
 
-    query = (parts.writeStream.outputMode("update").foreachBatch(merge)
+    query = (read_topic_stream(spark, topic_folder, max_files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return store

@@ -40,7 +40,7 @@ def same(a, b):
 
 def test_stream_equals_batch(spark, split_topic):
     folder, topic = split_topic
-    consumer = consume(spark, folder, topic_folder=topic, glob=None, max_files_per_trigger=1)
+    consumer = consume(spark, folder, topic_folder=topic, max_files_per_trigger=1)
     assert len(consumer.store.committed()) == 4
     assert same(consumer.current().select(*CURRENT_COLUMNS), q.latest_per_city(spark, folder).select(*CURRENT_COLUMNS))
     assert same(history.retain(consumer.history_rows(), AS_OF).select(*HISTORY_COLUMNS),
@@ -54,7 +54,7 @@ def test_stream_equals_batch(spark, split_topic):
 
 def test_replayed_batch_changes_nothing(spark, split_topic):
     folder, topic = split_topic
-    consumer = consume(spark, folder, topic_folder=topic, glob=None, max_files_per_trigger=1)
+    consumer = consume(spark, folder, topic_folder=topic, max_files_per_trigger=1)
     before = consumer.history_rows().count(), consumer.current().count(), consumer.logged().count()
     batch = spark.read.parquet(f"{topic}/file=1").drop("file")
     consumer.process(batch, 1)
@@ -97,10 +97,10 @@ def test_failure_is_recorded_and_nothing_half_written_is_visible(spark, split_to
             raise RuntimeError("stop requested by the test")
 
     with pytest.raises(Exception):
-        consume(spark, folder, topic_folder=topic, glob=None, out=out, on_write=stop_after_history,
+        consume(spark, folder, topic_folder=topic, out=out, on_write=stop_after_history,
                 max_files_per_trigger=1)
     failures = spark.read.parquet(f"{out}/tables/failures").collect()
     assert len(failures) == 1 and "stop requested by the test" in failures[0]["message"]
-    resumed = consume(spark, folder, topic_folder=topic, glob=None, out=out, max_files_per_trigger=1)
+    resumed = consume(spark, folder, topic_folder=topic, out=out, max_files_per_trigger=1)
     assert same(resumed.history_rows().select(*HISTORY_COLUMNS),
                 q.history_append(spark, folder).select(*HISTORY_COLUMNS))
