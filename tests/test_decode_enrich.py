@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow.functions.alerts import alert_message
 from meteoflow.plans import queries as q
 from meteoflow.schemas import DECODED_COLUMNS, ENRICHED_COLUMNS
+from meteoflow.sources.topic import decode_messages
 from tests import brute
 from tests.helpers import keyed, raw, rows
 
@@ -35,7 +37,7 @@ def test_decode_has_no_repeated_identity(spark, folder):
 
 def test_enrich_matches_rules(spark, folder, expected):
     got = rows(q.enrich(spark, folder))
-    cols = [c for c in ENRICHED_COLUMNS if c not in ("partition", "offset")]
+    cols = [c for c in ENRICHED_COLUMNS if c not in ("partition", "offset", "alert_message")]
     want = keyed(expected[1], cols)
     have = keyed(got, cols)
     assert set(have) == set(want)
@@ -43,14 +45,35 @@ def test_enrich_matches_rules(spark, folder, expected):
         assert have[k] == want[k], (k, have[k], want[k])
 
 
-def test_legacy_message_matches_rules(spark, folder, expected):
-    got = keyed(rows(q.alert_message_legacy(spark, folder)), ["alert_message"])
-    for r in expected[0]:
-        lvl = brute.level(r["temperature_c"], r["wind_speed_kmh"], r["precipitation_mm"], r["weather_code"])
-        desc = brute.CODES.get(r["weather_code"], "Unknown")
-        want = brute.message(r["city"], lvl, desc, r["temperature_c"], r["wind_speed_kmh"], r["precipitation_mm"],
-                             legacy=True)
-        assert got[(r["partition"], r["offset"])] == (want,)
+# city, level, condition, temperature, wind, precipitation, and the text in today's and in the historical wording
+MESSAGES = [
+    ("Oslo", "normal", "Clear sky", 35.0, 50.0, 5.0, "Oslo: NORMAL - Clear sky", "Oslo: NORMAL - Clear sky"),
+    ("Oslo", "normal", "Clear sky", None, None, None, "Oslo: NORMAL - Clear sky", "Oslo: NORMAL - Clear sky"),
+    (None, "advisory", "Unknown", 36.25, None, None, "Unknown: ADVISORY - Unknown | Extreme heat 36.2°C",
+     "Unknown: ADVISORY - Unknown | Extreme heat 36.2°C"),
+    ("Oslo", "advisory", "Overcast", -15.0, 10.0, 0.0, "Oslo: ADVISORY - Overcast | Extreme cold -15.0°C",
+     "Oslo: ADVISORY - Overcast | Extreme cold -15.0°C"),
+    ("Simagobe", "warning", "Heavy rain", 20.0, 10.0, 12.0, "Simagobe: WARNING - Heavy rain | Heavy precipitation 12.0 mm",
+     "Simagobe: WARNING - Heavy rain | Heavy preciptation 12.0 mm"),
+    ("Rio", "severe", "Thunderstorm", 46.0, 101.5, 6.0,
+     "Rio: SEVERE - Thunderstorm | Extreme heat 46.0°C | High winds 101.5 km/h | Heavy precipitation 6.0 mm",
+     "Rio: SEVERE - Thunderstorm | Extreme heat 46.0°C | High winds 101.5 km/h | Heavy precipitation 6.0°C | Heavy preciptation 6.0 mm"),
+]
+
+
+@pytest.mark.parametrize("legacy", [False, True])
+def test_alert_texts(spark, legacy):
+    given = spark.createDataFrame([m[:6] for m in MESSAGES], "city string, level string, sky string, t double, w double, p double")
+    text = alert_message(*[F.col(c) for c in given.columns], legacy_text=legacy)
+    assert [r[0] for r in given.coalesce(1).select(text).collect()] == [m[7 if legacy else 6] for m in MESSAGES]
+
+
+def test_only_whole_objects_and_true_strings_decode(spark):
+    values = ['{"city": 42}', '{"city": {"a": 1}}', '{"city": true}', '{"city": "X"} junk', '{"city": "X"},{"city": "Y"}', '{"city": "42"}']
+    messages = spark.createDataFrame([("t", 0, i, v.encode(), None) for i, v in enumerate(values)],
+                                     "topic string, partition int, offset long, value binary, timestamp timestamp")
+    got = {r["offset"]: (r["malformed"], r["city"]) for r in decode_messages(messages).collect()}
+    assert got == {0: (False, None), 1: (False, None), 2: (False, None), 3: (True, None), 4: (True, None), 5: (False, "42")}
 
 
 def test_reading_format_matches_printf(spark, folder, expected):

@@ -165,3 +165,22 @@ def test_shortest_decimal(spark):
     got = [r[0] for r in df.select(shortest_decimal(df.x)).collect()]
     assert got == ["6.455", "3.0", "0.0005", "-12.25", "10000000.0", "123456789.5", "0.0000001", "-0.0",
                    "0.30000000000000004"]
+
+
+def test_written_topic_can_be_consumed(spark, tmp_path):
+    from meteoflow.plans.producer import write_topic
+    from meteoflow.sources.topic import decode_messages
+    messages = spark.range(40).selectExpr("encode(concat('c', id % 7), 'UTF-8') key", "encode(concat('{\"city\": \"c', id, '\"}'), 'UTF-8') value")
+    for _ in range(2):
+        write_topic(messages, str(tmp_path / "topic"))
+    topic = spark.read.parquet(str(tmp_path / "topic"))
+    assert topic.where("offset IS NULL OR timestamp IS NULL").count() == 0
+    assert decode_messages(topic).where("city IS NOT NULL").count() == 80
+
+
+def test_string_elements_and_trailing_text_give_no_rows(spark):
+    from meteoflow.sources.responses import parse_responses
+    bodies = [json.dumps(['{"current": {}}', {"current": {"temperature_2m": 1.5}}]), '{"current": {}} junk', '{"current": {"temperature_2m": NaN}}']
+    rows = spark.createDataFrame([(i, 1, "t", b) for i, b in enumerate(bodies)], "response_id long, chunk long, fetched_at string, body string")
+    got = {(r["response_id"], r["position"], r["temperature_2m"]) for r in parse_responses(rows).collect()}
+    assert got == {(0, 1, 1.5), (2, 0, None)}

@@ -31,7 +31,7 @@ def ids(items):
 
 
 def candidates(enriched):
-    return [r for r in enriched if r["alert_level"] != "normal" and r["alert_message"]]
+    return [r for r in enriched if r["alert_level"] != "normal"]
 
 
 def test_latest_per_city(spark, folder, enriched):

@@ -104,3 +104,14 @@ def test_failure_is_recorded_and_nothing_half_written_is_visible(spark, split_to
     resumed = consume(spark, folder, topic_folder=topic, out=out, max_files_per_trigger=1)
     assert same(resumed.history_rows().select(*HISTORY_COLUMNS),
                 q.history_append(spark, folder).select(*HISTORY_COLUMNS))
+
+
+def test_topic_as_file_or_folder_gives_the_same(spark, data_root):
+    from meteoflow.streaming.jobs import stream_source
+    odd = os.path.join(data_root, "odd")
+    folder = tempfile.mkdtemp(prefix="landed-")
+    read_table(spark, odd, "messages").repartition(3).write.parquet(f"{folder}/messages.parquet")
+    got, want = ({(r["partition"], r["offset"]): bytes(r["value"]) for r in stream_source(spark, f).collect()} for f in (folder, odd))
+    assert got and got == want
+    with pytest.raises(FileNotFoundError):
+        stream_source(spark, os.path.join(folder, "nothing"))

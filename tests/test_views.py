@@ -218,3 +218,11 @@ def test_added_summaries(spark, folder):
             groups.setdefault(k, []).append(r["alert_level"])
     got = {(r["country"], r["hour"]): (r["readings"], r["alerts"]) for r in rows(q.country_hourly_alerts(spark, folder))}
     assert got == {k: (len(v), sum(1 for x in v if x != "normal")) for k, v in groups.items()}
+
+
+def test_headline_figures_round_once_and_take_any_size(spark):
+    from meteoflow.operators.views import country_summary
+    latest = spark.createDataFrame([("A", 20.15, 12.3499999, "normal"), ("B", 1e30, 1e30, "severe"), ("C", -20.15, None, "normal")],
+                                   "country string, temperature_c double, wind_speed_kmh double, alert_level string")
+    got = {r["country"]: (r["avg_temp_c"], r["max_wind_kmh"]) for r in country_summary(latest).collect()}
+    assert got == {"A": (20.2, 12.3), "B": (1e30, 1e30), "C": (-20.2, None)}
