@@ -181,7 +181,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, _RECORD)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(
+    # The explicit number keeps adaptive execution from putting all the short paths, and so all files, into one task.
+    return archives.select("path").repartition(max(archives.count(), 1), "path").mapInArrow(
         run, "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long")
 
 
