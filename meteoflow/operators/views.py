@@ -117,18 +117,15 @@ def level_attributes(enriched: DataFrame) -> DataFrame:
                          level_attribute(F.col("alert_level"), "marker_color").alias("marker_color"))
 
 
-def valid_compare_requests(requests: DataFrame, latest: DataFrame) -> DataFrame:
-    """Distinct requests naming two different cities that are both in the snapshot."""
-    req = (requests.select("request_id", "city_a", "city_b").distinct()
-           .where(F.col("city_a").isNotNull() & F.col("city_b").isNotNull() & (F.col("city_a") != F.col("city_b"))))
-    names = latest.select("city")
-    return (req.join(names.withColumnRenamed("city", "city_a"), "city_a", "left_semi")
-            .join(names.withColumnRenamed("city", "city_b"), "city_b", "left_semi"))
+def compare_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests that name two different cities."""
+    return (requests.select("request_id", "city_a", "city_b").distinct()
+            .where(F.col("city_a").isNotNull() & F.col("city_b").isNotNull() & (F.col("city_a") != F.col("city_b"))))
 
 
 def city_compare(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """Current conditions of both cities of each valid request side by side."""
-    req = valid_compare_requests(requests, latest)
+    req = compare_requests(requests)
     side = lambda s: latest.select(F.col("city").alias(f"city_{s}"), F.col("temperature_c").alias(f"temperature_{s}"),
                                    F.coalesce(F.col("wind_speed_kmh"), F.lit(0.0)).alias(f"wind_{s}"),
                                    F.col("alert_level").alias(f"alert_level_{s}"))

@@ -7,6 +7,7 @@ import pytest
 
 from meteoflow.operators import state
 from meteoflow.plans import queries as q
+from meteoflow.operators.scan import greedy_cooldown
 from tests import brute
 from tests.helpers import raw, rows
 
@@ -279,3 +280,24 @@ def test_scans_across_many_segments(spark):
         else:
             cur[2], cur[3] = i, cur[3] + 1
     assert sorted((e["episode_no"], e["readings"]) for e in episodes) == [(r[0], r[3]) for r in runs]
+
+
+@pytest.mark.parametrize("segments", ["1", "3", "9"])
+def test_cooldown_with_copies_exactly_one_hour_apart(spark, segments):
+    """Polls every 15 minutes, each re-published four times, equal a sequential run however the rows are cut."""
+    start = datetime(2025, 4, 24, tzinfo=timezone.utc)
+    times = [start + timedelta(minutes=15 * i) for i in range(48) for _ in range(4)]
+    rows_ = [("A", "severe", t, t, 0, i) for i, t in enumerate(times)]
+    frame = spark.createDataFrame(rows_, "city string, alert_level string, event_time timestamp, arrival timestamp, partition int, offset long")
+    spark.conf.set("meteoflow.scan.segments", segments)
+    try:
+        got = greedy_cooldown(frame, ["city", "alert_level"], "event_time", ["arrival", "partition", "offset"], ["partition", "offset"], 3_600_000_000)
+        got = sorted(r["offset"] for r in got.collect())
+    finally:
+        spark.conf.unset("meteoflow.scan.segments")
+    want, last = [], None
+    for i, t in enumerate(times):
+        if last is None or t - last > timedelta(hours=1):
+            want.append(i)
+            last = t
+    assert got == want
