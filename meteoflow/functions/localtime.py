@@ -11,8 +11,9 @@ the database (about 600 zones), never by the readings, so it is broadcast.
 
 from __future__ import annotations
 
+from calendar import isleap
 from collections.abc import Iterator
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from meteoflow.functions.timeparse import utc_wall_clock
 
 FIRST_YEAR = 1970
-LAST_YEAR = 2099
+LAST_YEAR = 2128
+# Future clock changes follow fixed rules such as "last Sunday of March", so a later year has those of any year with
+# the same weekdays and number of days; the last 28 years hold every such calendar.
+_CALENDAR_YEARS = range(LAST_YEAR - 27, LAST_YEAR + 1)
 _SCAN_STEP_SECONDS = 2 * 86400
 _FAR_PAST = -(2 ** 62)
 _FAR_FUTURE = 2 ** 62
@@ -118,7 +122,20 @@ def zone_intervals(zones: DataFrame) -> DataFrame:
     produce no rows, which is how callers recognise them.
     """
     distinct = zones.select("zone").where(F.col("zone").isNotNull()).distinct()
-    return distinct.mapInPandas(_build, ZONE_INTERVAL_SCHEMA)
+    spread = distinct.repartition(zones.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(_build, ZONE_INTERVAL_SCHEMA)
+
+
+def _calendar(year):
+    """Number from 1 to 14 of a year's calendar: weekday of its first day, leap year or not."""
+    leap = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))) - 365
+    return F.weekday(F.make_date(year, F.lit(1), F.lit(1))) * 2 + leap + 1
+
+
+def _same_calendar(year):
+    """A year of the interval table with the calendar of ``year``."""
+    years = {date(y, 1, 1).weekday() * 2 + isleap(y): y for y in _CALENDAR_YEARS}
+    return F.element_at(F.array(*[F.lit(years[i]) for i in range(14)]), _calendar(year))
 
 
 def join_local_time(rows: DataFrame, intervals: DataFrame, zone_col: str, instant_col: str,
@@ -129,8 +146,12 @@ def join_local_time(rows: DataFrame, intervals: DataFrame, zone_col: str, instan
     returned unchanged.
     """
     wall = utc_wall_clock(F.col(instant_col))
-    year_key = F.least(F.greatest(F.year(wall), F.lit(FIRST_YEAR)), F.lit(LAST_YEAR))
-    r = rows.withColumn("__year", year_key).withColumn("__us", F.unix_micros(F.col(instant_col)))
+    year = F.year(wall)
+    later = year > LAST_YEAR
+    year_key = F.when(later, _same_calendar(year)).otherwise(F.greatest(year, F.lit(FIRST_YEAR)))
+    days = F.when(later, F.datediff(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(F.col("__year"), F.lit(1), F.lit(1)))).otherwise(0)
+    r = rows.withColumn("__year", year_key).withColumn(
+        "__us", F.unix_micros(F.col(instant_col)) - days.cast("long") * F.lit(86_400_000_000))
     iv = F.broadcast(intervals.select(
         F.col("zone").alias("__zone"), F.col("year").alias("__iyear"), "start_us", "end_us",
         "offset_seconds", "abbreviation"))

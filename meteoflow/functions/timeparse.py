@@ -27,7 +27,8 @@ def parse_instant(text: Column) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """The instant as a timestamp without time zone holding its UTC wall clock."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:

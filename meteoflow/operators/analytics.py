@@ -11,6 +11,8 @@ from meteoflow.operators.scan import prefix_scan, segment
 from meteoflow.functions.timeparse import utc_hour, utc_wall_clock
 
 _HOUR_US = 3_600_000_000
+# Tasks that share the readings of one city where they meet its latest time.
+_CITY_SALTS = 16
 
 
 def hourly_station_rollup(enriched: DataFrame) -> DataFrame:
@@ -50,20 +52,15 @@ def late_arrivals(decoded_timed: DataFrame, late_minutes: int = 10) -> DataFrame
             .where(F.col("delay_minutes") > late_minutes))
 
 
-def approx_reporting_stations(decoded: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct reporting cities per arrival hour from a HyperLogLog++ sketch.
+def approx_reporting_stations(decoded: DataFrame, sketch_size: int = 14) -> DataFrame:
+    """Distinct reporting cities per arrival hour from a theta sketch, in one pass.
 
-    Hours whose estimate is small are recounted exactly (cheap by definition),
-    so small counts are exact and large ones carry the sketch's error only.
+    The sketch keeps up to 2 ** ``sketch_size`` hashes an hour, so smaller
+    counts are exact; larger ones are about 1 % off.
     """
-    rows = decoded.where(F.col("city").isNotNull()).withColumn("hour", utc_hour(F.col("arrival")))
-    est = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"),
-                                   F.approx_count_distinct("city", rsd).alias("__approx"))
-    small = est.where(F.col("__approx") < exact_below).select("hour")
-    exact = (rows.join(small, "hour", "left_semi").select("hour", "city").distinct()
-             .groupBy("hour").agg(F.count(F.lit(1)).alias("__exact")))
-    return (est.join(exact, "hour", "left")
-            .select("hour", "rows", F.coalesce("__exact", "__approx").cast("bigint").alias("approx_cities")))
+    return (decoded.where(F.col("city").isNotNull()).groupBy(utc_hour(F.col("arrival")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("city"), sketch_size)).cast("bigint").alias("approx_cities")))
 
 
 def approx_temperature_percentiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -127,14 +124,18 @@ def temperature_nowcast(enriched: DataFrame, lookback_hours: float = 3.0, horizo
 
     Per city, an ordinary least-squares line of temperature on time is fitted
     to the readings of the last ``lookback_hours`` before the city's latest
-    reading, from sums that aggregate map-side; the line is evaluated
+    reading, from sums that aggregate map-side (the readings of a city are
+    spread over several tasks before that); the line is evaluated
     ``horizon_minutes`` after that reading.  With one distinct time the
     prediction is the mean (persistence).
     """
     rows = enriched.where(F.col("temperature_c").isNotNull() & F.col("event_time").isNotNull()) \
         .select("city", "event_time", "temperature_c", F.unix_micros("event_time").alias("__us"))
-    last = rows.groupBy("city").agg(F.max("__us").alias("__last"))
-    recent = rows.join(last, "city").where(F.col("__us") >= F.col("__last") - F.lit(int(lookback_hours * _HOUR_US)))
+    last = (rows.groupBy("city").agg(F.max("__us").alias("__last"))
+            .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(_CITY_SALTS - 1)))))
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64("__us"), F.lit(_CITY_SALTS)).cast("int"))
+    recent = (salted.join(last, ["city", "__salt"])
+              .where(F.col("__us") >= F.col("__last") - F.lit(int(lookback_hours * _HOUR_US))))
     x = (F.col("__us") - F.col("__last")) / F.lit(float(_HOUR_US))
     y = F.col("temperature_c")
     fit = recent.groupBy("city", "__last").agg(

@@ -27,7 +27,7 @@ def registry_zones(stations: DataFrame) -> DataFrame:
     cached = _ZONE_CACHE.get(key)
     if cached is None:
         names = stations.select("zone").unionByName(spark.createDataFrame([(DEFAULT_ZONE,)], "zone string"))
-        cached = zone_intervals(names).coalesce(1).cache()
+        cached = zone_intervals(names).cache()
         _ZONE_CACHE[key] = cached
     return cached
 

@@ -65,7 +65,7 @@ def parse_city_list(text):
 
 
 def history_city_filter(history: DataFrame, requests: DataFrame, as_of: str,
-                        default_hours: int = rules.HISTORY_HOURS, salts: int | None = None) -> DataFrame:
+                        default_hours: int = rules.HISTORY_HOURS, salts: int = 16) -> DataFrame:
     """Answer each (city list, hours) request against history with equi-joins only.
 
     A row qualifies for look-back h exactly when its age bucket
@@ -76,17 +76,16 @@ def history_city_filter(history: DataFrame, requests: DataFrame, as_of: str,
     request side copied once per salt, so one busy city or one bucket never
     lands in a single task even when the request side is not broadcast.
     """
-    n_salts = salts or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     age_us = F.unix_micros(utc_instant(as_of)) - F.unix_micros(F.col("event_time"))
     bucket = F.greatest(F.ceil(age_us / F.lit(float(_HOUR_US))), F.lit(0)).cast("long")
-    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(n_salts)).cast("int")
+    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int")
     rows = (history.where(F.col("event_time").isNotNull())
             .select("partition", "offset", "city", F.col("event_time").alias("parsed_time"), "temperature_c",
                     "alert_level", bucket.alias("__bucket"), salt.alias("__salt")))
     req = requests.select("request_id", parse_city_list(F.col("cities")).alias("__items"),
                           F.coalesce(F.col("hours"), F.lit(default_hours)).alias("__hours"))
     req = (req.withColumn("__bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__hours").cast("long"))))
-           .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))))
+           .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     named = (req.where(F.size("__items") > 0)
              .select("request_id", "__bucket", "__salt", F.explode(F.array_distinct("__items")).alias("city")))
     everyone = req.where(F.size("__items") == 0).select("request_id", "__bucket", "__salt")

@@ -218,25 +218,23 @@ def notification_outbox(notifications: DataFrame) -> DataFrame:
 
 
 def alert_episodes(enriched: DataFrame) -> DataFrame:
-    """Runs of non-normal readings per city between normal ones, in arrival order."""
-    is_normal = F.col("alert_level") == rules.NORMAL
+    """Runs of non-normal readings per city between normal ones, in arrival order.
+
+    The readings of a run share the number of normal readings before them, so
+    one scan finds the runs and only the runs are numbered.
+    """
+    abnormal = F.col("alert_level") != rules.NORMAL
     seg = segment(enriched.select("city", *ORDER, "alert_level"), ["city"], ORDER)
-    first = prefix_scan(seg, ["city"], ORDER, sums={"__normals": is_normal},
-                        lags={"__prev_level": F.col("alert_level")})
-    starts = (~is_normal) & (F.col("__prev_level").isNull() | (F.col("__prev_level") == rules.NORMAL))
-    second = prefix_scan(first, ["city"], ORDER, sums={"episode_no": starts})
-    city_end = second.groupBy("city").agg(
-        F.max_by("alert_level", F.struct(*ORDER)).alias("__last_level"),
-        F.max("episode_no").alias("__max_ep"))
-    episodes = (second.where(~is_normal)
-                .groupBy("city", "episode_no")
-                .agg(F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"),
-                     F.count(F.lit(1)).alias("readings"), F.max(level_rank(F.col("alert_level"))).alias("__peak")))
-    return (episodes.join(city_end, "city")
-            .select("city", F.col("episode_no").cast("int"), "first_arrival", "last_arrival", "readings",
+    scanned = prefix_scan(seg, ["city"], ORDER, sums={"__normals": ~abnormal})
+    runs = (scanned.where(abnormal).groupBy("city", "__normals")
+            .agg(F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"),
+                 F.count(F.lit(1)).alias("readings"), F.max(level_rank(F.col("alert_level"))).alias("__peak")))
+    totals = seg.groupBy("city").agg(F.count_if(~abnormal).alias("__all_normals"))
+    number = F.row_number().over(Window.partitionBy("city").orderBy("__normals"))
+    return (runs.join(totals, "city")
+            .select("city", number.cast("int").alias("episode_no"), "first_arrival", "last_arrival", "readings",
                     level_of_rank(F.col("__peak")).alias("peak_level"),
-                    ((F.col("episode_no") == F.col("__max_ep")) & (F.col("__last_level") != rules.NORMAL))
-                    .alias("ongoing")))
+                    (F.col("__normals") == F.col("__all_normals")).alias("ongoing")))
 
 
 def alert_table(prior_log: DataFrame, logged: DataFrame, with_arrival: bool = False) -> DataFrame:

@@ -20,6 +20,8 @@ from meteoflow.operators import analytics, history, ingest, quality, state, view
 from meteoflow.operators.enrich import add_event_time, add_local_timestamp
 from meteoflow.operators.enrich import enrich as enrich_readings
 from meteoflow.operators.enrich import timezone_lookup as zones_of_cities
+from meteoflow.plans import reports
+from meteoflow.session import run_folder
 from meteoflow.sources.responses import parse_responses
 from meteoflow.sources.tables import read_table
 from meteoflow.sources.topic import dedup_messages, decode_messages, quarantine_readings
@@ -321,9 +323,10 @@ def condition_cards(spark: SparkSession, d: str) -> DataFrame:
     return views.condition_cards(_latest(spark, d))
 
 
-def daily_summary(spark: SparkSession, d: str) -> DataFrame:
-    """The daily report lines."""
-    return views.daily_summary(_latest(spark, d))
+def daily_summary(spark: SparkSession, d: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The daily report lines, as written to the outbox of this run."""
+    outbox = run_folder(spark, "daily_summary")
+    return reports.write_daily_summary(_latest(spark, d), outbox, as_of)
 
 
 def default_pair(spark: SparkSession, d: str) -> DataFrame:

@@ -10,8 +10,8 @@ from meteoflow.functions.timeparse import utc_instant
 
 def write_daily_summary(current: DataFrame, outbox: str, run_at: str) -> DataFrame:
     """Write the daily summary lines once per run: a rerun for the same run
-    time finds the run's partition and writes nothing."""
-    report = views.daily_summary(current).withColumn("run_at", utc_instant(run_at))
-    tag = run_at.replace(" ", "T").replace(":", "")
-    report.write.mode("ignore").parquet(f"{outbox}/daily_summary/run={tag}")
-    return report
+    time finds the run's partition and writes nothing.  Returns the run's lines."""
+    report = views.daily_summary(current)
+    path = f"{outbox}/daily_summary/run={run_at.replace(' ', 'T').replace(':', '')}"
+    report.withColumn("run_at", utc_instant(run_at)).write.mode("ignore").parquet(path)
+    return current.sparkSession.read.parquet(path).select(*report.columns)

@@ -22,10 +22,11 @@ from meteoflow import rules
 from meteoflow.operators import history, quality, state
 from meteoflow.operators.enrich import enrich, registry_zones
 from meteoflow.schemas import MESSAGE_SCHEMA
-from meteoflow.sources.topic import decode_messages
+from meteoflow.sources.topic import MESSAGE_IDENTITY, decode_messages, dedup_messages
 from meteoflow.streaming.store import TableStore
 
 ALERT_LOG_COLUMNS = ["city", "alert_level", "timestamp"]
+STORED_MESSAGES = "topic string, partition int, offset long, arrival timestamp"
 
 
 def _empty_messages(spark: SparkSession) -> DataFrame:
@@ -87,15 +88,27 @@ class ObservationConsumer:
         if self.on_write is not None:
             self.on_write(epoch, table)
 
+    def _not_stored(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Messages of the batch, each once, that no earlier micro-batch has stored.
+
+        Copies of a message carry its arrival, so only stored identities of the
+        batch's own span of arrivals are read."""
+        first, last = batch.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+        stored = self.store.read("messages", STORED_MESSAGES, epoch)
+        if first is not None:
+            stored = stored.where(F.col("arrival").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        return dedup_messages(batch).join(stored, MESSAGE_IDENTITY, "left_anti")
+
     def process(self, batch: DataFrame, epoch: int) -> None:
         if self.store.is_committed(epoch):
             return
         self._attempt = self.store.new_attempt()
         batch = batch.persist()
         try:
-            if batch.isEmpty():
+            fresh = self._not_stored(batch, epoch)
+            landed = decode_messages(fresh, self.trigger_seconds, deduplicate=False, keep_text=True).persist()
+            if landed.isEmpty():
                 return
-            landed = decode_messages(batch, self.trigger_seconds, keep_text=True).persist()
             decoded = landed.drop("value_text")
             last_batch = decoded.agg(F.max("batch_id")).first()[0]
             as_of = datetime.fromtimestamp((last_batch + 1) * self.trigger_seconds, tz=timezone.utc)
@@ -118,6 +131,7 @@ class ObservationConsumer:
             latch_now = state.latch_after(enriched, latch_before)
             current_now = state.upsert_current(self.current(epoch), enriched)
 
+            self._write("messages", epoch, fresh.select(*MESSAGE_IDENTITY, F.col("timestamp").alias("arrival")))
             self._write("issues", epoch, issues.select(*quality.ISSUE_COLUMNS))
             self._write("events", epoch, events)
             self._write("quarantine", epoch, quarantine)
@@ -129,6 +143,7 @@ class ObservationConsumer:
             self._write("current", epoch, current_now)
             self.store.commit(epoch, {"as_of": as_of.isoformat(), "last_batch_id": int(last_batch),
                                       "attempt": self._attempt})
+            self.store.drop_replaced_snapshots(epoch)
             enriched.unpersist()
             logged.unpersist()
             issues.unpersist()

@@ -116,3 +116,22 @@ def test_plan_has_no_python_udf_and_prunes_columns(spark, folder):
     decode_plan = q.message_decode(spark, folder)._jdf.queryExecution().executedPlan().toString()
     read_schema = decode_plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "key" not in read_schema and "timestampType" not in read_schema
+
+
+def test_local_time_of_far_years_and_repeated_hours(spark):
+    """Clock changes go on by rule after the interval table ends, and the session's own changes play no part."""
+    from meteoflow.functions.localtime import join_local_time, zone_intervals
+    from meteoflow.functions.timeparse import parse_instant
+    cases = {("2100-07-01T12:00:00Z", "Africa/Cairo"): "2100-07-01 15:00:00 EEST",
+             ("2350-01-15T12:00:00Z", "Europe/Paris"): "2350-01-15 13:00:00 CET",
+             ("2350-07-15T12:00:00Z", "Europe/Paris"): "2350-07-15 14:00:00 CEST",
+             ("2024-10-27T00:30:00Z", "UTC"): "2024-10-27 00:30:00 UTC",
+             ("2024-10-27T01:30:00Z", "UTC"): "2024-10-27 01:30:00 UTC"}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        rows = spark.createDataFrame(list(cases), "raw string, zone string").withColumn("at", parse_instant(F.col("raw")))
+        got = join_local_time(rows, zone_intervals(rows.select("zone")), "zone", "at", "raw").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {(r["raw"], r["zone"]): r["local_timestamp"] for r in got} == cases

@@ -115,3 +115,32 @@ def test_topic_as_file_or_folder_gives_the_same(spark, data_root):
     assert got and got == want
     with pytest.raises(FileNotFoundError):
         stream_source(spark, os.path.join(folder, "nothing"))
+
+
+def stored_tables(consumer):
+    names = ("current", "history", "alerts", "latch", "outbox")
+    return {n: consumer.store.read(n, consumer.schemas[n]) for n in names}
+
+
+def test_stopped_and_resumed_run_leaves_the_same_tables(spark, data_root):
+    from meteoflow.streaming.resume import resumed_run
+    folder = os.path.join(data_root, "odd")
+    resumed, whole = stored_tables(resumed_run(spark, folder)), stored_tables(consume(spark, folder))
+    for name, table in whole.items():
+        assert same(resumed[name], table), name
+
+
+def test_copies_landed_later_are_stored_once(spark, split_topic):
+    folder, _ = split_topic
+    topic = tempfile.mkdtemp(prefix="copies-")
+    messages = read_table(spark, folder, "messages")
+    out = tempfile.mkdtemp(prefix="copied-")
+    messages.write.parquet(f"{topic}/part=1")
+    first = {n: t.count() for n, t in stored_tables(consume(spark, folder, topic_folder=topic, out=out)).items()}
+    fresh = messages.orderBy(F.desc("timestamp")).limit(1).withColumn("offset", F.col("offset") + 1_000_000)
+    messages.unionByName(fresh).write.parquet(f"{topic}/part=2")
+    again = consume(spark, folder, topic_folder=topic, out=out)
+    assert len(again.store.committed()) == 2
+    rows = stored_tables(again)
+    assert first["history"] <= rows["history"].count() <= first["history"] + 1
+    assert rows["current"].count() == first["current"]
