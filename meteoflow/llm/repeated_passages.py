@@ -1,76 +1,146 @@
-"""Line de-duplication by winnowing: repeated runs of lines are deleted wherever they are not the first.
-
-A window is the shortest run of whole lines that holds ``PASSAGE_WORDS`` words, taken forwards from every line and
-backwards from every line. The smallest line hash of a window is its fingerprint, so any two copies of a passage
-of that many words share one. Only windows whose fingerprint occurs at two places or more are compared in full.
-The windows that repeat, taken together, are the match extended as far as it goes both ways. The first copy stays,
-by document id and then by position.
-
-A line without a word never starts or ends a passage and goes only together with the lines around it. Odd input: a
-null text stays null, an empty text stays empty, repeated documents lose every passage they repeat, a passage
-repeated back to back keeps one copy, an empty table stays empty. All columns but ``text`` pass through untouched;
-``doc_id`` must be unique and not null.
+"""De-duplication of passages by winnowing: runs of words are deleted wherever they are not the first copy.
+
+A passage is a run of ``PASSAGE_WORDS`` words or more, wherever it begins or ends in a line. Every word run of that
+length holds a mark, a short run of words that its own content selects, so any two copies share one. The text around
+a mark, as far as passages that hold the mark can reach, is compared whole first. Only where it differs and the mark
+still occurs at two places are the passages around it compared at every word, which extends a match word by word both
+ways. The first copy stays, by document id and then by position; a copy never overlaps the passage it repeats.
+
+White space does not count for the comparison. Of the white space on the two sides of a deleted passage one stays,
+the one with a line break if there is one. Odd input: a null text stays null, an empty text stays empty, repeated
+documents lose every passage they repeat, a passage repeated back to back keeps one copy, an empty table stays empty.
+All columns but ``text`` pass through untouched; ``doc_id`` must be unique and not null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.components import settle
 
-#: Runs of lines with fewer words are never deleted.
+#: Runs with fewer words are never deleted.
 PASSAGE_WORDS = 50
+#: Words of a mark, and one in how many words begins one.
+MARK_WORDS, MARK_EVERY = 10, 12
+_SPACE = "\\x20\\x09-\\x0D"
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _word_hashes() -> Column:
+    return F.transform(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), f"[{_SPACE}]+"), lambda w: F.xxhash64(w))
+
+
+def _marks(documents: DataFrame, passage_words: int) -> DataFrame:
+    """Every mark: its document, first word ``at``, how many words ``back`` its passages begin, and two hashes.
+
+    ``mark`` is the hash of the mark and ``around`` that of all passages that hold it. A passage belongs to the first
+    mark that begins in it. Where no word begins one for a whole passage, each word does.
+    """
+    size = min(MARK_WORDS, passage_words)
+    reach = passage_words - size
+
+    def spots(h: Column) -> Column:
+        stop = F.size(h) - size + 1
+        chosen = F.filter(F.sequence(F.lit(0), stop - 1), lambda i: F.get(h, i) % MARK_EVERY == 0)
+
+        def since(ends: Column) -> Column:
+            def step(end: Column, i: Column) -> Column:
+                begin = F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1) + 1)
+                every = F.when(end - begin > reach, F.transform(F.sequence(begin, end - reach - 1), lambda p: F.struct(p.alias("at"), F.lit(0).alias("back"))))
+                own = F.array(F.struct(end.alias("at"), F.least(end - begin, F.lit(reach)).alias("back")))
+                return F.when(every.isNull(), own).otherwise(F.concat(every, own))
+
+            return F.flatten(F.transform(ends, step))
+
+        used = F.filter(_let(F.concat(chosen, F.array(stop)), since), lambda m: (m["at"] < stop) & (m["at"] - m["back"] <= F.size(h) - passage_words))
+        return F.transform(used, lambda m: _let(F.greatest(m["at"] - reach, F.lit(0)), lambda begin: F.struct(
+            m["at"].alias("at"), m["back"].alias("back"), F.xxhash64(F.slice(h, m["at"] + 1, size)).alias("mark"),
+            F.xxhash64(m["at"] - begin, F.slice(h, begin + 1, m["at"] + passage_words - begin)).alias("around"))))
+
+    return documents.select("doc_id", F.inline(_let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, spots(h)))))
+
+
+def _passages(documents: DataFrame, marks: DataFrame, passage_words: int) -> DataFrame:
+    """Every passage that belongs to one of the marks: its document, first word ``at`` and a 128-bit key."""
+    wanted = marks.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("at", "back")).alias("_marks"))
+
+    def keys(h: Column) -> Column:
+        return F.flatten(F.transform("_marks", lambda m: F.transform(
+            F.sequence(m["at"] - m["back"], F.least(m["at"], F.size(h) - passage_words)),
+            lambda s: _let(F.slice(h, s + 1, passage_words), lambda own: F.struct(
+                s.alias("at"), F.xxhash64(own).alias("key"), F.xxhash64(F.lit(1), own).alias("check"))))))
+
+    found = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_doc"))
+    return found.select("doc_id", F.inline(_let(_word_hashes(), keys)))
+
+
+def _shared(marks: DataFrame) -> DataFrame:
+    """The marks that occur at two places or more."""
+    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("mark")
+    return marks.join(shared, "mark", "left_semi")
+
+
+def _with_first(places: DataFrame, key: list[str], passage_words: int) -> DataFrame:
+    """Add ``later``: whether an earlier place has the same key and does not overlap."""
+    place = F.struct("doc_id", "at")
+    firsts = places.groupBy(*key).agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    later = (F.col("doc_id") > F.col("origin.doc_id")) | (F.col("at") >= F.col("origin.at") + passage_words)
+    return places.join(firsts, key, "left").withColumn("later", F.coalesce(later, F.lit(False))).drop("origin")
+
+
+def repeated_words(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``doc_id`` and ``spans``: the word ranges (from 0, end excluded) that repeat an earlier passage, in order."""
+    marks = settle(_marks(documents, passage_words))
+    marks = settle(_with_first(_shared(marks), ["mark", "around"], passage_words))
+    alone = marks.where("NOT later")
+    passages = settle(_passages(documents, _shared(alone), passage_words))
+    reach = passage_words - min(MARK_WORDS, passage_words)
+    end = (F.col("at") + passage_words).alias("end")
+    spans = marks.where("later").select("doc_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("begin"), end).union(
+        _with_first(passages, ["key", "check"], passage_words).where("later").select("doc_id", F.col("at").alias("begin"), end))
+    order = Window.partitionBy("doc_id").orderBy("begin", "end")
+    apart = F.col("begin") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "span", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (joined.groupBy("doc_id", "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans")))
+
+
+def _without(spans: Column) -> Column:
+    """The text without these word ranges, and how many words went."""
+    def build(words: Column) -> Column:
+        lead = F.when(F.col("text").rlike(f"^[{_SPACE}]"), 1).otherwise(0)
+        total = F.size(words)
+        space = lambda word: F.regexp_extract(word, f"[{_SPACE}]*$", 0)
+
+        def kept(span: Column, i: Column) -> Column:
+            begin = F.when(i == 0, F.lit(0)).otherwise(F.get(spans, i - 1)["end"] + lead)
+            end = F.least(span["end"] + lead, total)
+            last, gone = F.get(words, span["begin"] + lead - 1), F.get(words, end - 1)
+            stays = (end < total) & (last.contains("\n") | ~gone.contains("\n"))
+            return F.when(span["begin"] + lead == 0, F.lit("")).otherwise(F.concat(
+                F.array_join(F.slice(words, begin + 1, span["begin"] + lead - begin - 1), ""),
+                F.when(stays, last).otherwise(F.concat(F.regexp_replace(last, f"[{_SPACE}]+$", ""), space(gone)))))
 
+        rest = F.array_join(F.slice(words, F.least(F.element_at(spans, -1)["end"] + lead, total) + 1, total), "")
+        count = F.aggregate(spans, F.lit(0), lambda n, s: n + F.least(s["end"] + lead, total) - lead - s["begin"])
+        return F.struct(F.concat(F.array_join(F.transform(spans, kept), ""), rest).alias("text"), count.alias("words"))
 
-def _windows(documents: DataFrame, passage_words: int) -> DataFrame:
-    """Every window: its document, first and last line, fingerprint with its place, and a 128-bit key of its lines."""
-    line = F.posexplode(F.split("text", "\n")).alias("line", "content")
-    words = F.regexp_count("content", F.lit("[^\\x20\\x09-\\x0D]+"))
-    lines = (documents.select("doc_id", line)
-             .select("doc_id", "line", words.cast("long").alias("words"), F.xxhash64("content").alias("h"), F.xxhash64(F.lit(1), "content").alias("g"))
-             .where("words > 0")
-             .withColumn("finish", F.sum("words").over(Window.partitionBy("doc_id").orderBy("line")))
-             .withColumn("start", F.col("finish") - F.col("words")))
-    place = Window.partitionBy("doc_id")
-    reach = passage_words - 1
-
-    def taken(frame, full):
-        return F.when(full, F.struct(
-            F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
-            F.min(F.struct("h", "line")).over(frame).alias("mark"),
-            F.collect_list(F.struct("h", "g")).over(frame).alias("content")))
-
-    ahead = place.orderBy("start").rangeBetween(0, reach)
-    behind = place.orderBy("finish").rangeBetween(-reach, 0)
-    both = lines.select(
-        "doc_id", taken(ahead, F.max("finish").over(ahead) - F.col("start") >= passage_words).alias("ahead"),
-        taken(behind, F.col("finish") - F.min("start").over(behind) >= passage_words).alias("behind"))
-    one = both.select("doc_id", F.explode(F.array("ahead", "behind")).alias("w")).where("w IS NOT NULL")
-    return one.select("doc_id", "w.first", "w.last", F.col("w.mark.h").alias("mark"), F.col("w.mark.line").alias("marked"),
-                      F.xxhash64("w.content").alias("key"), F.xxhash64(F.lit(1), "w.content").alias("check"))
-
-
-def repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id`` and ``lines``: the numbers (from 0) of the lines that repeat an earlier passage."""
-    found = settle(_windows(documents, passage_words))
-    spot = F.struct("doc_id", "marked")
-    shared = found.groupBy("mark").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a <> b").select("mark")
-    near = found.join(shared, "mark", "left_semi")
-    firsts = (near.groupBy("key", "check").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.max(F.struct("doc_id", "first")).alias("other"))
-              .where("origin <> other").drop("other"))
-    later = near.join(firsts, ["key", "check"]).where(F.struct("doc_id", "first") > F.col("origin"))
-    return (later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    return _let(F.split("text", f"(?<=[{_SPACE}])(?=[^{_SPACE}])"), build)
 
 
 def drop_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """The documents without the lines that repeat an earlier passage, and ``removed_lines``, how many went."""
-    gone = repeated_lines(documents, passage_words).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (documents.join(gone, documents["doc_id"] == gone["_doc"], "left")
-            .select(*[text.alias(c) if c == "text" else documents[c] for c in documents.columns],
-                    F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines")))
+    """The documents without the passages that repeat an earlier one, and ``removed_words``, how many words went."""
+    gone = repeated_words(documents, passage_words).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
+    found = documents.join(gone, documents["doc_id"] == gone["_doc"], "left").withColumn(
+        "_left", F.when(F.col("_spans").isNotNull(), _without(F.col("_spans"))))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.col("_left.text")).alias("text")
+    return found.select(*[text if c == "text" else F.col(c) for c in documents.columns],
+                        F.coalesce("_left.words", F.lit(0)).alias("removed_words"))

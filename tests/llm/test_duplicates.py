@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -50,6 +51,43 @@ def test_repeated_passages_keep_their_first_copy(documents, prose):
     assert repeated_passages.drop_repeated_passages(documents([])).count() == 0
 
 
+def without_repeats(texts, size):
+    """Every text without the word runs of ``size`` or more that occur earlier, as lists of words, by looking at all runs."""
+    first, out = {}, []
+    for i, text in enumerate(texts):
+        w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        gone = set()
+        for s in range(len(w) - size + 1):
+            doc, at = first.setdefault(tuple(w[s:s + size]), (i, s))
+            if doc < i or at + size <= s:
+                gone.update(range(s, s + size))
+        out.append([x for k, x in enumerate(w) if k not in gone])
+    return out
+
+
+def test_repeated_passages_may_begin_and_end_inside_lines(documents, prose):
+    flat = lambda seed, words: prose(seed, words, words)
+    passage = flat(1, 50)
+    texts = [f"{flat(2, 9)} {passage} {flat(3, 9)}", f"{flat(4, 9)} {passage} {flat(5, 9)}", f"{flat(6, 5)} {passage}\n{flat(7, 5)}",
+             f" {passage} {flat(8, 5)}", f"{flat(9, 5)}\n{passage}", f"{flat(10, 9)} {passage.rsplit(' ', 1)[0]} {flat(11, 9)}"]
+    got = {r["doc_id"]: (r["text"], r["removed_words"]) for r in repeated_passages.drop_repeated_passages(documents(texts)).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"{flat(4, 9)} {flat(5, 9)}", 50), 2: (f"{flat(6, 5)}\n{flat(7, 5)}", 50),
+                   3: (f" {flat(8, 5)}", 50), 4: (flat(9, 5), 50), 5: (texts[5], 0)}
+
+
+def test_repeated_passages_equal_all_runs(documents, prose):
+    draw = random.Random(4)
+    source = [prose(i, 300, 7 + i).split(" ") for i in range(6)]
+    texts = [None, "a " * 200, "b " * 130 + "c", "\n".join(["one two three"] * 60), " \n" + prose(0, 120)]
+    for _ in range(120):
+        parts = [draw.choice(source) for _ in range(draw.randint(1, 5))]
+        texts.append(" ".join(" ".join(p[(a := draw.randint(0, 200)):a + draw.randint(5, 120)]) for p in parts))
+    got = {r["doc_id"]: r for r in repeated_passages.drop_repeated_passages(documents(texts)).collect()}
+    want = without_repeats(texts, 50)
+    assert [re.findall(r"[^\x20\x09-\x0D]+", got[i]["text"] or "") for i in range(len(texts))] == want
+    assert all(got[i]["removed_words"] == len((t or "").split()) - len(want[i]) for i, t in enumerate(texts))
+
+
 def test_vectors_equal_all_pairs(spark):
     random = np.random.default_rng(3)
     centre = random.standard_normal((6, 24))
