@@ -44,9 +44,9 @@ def byte_values() -> dict[str, int]:
 def load_encoder(vocabulary: bytes) -> tiktoken.Encoding:
     """Encoder for a byte-level BPE vocabulary in tokenizer JSON whose ids rise in merge order."""
     model, letters = json.loads(vocabulary), byte_values()
-    special = {x["content"] for x in model["added_tokens"]}
+    special = {x["content"]: x["id"] for x in model["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -60,7 +60,7 @@ def cut(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUEN
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + separator
+                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + separator
                 total = len(ids) // 4
                 rows += [(doc, at, min(sequence_tokens, total - at), ids[4 * at:4 * (at + sequence_tokens)], total)
                          for at in range(0, total, sequence_tokens)]

@@ -10,13 +10,12 @@ from tokenizers import Tokenizer
 
 from meteoflow.llm import packing, piece_paths, preferences, secrets, warc
 
-ODD = [None, "", "  a \n\n\t b  ", "'s'S I'm ½²٣ x", "<|endoftext|> a", "日本語 🙂🙂", "a" * 3000, "word " * 2000]
+ODD = [None, "", "  a \n\n\t b  ", "'s'S I'm ½²٣ x", "<|endoftext|> a", "a  <|endoftext|><|endoftext|>\n <|endoftext", "日本語 🙂🙂", "a" * 3000, "word " * 2000]
 
 
 def test_packing_holds_every_token_once(documents, prose):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     texts = ODD + [prose(i, 5 + 13 * i % 400) for i in range(150)]
     want = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
     rows = packing.pack_documents(documents(texts), path).collect()
