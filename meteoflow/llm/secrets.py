@@ -1,5 +1,8 @@
 """Secret scan: long mixed strings are candidates, and a random forest removes the false positives.
 
+Whatever is assigned to a credential name is a candidate too, however short. Such values and those of a published
+credential format are secrets in any case; the forest judges the others.
+
 The forest looks at a candidate's length, character transitions, dictionary coverage, path-like parts and the
 words beside it. It learns from labelled findings: candidates of the corpus that known credential formats and
 assignments to credential names mark as secrets, the others being ordinary numbers, addresses and paths.
@@ -30,23 +33,62 @@ REPLACEMENT = "[secret]"
 TREES, DEPTH = 30, 7
 _NEARBY = 32
 _CANDIDATE = textbytes.byte_class("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-+/=.~")
+_SIGN = textbytes.byte_class(":=")
 _DIGIT = textbytes.byte_class("0123456789")
 #: Words that name a credential.
 _NAMES = re.compile(r"token|secret|passw|pwd|api[_-]?key|access[_-]?key|private|credential|auth|bearer", re.I)
 #: Openings of published credential formats.
-_FORMATS = re.compile(r"AKIA|ASIA|gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza|eyJ")
+_FORMATS = re.compile(r"A[KS]IA[0-9A-Z]{16}|gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza|eyJ")
+#: A credential name as a whole word or part of a name, up to where its value is assigned.
+_ASSIGNED = re.compile(rb"(?:token|secret(?:[_-]?key)?|passw(?:or)?d|passphrase|pwd|(?:api|access|private)[_-]?key|credentials?|auth|bearer)"
+                       rb"(?![a-z])[\w-]*[\"']?\s*$", re.I)
+_SET = re.compile(r"[:=]+>?[ \t]*[\"']?$")
+#: An assigned value: all between quotes, or up to white space, a quote, a tag or the next URL parameter.
+_VALUE = re.compile(rb"""[:=]+>?[ \t]*(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"'&<>]*[^\s"'&<>,;.]))""")
 #: Frequent short words, by which readable strings are told from random ones.
 _WORDS = re.compile(r"the|and|ing|ion|for|page|http|www|com|html|index|image|user|data|file|home|test|mail|news|blog|doc", re.I)
 
 
+def _assigned(texts: textbytes.Texts) -> np.ndarray:
+    """Begin and end of every value assigned to a credential name, in order and without overlap."""
+    data, found, done = texts.data.tobytes(), [], 0
+    signs = np.flatnonzero(_SIGN[texts.data])
+    for at, owner in zip(signs.tolist(), texts.owner(signs).tolist()):
+        if at >= done and _ASSIGNED.search(data[max(int(texts.starts[owner]), at - _NEARBY + 4):at]):
+            value = _VALUE.match(data, at, int(texts.ends[owner]))
+            if value and value[value.lastindex] != REPLACEMENT.encode():
+                found.append(value.span(value.lastindex))
+                done = found[-1][1]
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
 def _candidates(texts: textbytes.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and text index of long runs of credential characters with a digit and no full stop at an end."""
-    first, last = texts._split(_CANDIDATE[texts.data])
+    """Begin, end and text index of values assigned to credential names and of long runs with a digit.
+
+    An equals sign belongs to a run only as padding at its end; elsewhere it parts a name from its value.
+    """
+    solid = _CANDIDATE[texts.data]
+    first, last = texts._split(texts.data == ord("="))
+    inner = last < texts.ends[texts.owner(first)]
+    inner[inner] = solid[last[inner]]
+    for a, b in zip(first[inner], last[inner]):
+        solid[a:b] = False
+    first, last = texts._split(solid)
     long = last - first >= MIN_LENGTH
     first, last = first[long], last[long]
     some = texts.count(_DIGIT, first, last) > 0
     first, last = first[some], last[some]
-    return first, last, texts.owner(first)
+    given = _assigned(texts)
+    apart = np.searchsorted(given[:, 1], first, side="right") == np.searchsorted(given[:, 0], last, side="left")
+    first, last = np.concatenate((first[apart], given[:, 0])), np.concatenate((last[apart], given[:, 1]))
+    order = np.argsort(first)
+    return first[order], last[order], texts.owner(first[order])
+
+
+def _known(value: str, before: str) -> bool:
+    """Whether a published format or the name before it shows that a value is a secret."""
+    sign = _SET.search(before)
+    return bool(_FORMATS.match(value) or sign and _ASSIGNED.search(before[:sign.start()].encode()))
 
 
 def _describe(value: str, before: str, after: str) -> list[float]:
@@ -57,7 +99,7 @@ def _describe(value: str, before: str, after: str) -> list[float]:
     return [n, kinds.count(0) / n, kinds.count(1) / n, kinds.count(2) / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
             float(-(share * np.log2(share)).sum()), sum(c in "0123456789abcdefABCDEF" for c in value) / n,
             sum(len(w) for w in _WORDS.findall(value)) / n, value.count("/") + value.count("."), float(bool(_FORMATS.match(value))),
-            float(bool(_NAMES.search(before))), float(before.rstrip(" \"'")[-1:] in ("=", ":")), float(before[-1:] in ("\"", "'") and after[:1] in ("\"", "'"))]
+            float(bool(_NAMES.search(before))), float(before.rstrip(" \"'")[-1:] in ("=", ":")), float(before[-1:] in ("\"", "'") and after[:1] in ("\"", "'")), float(_known(value, before))]
 
 
 def findings(documents: DataFrame) -> DataFrame:
@@ -87,12 +129,15 @@ def _cut(texts: textbytes.Texts, a: int, b: int, owner: int) -> tuple[int, int,
 def label_findings(found: DataFrame) -> DataFrame:
     """Mark findings as secret (1) by known formats and by assignment to a credential name, others as 0."""
     assigned = F.col("before").rlike(rf"(?i)({_NAMES.pattern})[\w-]*[\"']?\s*[:=]+\s*[\"']?$")
-    return found.withColumn("secret", (F.col("value").rlike(f"^({_FORMATS.pattern})") | assigned).cast("int"))
+    return found.withColumn("secret", (F.col("value").rlike(f"^({_FORMATS.pattern})") | assigned | (F.element_at("features", -1) > 0)).cast("int"))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees as arrays: the feature and threshold of each node, in heap order, and the share of secrets at the leaves."""
+    """Trees as arrays: the feature and threshold of each node, in heap order, and the share of secrets at the leaves.
+
+    The last feature tells known secrets. The trees do not look at it, so that they learn what secrets look like.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -105,7 +150,7 @@ class Forest:
             for _ in range(DEPTH):
                 node = 2 * node + 1 + (x[np.arange(len(x)), feature[node]] > threshold[node])
             total += value[node - (2**DEPTH - 1)]
-        return total / len(self.feature)
+        return np.where(x[:, -1] > 0, 1.0, total / len(self.feature))
 
 
 def grow(x: np.ndarray, y: np.ndarray) -> Forest:
@@ -119,7 +164,7 @@ def grow(x: np.ndarray, y: np.ndarray) -> Forest:
             own = rows.pop(node)
             best = (np.inf, 0, np.inf)
             if 0 < y[own].sum() < len(own):
-                for f in random.choice(x.shape[1], x.shape[1] // 3 + 1, replace=False):
+                for f in random.choice(x.shape[1] - 1, (x.shape[1] - 1) // 3 + 1, replace=False):
                     for cut in np.unique(np.quantile(x[own, f], np.linspace(0.05, 0.95, 12), method="lower")):
                         right = x[own, f] > cut
                         n, k = right.sum(), y[own][right].sum()

@@ -75,3 +75,19 @@ def test_secrets_go_and_numbers_stay(documents, prose):
     assert all(('token = "[secret]"' in got[i]["text"]) if i % 2 else got[i]["text"] == t for i, t in enumerate(texts))
     assert got[80]["text"] is None and got[81]["text"] == "" and got[0]["sketch"] == "x"
     assert secrets.scan(secrets.findings(rows), forest).select(F.countDistinct("doc_id")).first()[0] == 40
+
+
+def test_assigned_secrets_go_in_any_form(documents, prose):
+    # Credentials made up for this test.
+    draw = random.Random(6)
+    hidden = {"API_TOKEN={}\nDEBUG=1": "a8" * 12, "see https://a.example/x?token={}&page=2": "b7" * 10, "KEY={} end": "AKIA" + "Z9" * 8, "TOKEN={}": "ghp_" + "a1B2" * 9,
+              "password = {}\n": "hunter", 'password: "{}"': "open, sesame é", "DB_PASSWORD={}.": "p@ss!w", "{{'secret': '{}'}}": "abcdefghijklmnopqrstuvwxyz", "auth_token={}": "QUJDREVGR0hJSktMTU5PUA=="}
+    plain = ["Author: Smith", "max_tokens=100", "secretary: Jones", "a=b", "password", "token=", "é = ü: x", "token = \"[secret]\""]
+    usual = [f'{prose(i, 10)} token = "{draw.randbytes(20).hex()}" {draw.randint(10**15, 10**16)}' for i in range(40)]
+    rows = documents([*(k.format(v) for k, v in hidden.items()), *plain, *usual])
+    forest = secrets.learn(rows)
+    got = [r["text"] for r in secrets.redact(rows, forest).orderBy("doc_id").collect()]
+    assert got[:len(hidden)] == [k.format("[secret]") for k in hidden]
+    assert got[len(hidden):len(hidden) + len(plain)] == plain
+    found = {r["doc_id"]: r["value"] for r in secrets.scan(secrets.findings(rows), forest).collect()}
+    assert [found.get(i) for i in range(len(hidden) + len(plain))] == [*hidden.values(), *[None] * len(plain)]
