@@ -30,56 +30,29 @@ _FAR_PAST = -(2 ** 62)
 
 
 SEGMENTS_CONF = "meteoflow.scan.segments"
-INPUT_BYTES_PER_SEGMENT = 32 << 20
-_UNKNOWN_SIZE = 2 ** 62
+#: Rows of a segment, about; a segment is held whole by one task.
+ROWS_PER_SEGMENT = 200_000
 
 
-def _input_bytes(df: DataFrame) -> int | None:
-    """Summed size of the plan's input relations (file sizes), None when unknown.
-
-    A cached relation not yet materialised has no size; in these plans cached
-    relations are small dimensions (the zone intervals), so they are skipped.
-    Any other input of unknown size (a streaming micro-batch, an RDD) makes the
-    whole size unknown.
-    """
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-        total = 0
-        while leaves.hasNext():
-            leaf = leaves.next()
-            raw = leaf.stats().sizeInBytes()
-            size = raw if isinstance(raw, int) else int(raw.toString())
-            if size >= _UNKNOWN_SIZE:
-                if leaf.nodeName() == "InMemoryRelation":
-                    continue
-                return None
-            total += size
-        return total
-    except Exception:
-        return None
-
-
-def _num_segments(df: DataFrame) -> int:
-    """Segments for a scan: about one per 32 MB of input, at least the default
-    parallelism, at most the shuffle-partition setting (the cluster's sizing
-    of shuffles).  ``meteoflow.scan.segments`` forces a count."""
-    spark = df.sparkSession
+def _num_segments(rows: DataFrame) -> int:
+    """Segments for a scan: one per ``ROWS_PER_SEGMENT`` rows, at least the default
+    parallelism.  ``meteoflow.scan.segments`` forces a count."""
+    spark = rows.sparkSession
     forced = spark.conf.get(SEGMENTS_CONF, None)
     if forced:
         return int(forced)
-    upper = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lower = min(upper, spark.sparkContext.defaultParallelism)
-    size = _input_bytes(df)
-    if size is None:
-        return upper
-    return max(lower, min(upper, -(-size // INPUT_BYTES_PER_SEGMENT)))
+    return max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_SEGMENT))
 
 
 def segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_segments: int | None = None) -> DataFrame:
-    """Tag rows with ``_seg``: balanced, contiguous ranges of (keys, order)."""
+    """Tag rows with ``_seg``: balanced, contiguous ranges of (keys, order).
+
+    The rows are stored first, as they are read to count, to sample and to deal them out.
+    """
     checkpoint_dir(df.sparkSession)
-    n = num_segments or _num_segments(df)
-    tagged = df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id())
+    rows = df.checkpoint(eager=True)
+    n = num_segments or _num_segments(rows)
+    tagged = rows.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id())
     return tagged.checkpoint(eager=True)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from meteoflow.operators import state
+from meteoflow.operators import scan, state
 from meteoflow.plans import queries as q
 from meteoflow.operators.scan import greedy_cooldown
 from tests import brute
@@ -301,3 +301,15 @@ def test_cooldown_with_copies_exactly_one_hour_apart(spark, segments):
             want.append(i)
             last = t
     assert got == want
+
+
+def test_segments_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_SEGMENT", 100)
+    forced = spark.conf.get(scan.SEGMENTS_CONF, None)
+    spark.conf.unset(scan.SEGMENTS_CONF)
+    try:
+        sizes = [r["count"] for r in scan.segment(spark.range(5000), [], ["id"]).groupBy(scan.SEG).count().collect()]
+    finally:
+        if forced:
+            spark.conf.set(scan.SEGMENTS_CONF, forced)
+    assert sum(sizes) == 5000 and len(sizes) > 40 and max(sizes) < 300
