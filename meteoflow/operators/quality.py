@@ -183,10 +183,14 @@ def stale_digest(latest: DataFrame, as_of: str, stale_minutes: int = rules.STALE
         F.when((F.col("__cities") > 0) & (F.col("stale_count") > 0), message).alias("message"))
 
 
+def digest_events(digests: DataFrame) -> DataFrame:
+    """One operator event per quality digest."""
+    return digests.select(F.lit("quality").alias("source"), F.col("batch_id").cast("string").alias("batch"),
+                          F.col("digest").alias("message"))
+
+
 def error_events(digests: DataFrame, stale: DataFrame) -> DataFrame:
     """Operator events: one per quality digest, one for staleness when any city is stale."""
-    quality = digests.select(F.lit("quality").alias("source"), F.col("batch_id").cast("string").alias("batch"),
-                             F.col("digest").alias("message"))
     fresh = stale.where(F.col("stale_count") > 0).select(
         F.lit("freshness").alias("source"), F.lit("Unknown batch").alias("batch"), "message")
-    return quality.unionByName(fresh)
+    return digest_events(digests).unionByName(fresh)

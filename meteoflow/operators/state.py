@@ -7,6 +7,8 @@ never depend on wall clock, partitioning or how input was split into batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -203,8 +205,8 @@ def latch_after(enriched: DataFrame, initial_latch: DataFrame | None = None) ->
     return tail.unionByName(carried).distinct()
 
 
-def notification_outbox(notifications: DataFrame) -> DataFrame:
-    """Outbox records for notifications instead of sending mail inline."""
+def notification_outbox(notifications: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Outbox records for notifications instead of sending mail inline, with the columns to keep."""
     icon = F.try_element_at(F.create_map(*[x for k, v in rules.NOTIFY_ICONS.items() for x in (F.lit(k), F.lit(v))]),
                             F.col("alert_level"))
     return notifications.select(
@@ -213,7 +215,7 @@ def notification_outbox(notifications: DataFrame) -> DataFrame:
         F.concat(F.col("city"), F.lit(", "), F.coalesce(F.col("country"), F.lit(rules.DASH))).alias("place"),
         "alert_message",
         with_unit(F.col("temperature_c"), "°C").alias("temperature_text"),
-        with_unit(F.col("wind_speed_kmh"), " km/h").alias("wind_text"),
+        with_unit(F.col("wind_speed_kmh"), " km/h").alias("wind_text"), *keep,
     )
 
 

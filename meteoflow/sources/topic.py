@@ -23,7 +23,7 @@ ARRIVAL_ORDER = ["arrival", "partition", "offset"]
 # Text members are read as variants, which keep the difference between "42" and 42.
 _DECODE_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
                                for f in OBSERVATION_SCHEMA.fields])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -63,6 +63,7 @@ def decode_messages(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS,
     Returns ``partition, offset, arrival, batch_id, malformed`` followed by the
     13 record fields.  ``malformed`` is true when the value is not a JSON
     object (truncated, empty, ``null``); all fields are then NULL.
+    ``keep_text`` adds the value as text and the topic.
     """
     src = dedup_messages(messages) if deduplicate else messages
     text = F.col("value").cast("string")
@@ -70,7 +71,7 @@ def decode_messages(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS,
     # The record comes out of a one-element generator so that filters on its
     # fields stay above the parse: each value is parsed once, never re-parsed
     # inside a pushed-down filter.
-    staged = src.select("partition", "offset", F.col("timestamp").alias("arrival"), text.alias("__text"),
+    staged = src.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"), text.alias("__text"),
                         F.inline(F.array(F.struct(parsed.alias("__rec")))))
     is_object = F.col("__rec").isNotNull()
     fields = []
@@ -86,8 +87,8 @@ def decode_messages(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS,
         micro_batch_id(F.col("arrival"), trigger_seconds).alias("batch_id"),
         (~is_object).alias("malformed"),
         *fields,
-        F.col("__text").alias("value_text"),
-    ).select(*DECODED_COLUMNS, *(["value_text"] if keep_text else []))
+        F.col("__text").alias("value_text"), "topic",
+    ).select(*DECODED_COLUMNS, *(["value_text", "topic"] if keep_text else []))
 
 
 def quarantine_readings(messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:

@@ -3,15 +3,21 @@
 Each Spark micro-batch is processed once by ``foreachBatch``: quality checks
 on all decoded rows, quarantine of rows without a city, then enrichment and
 the writes of history, alert log, latch, outbox and current tables, then one
-commit marker.  Several 30-second logical batches may arrive in one Spark
+commit.  Several 30-second logical batches may arrive in one Spark
 micro-batch; every operator is keyed by the logical batch and ordered by
 arrival, so the tables equal those of processing the logical batches one by
-one.  State (current snapshot, latch, alert log) lives in the store and is
-read from the last committed epoch, so a restart resumes exactly.
+one.
+
+The tables always equal those of one run, in arrival order, over everything
+that came so far.  A logical batch of which more arrives is judged again as a
+whole.  Messages that belong before others already processed make their cities
+be replayed from the last state saved before them, and the alerts and
+notifications of these cities from there on are replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -21,12 +27,16 @@ from pyspark.sql import functions as F
 from meteoflow import rules
 from meteoflow.operators import history, quality, state
 from meteoflow.operators.enrich import enrich, registry_zones
-from meteoflow.schemas import MESSAGE_SCHEMA
-from meteoflow.sources.topic import MESSAGE_IDENTITY, decode_messages, dedup_messages
-from meteoflow.streaming.store import TableStore
+from meteoflow.schemas import CANDIDATE_COLUMNS, DECODED_COLUMNS, MESSAGE_SCHEMA
+from meteoflow.sources.topic import MESSAGE_IDENTITY, decode_messages, dedup_messages, micro_batch_id
+from meteoflow.streaming.events import EVENTS, FailureListener
+from meteoflow.streaming.store import Change, TableStore
+from meteoflow.streaming.upkeep import clean, merge
 
 ALERT_LOG_COLUMNS = ["city", "alert_level", "timestamp"]
-STORED_MESSAGES = "topic string, partition int, offset long, arrival timestamp"
+QUARANTINE = "partition int, offset long, arrival timestamp, batch_id long, reason string, value_text string"
+#: Replaced folders that stay for readers that began before the last commits.
+KEPT_FOR_READERS = 8
 
 
 def _empty_messages(spark: SparkSession) -> DataFrame:
@@ -34,134 +44,236 @@ def _empty_messages(spark: SparkSession) -> DataFrame:
 
 
 class ObservationConsumer:
-    """foreachBatch handler writing the service tables into a ``TableStore``."""
+    """foreachBatch handler writing the service tables into a ``TableStore``.
+
+    ``expire`` deletes history and alerts older than a day once an hour and when the stream stops, and with them the
+    decoded rows and states that later messages could still change.
+    """
 
     def __init__(self, spark: SparkSession, stations: DataFrame, prior_log: DataFrame, store: TableStore,
                  trigger_seconds: int = rules.TRIGGER_SECONDS,
-                 on_write: Callable[[int, str], None] | None = None):
+                 on_write: Callable[[int, str], None] | None = None, expire: bool = False):
         self.spark = spark
         self.stations = stations
         self.prior_log = prior_log.select(*ALERT_LOG_COLUMNS, "id", "local_timestamp", "alert_message")
         self.store = store
         self.trigger_seconds = trigger_seconds
         self.on_write = on_write
+        self.expire = expire
         self.expected = stations.count()
         self.intervals = F.broadcast(registry_zones(stations)).cache()
         self.schemas = self._schemas()
 
     def _schemas(self) -> dict:
-        decoded = decode_messages(_empty_messages(self.spark), self.trigger_seconds)
-        enriched = enrich(decoded, self.stations, self.intervals)
-        cands = state.alert_candidates(enriched)
+        decoded = decode_messages(_empty_messages(self.spark), self.trigger_seconds, keep_text=True).drop("value_text")
+        enriched = enrich(decoded.drop("topic"), self.stations, self.intervals)
         notes = enriched.select(*state.NOTIFICATION_COLUMNS)
+        alerts = self._alert_rows(self.prior_log.limit(0), state.alert_candidates(enriched))
         return {
+            "decoded": decoded.schema,
             "current": state.latest_per_city(enriched).schema,
             "history": history.history_rows(enriched).schema,
-            "alerts": cands.schema,
+            "alerts": alerts.schema,
             "latch": enriched.select("city", "alert_level").schema,
             "cooldown": state.cooldown_state(log=self.prior_log.limit(0)).schema,
             "outbox": state.notification_outbox(notes).schema,
+            "issues": quality.issues_with_order(decoded.drop("topic"), 0).select(*quality.ISSUE_COLUMNS).schema,
+            "events": EVENTS,
+            "quarantine": QUARANTINE,
         }
 
+    def _alert_rows(self, earlier: DataFrame, logged: DataFrame) -> DataFrame:
+        """Rows of the alert log as stored; those of the earlier log have no batch."""
+        rows = state.alert_table(earlier, logged, with_arrival=True)
+        return rows.withColumn("batch_id", micro_batch_id(F.col("arrival"), self.trigger_seconds))
+
     # -- state readers ---------------------------------------------------------
-    def current(self, before: int | None = None) -> DataFrame:
-        return self.store.read("current", self.schemas["current"], before)
+    def _read(self, table: str, since: int | None = None) -> DataFrame:
+        return self.store.read(table, self.schemas[table], since)
+
+    def current(self) -> DataFrame:
+        return self._read("current")
 
-    def logged(self, before: int | None = None) -> DataFrame:
-        return self.store.read("alerts", self.schemas["alerts"], before)
+    def logged(self) -> DataFrame:
+        """Alerts that the stream logged."""
+        return self._read("alerts").where(F.col("batch_id").isNotNull()).select(*CANDIDATE_COLUMNS)
 
-    def latch(self, before: int | None = None) -> DataFrame:
-        return self.store.read("latch", self.schemas["latch"], before)
+    def alerts(self) -> DataFrame:
+        """The whole alert log: the earlier one and what the stream logged."""
+        return self._read("alerts")
 
-    def cooldown(self, before: int | None = None) -> DataFrame:
-        """Latest logged event time per (city, level); seeded from the earlier log."""
-        if not [e for e in self.store.committed() if before is None or e < before]:
-            return state.cooldown_state(log=self.prior_log)
-        return self.store.read("cooldown", self.schemas["cooldown"], before)
+    def latch(self) -> DataFrame:
+        return self._read("latch")
 
     def history_rows(self) -> DataFrame:
-        return self.store.read("history", self.schemas["history"])
+        return self._read("history")
+
+    def outbox(self) -> DataFrame:
+        return self._read("outbox")
+
+    def issues(self) -> DataFrame:
+        return self._read("issues")
+
+    def events(self) -> DataFrame:
+        """Operator events: quality digests, freshness and failures."""
+        return self._read("events")
 
     # -- one micro-batch -------------------------------------------------------
-    def _write(self, table: str, epoch: int, df: DataFrame) -> None:
-        self.store.write(table, epoch, df, self._attempt)
+    def _written(self, epoch: int, table: str) -> None:
         if self.on_write is not None:
             self.on_write(epoch, table)
 
-    def _not_stored(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """Messages of the batch, each once, that no earlier micro-batch has stored.
+    def _not_stored(self, batch: DataFrame) -> DataFrame:
+        """Messages of the batch, each once, that are not stored yet.
 
-        Copies of a message carry its arrival, so only stored identities of the
-        batch's own span of arrivals are read."""
-        first, last = batch.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-        stored = self.store.read("messages", STORED_MESSAGES, epoch)
-        if first is not None:
-            stored = stored.where(F.col("arrival").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        Copies of a message carry its arrival, so only folders with the batch's own arrivals are read."""
+        first = batch.agg(F.min(micro_batch_id(F.col("timestamp"), self.trigger_seconds))).first()[0]
+        stored = self._read("decoded", first).where(F.col("batch_id") >= F.lit(first)).select(*MESSAGE_IDENTITY)
         return dedup_messages(batch).join(stored, MESSAGE_IDENTITY, "left_anti")
 
+    def _instant(self, batch_id: int) -> datetime:
+        """End of a logical batch."""
+        return datetime.fromtimestamp((batch_id + 1) * self.trigger_seconds, tz=timezone.utc)
+
     def process(self, batch: DataFrame, epoch: int) -> None:
         if self.store.is_committed(epoch):
             return
-        self._attempt = self.store.new_attempt()
         batch = batch.persist()
+        held = [batch]
         try:
-            fresh = self._not_stored(batch, epoch)
-            landed = decode_messages(fresh, self.trigger_seconds, deduplicate=False, keep_text=True).persist()
-            if landed.isEmpty():
+            landed = decode_messages(self._not_stored(batch), self.trigger_seconds, deduplicate=False, keep_text=True).persist()
+            held.append(landed)
+            first, last = landed.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if first is None:
                 return
-            decoded = landed.drop("value_text")
-            last_batch = decoded.agg(F.max("batch_id")).first()[0]
-            as_of = datetime.fromtimestamp((last_batch + 1) * self.trigger_seconds, tz=timezone.utc)
-
-            issues = quality.issues_with_order(decoded, self.expected).persist()
-            digests = quality.issue_digest(issues)
-            events = digests.select(F.lit("quality").alias("source"), F.col("batch_id").cast("string").alias("batch"),
-                                    F.col("digest").alias("message"))
+            change = self.store.change()
+            newest = max(last, change.state.get("last_batch", last))
+            self._judge(change, epoch, landed, first, last, held)
             quarantine = landed.where(F.col("city").isNull()).select(
                 "partition", "offset", "arrival", "batch_id",
                 F.when(F.col("malformed"), "malformed").otherwise("no city").alias("reason"), "value_text")
-            enriched = enrich(decoded, self.stations, self.intervals).persist()
-
-            cooldown_before = self.cooldown(epoch)
-            logged = state.alert_log_insert(state.alert_candidates(enriched), trigger_seconds=self.trigger_seconds,
-                                            prior_state=cooldown_before).persist()
-            cooldown_now = state.cooldown_state(logged=logged, previous=cooldown_before)
-            latch_before = self.latch(epoch)
-            notes = state.notification_latch(enriched, latch_before)
-            latch_now = state.latch_after(enriched, latch_before)
-            current_now = state.upsert_current(self.current(epoch), enriched)
-
-            self._write("messages", epoch, fresh.select(*MESSAGE_IDENTITY, F.col("timestamp").alias("arrival")))
-            self._write("issues", epoch, issues.select(*quality.ISSUE_COLUMNS))
-            self._write("events", epoch, events)
-            self._write("quarantine", epoch, quarantine)
-            self._write("history", epoch, history.history_rows(enriched))
-            self._write("alerts", epoch, logged)
-            self._write("outbox", epoch, state.notification_outbox(notes))
-            self._write("latch", epoch, latch_now)
-            self._write("cooldown", epoch, cooldown_now)
-            self._write("current", epoch, current_now)
-            self.store.commit(epoch, {"as_of": as_of.isoformat(), "last_batch_id": int(last_batch),
-                                      "attempt": self._attempt})
-            self.store.drop_replaced_snapshots(epoch)
-            enriched.unpersist()
-            logged.unpersist()
-            issues.unpersist()
-            landed.unpersist()
+            change.add("quarantine", quarantine, first, last)
+            self._written(epoch, "quarantine")
+            enriched = enrich(landed.select(*DECODED_COLUMNS), self.stations, self.intervals).persist()
+            held.append(enriched)
+            rows = history.history_rows(enriched)
+            change.add("history", history.retain(rows, f"{self._instant(newest):%Y-%m-%d %H:%M:%S}") if self.expire else rows, first, last)
+            self._written(epoch, "history")
+            self._alert(change, epoch, enriched, first, last, held)
+            change.add("decoded", landed.drop("value_text"), first, last)
+            self._written(epoch, "decoded")
+            change.replace("current", state.upsert_current(self.current(), enriched))
+            self._written(epoch, "current")
+            now = newest * self.trigger_seconds
+            cleaned = change.state.get("cleaned", now)
+            change.commit(epoch, last_batch=newest, cleaned=cleaned)
+            self.store.drop_replaced(KEPT_FOR_READERS)
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
+        if self.expire and now >= cleaned + 3600:
+            self.clean()
+
+    def _judge(self, change: Change, epoch: int, landed: DataFrame, first: int, last: int, held: list) -> None:
+        """Quality issues and digests of the landed batches, each judged as a whole."""
+        rows = landed.select(*DECODED_COLUMNS)
+        if first <= change.state.get("last_batch", first - 1):
+            touched = rows.select("batch_id").distinct().persist()
+            held.append(touched)
+            rows = rows.unionByName(self._read("decoded", first).select(*DECODED_COLUMNS).join(touched, "batch_id", "left_semi"))
+            for table, batch in (("issues", "batch_id"), ("events", "CAST(batch AS BIGINT)")):
+                old = [f for f in change.tables.get(table, []) if f["last"] is not None and f["last"] >= first and f["first"] <= last]
+                if old:
+                    kept = self.store.load([f["path"] for f in old], self.schemas[table]).withColumn("__batch", F.expr(batch))
+                    kept = kept.join(touched.select(F.col("batch_id").alias("__batch")), "__batch", "left_anti").drop("__batch")
+                    change.add(table, kept, min(f["first"] for f in old), max(f["last"] for f in old))
+                    change.drop(table, old)
+        issues = quality.issues_with_order(rows, self.expected).persist()
+        held.append(issues)
+        change.add("issues", issues.select(*quality.ISSUE_COLUMNS), first, last)
+        self._written(epoch, "issues")
+        change.add("events", quality.digest_events(quality.issue_digest(issues)), first, last)
+        self._written(epoch, "events")
+
+    def _alert(self, change: Change, epoch: int, enriched: DataFrame, first: int, last: int, held: list) -> None:
+        """Log alerts and notify, from the last state saved before these rows on."""
+        states = change.state.get("states", [])
+        valid = [s for s in states if s["last_batch"] < first]
+        start = valid[-1] if valid else states[0] if change.state.get("forgotten") else None
+        late = bool(states) and start is not states[-1]
+        since = start["last_batch"] + 1 if start else 0
+
+        def saved(kind: str, of: dict | None) -> DataFrame:
+            return self.store.load([of[kind]] if of else [], self.schemas[kind])
+
+        rows, latch = enriched, saved("latch", start)
+        cooldown = saved("cooldown", start) if start else state.cooldown_state(log=self.prior_log)
+        if late:
+            cities = enriched.select("city").distinct().persist()
+            passed = self._read("decoded", since).where(F.col("batch_id") >= since).join(cities, "city", "left_semi")
+            rows = enriched.unionByName(enrich(passed.select(*DECODED_COLUMNS), self.stations, self.intervals)).persist()
+            held += [cities, rows]
+            latch, cooldown = (t.join(cities, "city", "left_semi") for t in (latch, cooldown))
+        logged = state.alert_log_insert(state.alert_candidates(rows), trigger_seconds=self.trigger_seconds, prior_state=cooldown).persist()
+        held.append(logged)
+        notes = state.notification_latch(rows, latch).withColumn("batch_id", micro_batch_id(F.col("arrival"), self.trigger_seconds))
+        new = {"alerts": self._alert_rows(self.prior_log if not states else self.prior_log.limit(0), logged),
+               "outbox": state.notification_outbox(notes, keep=["batch_id"])}
+        after = {"latch": state.latch_after(rows, latch), "cooldown": state.cooldown_state(logged=logged, previous=cooldown)}
+        if late:
+            after = {kind: t.unionByName(saved(kind, states[-1]).join(cities, "city", "left_anti")) for kind, t in after.items()}
+        for table, found in new.items():
+            old = [f for f in change.tables.get(table, []) if f["last"] >= since] if late else []
+            if old:
+                stored = self.store.load([f["path"] for f in old], found.schema)
+                replayed = F.when(F.col("batch_id") >= since, F.col("city")).alias("__city")
+                kept = stored.select("*", replayed).join(cities.select(F.col("city").alias("__city")), "__city", "left_anti")
+                found = found.unionByName(kept.drop("__city"))
+            change.add(table, found, min([first, *[f["first"] for f in old]]), max([last, *[f["last"] for f in old]]))
+            change.drop(table, old)
+            self._written(epoch, table)
+        kept = [s for s, later in zip(valid, [*valid[1:], None]) if later is None or self._hour(s) != self._hour(later)]
+        change.discard(s[kind] for s in states if s not in kept for kind in after)
+        now = {"last_batch": max(last, change.state.get("last_batch", last))} | {kind: change.write(t) for kind, t in after.items()}
+        change.state["states"] = [*kept, now]
+        change.tables["latch"] = [{"path": now["latch"]}]
+        self._written(epoch, "latch")
+
+    def _hour(self, saved: dict) -> int:
+        return saved["last_batch"] * self.trigger_seconds // 3600
+
+    def clean(self) -> None:
+        """Delete expired rows, and decoded rows and states from before them, and merge small folders."""
+        last = self.store.latest().get("last_batch")
+        if last is None:
+            return
+        clean(self.store, self.schemas, self._instant(last))
+        horizon = last - rules.RETENTION_HOURS * 3600 // self.trigger_seconds
+        change = self.store.change()
+        old = [f for f in change.tables["decoded"] if f["last"] < horizon]
+        change.drop("decoded", old)
+        *earlier, now = change.state["states"]
+        change.state["states"] = [*[s for s in earlier if s["last_batch"] >= horizon], now]
+        change.discard(s[kind] for s in earlier if s["last_batch"] < horizon for kind in ("latch", "cooldown"))
+        for table in ("decoded", "outbox", "issues", "events", "quarantine"):
+            merge(change, table, self.schemas[table])
+        change.commit(cleaned=last * self.trigger_seconds, forgotten=bool(old) or change.state.get("forgotten", False))
+        self.store.drop_replaced(KEPT_FOR_READERS)
 
 
 def run_consumer(spark: SparkSession, stream: DataFrame, consumer: ObservationConsumer, checkpoint: str,
                  available_now: bool = True, trigger_seconds: int = rules.TRIGGER_SECONDS) -> None:
     """Start the streaming query and wait; a failure is recorded as an event, then raised."""
-    writer = stream.writeStream.foreachBatch(consumer.process).option("checkpointLocation", checkpoint)
+    name = f"observations-{uuid.uuid4().hex}"
+    listener = FailureListener(consumer.store, name)
+    writer = stream.writeStream.queryName(name).foreachBatch(consumer.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")
-    query = writer.start()
+    spark.streams.addListener(listener)
     try:
-        query.awaitTermination()
-    except Exception as exc:
-        failure = spark.createDataFrame([("stream", "Unknown batch", str(exc))], "source string, batch string, message string")
-        failure.write.mode("append").parquet(consumer.store.path("failures"))
-        raise
+        writer.start().awaitTermination()
+    finally:
+        listener.ended.wait(60)
+        spark.streams.removeListener(listener)
+    if consumer.expire:
+        consumer.clean()

@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoflow.operators import history, state
-from meteoflow.schemas import CURRENT_COLUMNS, MESSAGE_COLUMNS
+from meteoflow.operators import history
+from meteoflow.schemas import ALERT_TABLE_COLUMNS, CURRENT_COLUMNS, MESSAGE_COLUMNS
 from meteoflow.session import run_folder
 from meteoflow.sources.tables import read_table, table_path
 from meteoflow.sources.topic import dedup_messages, read_topic_stream
@@ -18,16 +18,18 @@ from meteoflow.streaming.store import TableStore
 REPORT_AS_OF = "2025-04-25 11:40:00"
 
 
-def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, out: str | None = None, on_write=None, max_files_per_trigger: int | None = None) -> ObservationConsumer:
+def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, out: str | None = None, on_write=None, max_files_per_trigger: int | None = None,
+            expire: bool = False) -> ObservationConsumer:
     """Run the consumer over the topic folder until it is drained; return it for reads.
 
     ``folder`` holds the registry and the earlier alert log; the topic is read
     from ``topic_folder`` (default: the table ``messages`` of ``folder``).
+    ``expire`` deletes history and alerts older than a day from the store.
     """
     out = out or run_folder(spark, "observation_stream")
     store = TableStore(spark, f"{out}/tables")
     consumer = ObservationConsumer(spark, read_table(spark, folder, "stations"),
-                                   read_table(spark, folder, "alert_log"), store, on_write=on_write)
+                                   read_table(spark, folder, "alert_log"), store, on_write=on_write, expire=expire)
     stream = read_topic_stream(spark, topic_folder or table_path(folder, "messages"), max_files_per_trigger)
     run_consumer(spark, stream, consumer, f"{out}/checkpoint")
     return consumer
@@ -35,7 +37,7 @@ def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, o
 
 def observation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Whole consumer job; returns the final current table."""
-    return consume(spark, folder).current().select(*CURRENT_COLUMNS)
+    return consume(spark, folder, expire=True).current().select(*CURRENT_COLUMNS)
 
 
 def current_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,13 +47,12 @@ def current_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_history_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """History left by the stream job, expired at as_of."""
-    return history.retain(consume(spark, folder).history_rows(), as_of)
+    return history.retain(consume(spark, folder, expire=True).history_rows(), as_of)
 
 
 def stream_alert_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Alert log left by the stream job: earlier alerts plus logged ones, expired at as_of."""
-    consumer = consume(spark, folder)
-    return history.retain(state.alert_table(read_table(spark, folder, "alert_log"), consumer.logged()), as_of)
+    return history.retain(consume(spark, folder, expire=True).alerts(), as_of).select(*ALERT_TABLE_COLUMNS)
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +70,9 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     def land(batch: DataFrame, epoch: int) -> None:
         if store.is_committed(epoch):
             return
-        attempt = store.new_attempt()
-        store.write("topic", epoch, dedup_messages(batch), attempt)
-        store.commit(epoch, {"attempt": attempt})
+        change = store.change()
+        change.add("topic", dedup_messages(batch))
+        change.commit(epoch)
 
     query = (read_topic_stream(spark, table_path(folder, "messages")).writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())

@@ -52,13 +52,13 @@ def hourly_rollup_stream(spark: SparkSession, stations: DataFrame, topic_folder:
     def merge(messages: DataFrame, epoch: int) -> None:
         if store.is_committed(epoch):
             return
-        attempt = store.new_attempt()
-        fresh = dedup_messages(messages).join(store.read("counted", identity, before=epoch), MESSAGE_IDENTITY, "left_anti").persist()
+        fresh = dedup_messages(messages).join(store.read("counted", identity), MESSAGE_IDENTITY, "left_anti").persist()
         changed = rollup_parts(enrich(decode_messages(fresh, deduplicate=False), stations, zones))
-        previous = store.read("current", changed.schema, before=epoch)
-        store.write("counted", epoch, fresh.select(*MESSAGE_IDENTITY), attempt)
-        store.write("current", epoch, merge_parts(previous.unionByName(changed)), attempt)
-        store.commit(epoch, {"attempt": attempt})
+        previous = store.read("current", changed.schema)
+        change = store.change()
+        change.add("counted", fresh.select(*MESSAGE_IDENTITY))
+        change.replace("current", merge_parts(previous.unionByName(changed)))
+        change.commit(epoch)
         fresh.unpersist()
 
     query = (read_topic_stream(spark, topic_folder, max_files_per_trigger).writeStream.foreachBatch(merge)

@@ -11,7 +11,9 @@ from meteoflow.operators import history, state
 from meteoflow.plans import queries as q
 from meteoflow.schemas import CURRENT_COLUMNS, HISTORY_COLUMNS
 from meteoflow.sources.tables import read_table
+from meteoflow.streaming.events import EVENTS
 from meteoflow.streaming.jobs import consume
+from meteoflow.streaming.store import TableStore
 
 AS_OF = "2025-04-25 11:40:00"
 
@@ -64,7 +66,6 @@ def test_replayed_batch_changes_nothing(spark, split_topic):
 
 def test_empty_store_reads_empty(spark, data_root):
     from meteoflow.streaming.consumer import ObservationConsumer
-    from meteoflow.streaming.store import TableStore
     folder = os.path.join(data_root, "odd")
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     consumer = ObservationConsumer(spark, read_table(spark, folder, "stations"),
@@ -99,7 +100,8 @@ def test_failure_is_recorded_and_nothing_half_written_is_visible(spark, split_to
     with pytest.raises(Exception):
         consume(spark, folder, topic_folder=topic, out=out, on_write=stop_after_history,
                 max_files_per_trigger=1)
-    failures = spark.read.parquet(f"{out}/tables/failures").collect()
+    events = TableStore(spark, f"{out}/tables").read("events", EVENTS)
+    failures = events.where("source = 'stream'").collect()
     assert len(failures) == 1 and "stop requested by the test" in failures[0]["message"]
     resumed = consume(spark, folder, topic_folder=topic, out=out, max_files_per_trigger=1)
     assert same(resumed.history_rows().select(*HISTORY_COLUMNS),
@@ -144,3 +146,84 @@ def test_copies_landed_later_are_stored_once(spark, split_topic):
     rows = stored_tables(again)
     assert first["history"] <= rows["history"].count() <= first["history"] + 1
     assert rows["current"].count() == first["current"]
+
+
+def issues_of(consumer):
+    return consumer.issues().select("batch_id", "partition", "offset", "check", "message")
+
+
+def test_late_delivery_leaves_what_orderly_delivery_does(spark, data_root):
+    from meteoflow.streaming.catch_up import catch_up_run
+    folder = os.path.join(data_root, "odd")
+    first, consumer = catch_up_run(spark, folder)
+    assert same(consumer.logged(), q.alert_log_insert(spark, folder).select(*consumer.logged().columns))
+    assert same(consumer.outbox(), q.notification_outbox(spark, folder).select(*consumer.outbox().columns))
+    assert same(issues_of(consumer), q.dq_issues(spark, folder).select(*issues_of(consumer).columns))
+    assert same(consumer.current(), q.latest_per_city(spark, folder).select(*consumer.current().columns))
+    digests = consumer.events().where("source = 'quality'").select("batch", "message")
+    assert same(digests, q.issue_digest(spark, folder).select(F.col("batch_id").cast("string"), "digest"))
+    keys = ["partition", "offset"]
+    late = read_table(spark, folder, "messages").where("timestamp >= '2025-04-24 18:02:02'").select(*keys)
+    assert first.count() and first.join(late, keys, "left_anti").count() == 0
+
+
+def test_batches_cut_by_triggers_are_judged_as_a_whole(spark, data_root):
+    """Files end within 30-second batches, and the third one lands before the second."""
+    folder = os.path.join(data_root, "odd")
+    topic, out = tempfile.mkdtemp(prefix="cut-"), tempfile.mkdtemp(prefix="cut-out-")
+    messages = read_table(spark, folder, "messages")
+    cuts = ["1970-01-01", "2025-04-24 06:00:03", "2025-04-24 12:00:04", "2025-04-25 00:00:05", "2100-01-01"]
+    for i in (0, 2, 1, 3):
+        messages.where(F.col("timestamp").between(cuts[i], F.lit(cuts[i + 1]).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND"))).write.parquet(f"{topic}/part={i}")
+        consumer = consume(spark, folder, topic_folder=topic, out=out)
+    assert same(issues_of(consumer), q.dq_issues(spark, folder).select(*issues_of(consumer).columns))
+    assert same(consumer.logged(), q.alert_log_insert(spark, folder).select(*consumer.logged().columns))
+    assert same(consumer.outbox(), q.notification_outbox(spark, folder).select(*consumer.outbox().columns))
+
+
+def files_below(path):
+    return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_upkeep_deletes_expired_rows_from_disk(spark, split_topic):
+    from meteoflow.streaming.upkeep import clean
+    folder, topic = split_topic
+    out = tempfile.mkdtemp(prefix="upkeep-")
+    consumer = consume(spark, folder, topic_folder=topic, out=out, max_files_per_trigger=1)
+    wanted = {"history": q.retention(spark, folder).select(*HISTORY_COLUMNS), "alerts": q.stream_alert_table_batch(spark, folder)}
+    before = {t: consumer.store.read(t, consumer.schemas[t]).count() for t in wanted}
+    report = {r["table_name"]: r for r in clean(consumer.store, consumer.schemas, AS_OF).collect()}
+    for table, rows in wanted.items():
+        assert same(consumer.store.read(table, consumer.schemas[table]).select(*rows.columns), rows)
+        left = rows.agg(F.count(F.lit(1)), F.min("event_time")).first()
+        assert tuple(report[table])[1:] == (before[table], before[table] - left[0], left[0], left[1])
+        folders = consumer.store.folders(table)
+        assert len(folders) == 1
+    listed = {f["path"] for folders in consumer.store.latest()["tables"].values() for f in folders}
+    stale = [f for f in files_below(f"{out}/tables/data") if os.path.dirname(f) not in listed]
+    old = [r for f in stale for r in spark.read.parquet(f).columns if r == "event_time"]
+    assert not old
+    files = files_below(out)
+    assert [r["rows_deleted"] for r in clean(consumer.store, consumer.schemas, AS_OF).collect()] == [0, 0]
+    assert files_below(out) == files
+
+
+def test_a_stream_that_expires_keeps_what_is_not_a_day_old(spark, split_topic):
+    folder, topic = split_topic
+    consumer = consume(spark, folder, topic_folder=topic, max_files_per_trigger=1, expire=True)
+    end = consumer.store.latest()["cleaned"] + 30
+    rows = q.history_append(spark, folder).where(f"event_time IS NULL OR unix_micros(event_time) >= {end - 86400} * 1000000L")
+    assert same(consumer.history_rows().select(*HISTORY_COLUMNS), rows.select(*HISTORY_COLUMNS))
+    assert same(consumer.current().select(*CURRENT_COLUMNS), q.latest_per_city(spark, folder).select(*CURRENT_COLUMNS))
+    assert same(consumer.outbox(), q.notification_outbox(spark, folder).select(*consumer.outbox().columns))
+
+
+def test_two_changes_at_once_are_refused(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    one, other = store.change(), store.change()
+    for change in (one, other):
+        change.add("t", spark.range(2))
+    one.commit()
+    with pytest.raises(RuntimeError):
+        other.commit()
+    assert store.read("t", "id long").count() == 2
