@@ -3,8 +3,8 @@
 Spark's ``date_format(..., 'z')`` prints the session zone, not a per-row zone,
 so the offset and abbreviation come from a small dimension: for every zone of
 the registry, the intervals during which its UTC offset and abbreviation are
-constant, split by UTC year so that a reading joins on (zone, year) and checks
-at most a few intervals.  The dimension is computed per zone on executors with
+constant, split by UTC year (all before 1970 as one) so that a reading joins on
+(zone, year) and checks at most a few intervals.  The dimension is computed per zone on executors with
 the IANA database that ships with Python (``zoneinfo``); its size is bounded by
 the database (about 600 zones), never by the readings, so it is broadcast.
 """
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timeparse import utc_wall_clock
 
-FIRST_YEAR = 1970
+# The first block holds all clock changes from before 1970, which few readings need.
+FIRST_YEAR = 1969
+_FIRST_CLOCKS = 1830
 LAST_YEAR = 2128
 # Future clock changes follow fixed rules such as "last Sunday of March", so a later year has those of any year with
 # the same weekdays and number of days; the last 28 years hold every such calendar.
@@ -46,7 +48,7 @@ def zone_transitions(name: str) -> list[tuple[int, int, int, str]]:
     if name is None or name not in _valid_names(available_timezones):
         return []
     tz = ZoneInfo(name)
-    lo = int(datetime(FIRST_YEAR, 1, 1, tzinfo=timezone.utc).timestamp())
+    lo = int(datetime(_FIRST_CLOCKS, 1, 1, tzinfo=timezone.utc).timestamp())
     hi = int(datetime(LAST_YEAR + 1, 1, 1, tzinfo=timezone.utc).timestamp())
     starts = [(_FAR_PAST, _state(tz, lo))]
     prev_s, prev_state = lo, starts[0][1]

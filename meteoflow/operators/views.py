@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from fractions import Fraction
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow import rules
 from meteoflow.functions.alerts import level_attribute
@@ -16,14 +21,37 @@ CONDITION_COLUMNS = ["city", "country", "latitude", "longitude", "timestamp", "l
                      "alert_message"]
 
 
-def _rounded_mean(col: str):
-    """Mean of the values as written in decimal, rounded once to one decimal half away from zero.
+def _decimal_parts(col: str) -> dict[str, Column]:
+    """A double as written in decimal: ``digits`` times ten to the ``power``."""
+    text = F.col(col).cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?\d+)\.(\d+)(?:E(-?\d+))?$", i)
+    digits = F.concat(part(1), part(2)).try_cast("decimal(20,0)")
+    return {"digits": digits, "power": F.when(digits.isNotNull(), F.coalesce(part(3).try_cast("int"), F.lit(0)) - F.length(part(2)))}
+
+
+@F.pandas_udf(T.DoubleType())
+def _exact_mean(sums: pd.Series, count: pd.Series) -> pd.Series:
+    """Mean from the sum of digits for each power of ten, rounded once to one decimal half away from zero."""
+    def mean(parts, n) -> float | None:
+        total = sum((Fraction(int(p["digits"])) * Fraction(10) ** int(p["power"]) for p in parts), Fraction(0))
+        tenths = math.floor(abs(total) * 10 / int(n) + Fraction(1, 2)) if n else None
+        return None if tenths is None else math.copysign(1, total) * float(Fraction(tenths, 10))
+
+    return pd.Series([mean(s, n) for s, n in zip(sums, count)], dtype="float64")
+
+
+def _headline(rows: DataFrame, keys: list[str], counts: dict[str, Column]) -> DataFrame:
+    """Row counts, mean temperature and strongest wind per key.
 
-    Values too large for an exact sum leave no decimals to round, so their mean is taken in double precision.
+    Temperatures are added up for each power of ten, which is exact whatever their size, and needs a few sums per key.
     """
-    exact = F.col(col).try_cast("decimal(30,14)")
-    too_large = F.count_if(F.col(col).isNotNull() & exact.isNull()) > 0
-    return F.when(too_large, F.round(F.avg(col), 1)).otherwise(F.round(F.avg(exact), 1).cast("double"))
+    parts = rows.withColumns(_decimal_parts("temperature_c")).groupBy(*keys, "power").agg(
+        F.sum("digits").alias("digits"), F.count("digits").alias("n"), F.max("wind_speed_kmh").alias("wind_speed_kmh"),
+        *[F.count_if(c).alias(name) for name, c in counts.items()])
+    sums = F.collect_list(F.when(F.col("n") > 0, F.struct("power", F.col("digits").cast("string").alias("digits"))))
+    whole = parts.groupBy(*keys).agg(sums.alias("sums"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), _rounded_max("wind_speed_kmh").alias("max_wind_kmh"),
+                                     *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return whole.withColumn("avg_temp_c", F.when(F.col("n") > 0, _exact_mean("sums", "n")))
 
 
 def _rounded_max(col: str):
@@ -43,20 +71,14 @@ def summary_stats(latest: DataFrame, history: DataFrame) -> DataFrame:
     hist = history.select(F.lit(False).alias("__snap"), F.lit(None).cast("double").alias("temperature_c"),
                           F.lit(None).cast("double").alias("wind_speed_kmh"), F.lit(None).cast("string").alias("alert_level"))
     both = snap.unionByName(hist)
-    return both.agg(
-        F.count_if("__snap").cast("bigint").alias("city_count"),
-        _rounded_mean("temperature_c").alias("avg_temp_c"),
-        _rounded_max("wind_speed_kmh").alias("max_wind_kmh"),
-        F.count_if(F.col("__snap") & (F.col("alert_level") != rules.NORMAL)).cast("bigint").alias("active_alerts"),
-        F.count_if(~F.col("__snap")).cast("bigint").alias("data_points"))
+    counts = {"city_count": F.col("__snap"), "active_alerts": F.col("__snap") & (F.col("alert_level") != rules.NORMAL), "data_points": ~F.col("__snap")}
+    return _headline(both, [], counts).select("city_count", "avg_temp_c", "max_wind_kmh", "active_alerts", "data_points")
 
 
 def country_summary(latest: DataFrame) -> DataFrame:
     """Headline figures per country of the snapshot (NULL country is one group)."""
-    return latest.groupBy("country").agg(
-        F.count(F.lit(1)).alias("city_count"), _rounded_mean("temperature_c").alias("avg_temp_c"),
-        _rounded_max("wind_speed_kmh").alias("max_wind_kmh"),
-        F.count_if(F.col("alert_level") != rules.NORMAL).cast("bigint").alias("active_alerts"))
+    counts = {"city_count": F.lit(True), "active_alerts": F.col("alert_level") != rules.NORMAL}
+    return _headline(latest, ["country"], counts).select("country", "city_count", "avg_temp_c", "max_wind_kmh", "active_alerts")
 
 
 def wind_ranking(latest: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from meteoflow.functions.alerts import alert_level as grade
 from meteoflow.functions.alerts import alert_message as compose
 from meteoflow.functions.alerts import weather_description
 from meteoflow.functions.formatting import with_unit
-from meteoflow.operators import analytics, history, ingest, quality, state, views
+from meteoflow.operators import analytics, backtest, history, ingest, neighbours, quality, state, views
 from meteoflow.operators.enrich import add_event_time, add_local_timestamp
 from meteoflow.operators.enrich import enrich as enrich_readings
 from meteoflow.operators.enrich import timezone_lookup as zones_of_cities
@@ -456,3 +456,17 @@ def station_registry_check(spark: SparkSession, d: str) -> DataFrame:
     """Registry rows with problems."""
     return ingest.station_registry_check(_stations(spark, d))
 
+
+def neighbour_check(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly temperature of each station against its five nearest ones, to find faulty sensors."""
+    return neighbours.neighbour_check(_stations(spark, d), hourly_station_rollup(spark, d))
+
+
+def station_coverage(spark: SparkSession, d: str, start: str = "2025-04-22 00:00:00", hours: int = 84) -> DataFrame:
+    """Readings per registered station and hour, with zero rows for outages."""
+    return neighbours.station_coverage(_stations(spark, d), _enriched(spark, d), start, hours)
+
+
+def nowcast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Per city, how far a three-hour trend and the last reading miss the next temperature."""
+    return backtest.nowcast_backtest(_enriched(spark, d))

@@ -102,6 +102,10 @@ class ObservationConsumer:
         """The whole alert log: the earlier one and what the stream logged."""
         return self._read("alerts")
 
+    def decoded(self) -> DataFrame:
+        """Decoded messages of all batches that could still be judged anew."""
+        return self._read("decoded").select(*DECODED_COLUMNS)
+
     def latch(self) -> DataFrame:
         return self._read("latch")
 

@@ -26,12 +26,16 @@ def consume(spark: SparkSession, folder: str, topic_folder: str | None = None, o
     from ``topic_folder`` (default: the table ``messages`` of ``folder``).
     ``expire`` deletes history and alerts older than a day from the store.
     """
-    out = out or run_folder(spark, "observation_stream")
-    store = TableStore(spark, f"{out}/tables")
-    consumer = ObservationConsumer(spark, read_table(spark, folder, "stations"),
-                                   read_table(spark, folder, "alert_log"), store, on_write=on_write, expire=expire)
-    stream = read_topic_stream(spark, topic_folder or table_path(folder, "messages"), max_files_per_trigger)
-    run_consumer(spark, stream, consumer, f"{out}/checkpoint")
+    return consume_topic(spark, topic_folder or table_path(folder, "messages"), read_table(spark, folder, "stations"),
+                         read_table(spark, folder, "alert_log"), out or run_folder(spark, "observation_stream"),
+                         max_files_per_trigger, on_write=on_write, expire=expire)
+
+
+def consume_topic(spark: SparkSession, topic_folder: str, stations: DataFrame, earlier_alerts: DataFrame, out: str,
+                  max_files_per_trigger: int | None = None, **options) -> ObservationConsumer:
+    """Run the consumer over a topic into the folder ``out``, from where an earlier run left off."""
+    consumer = ObservationConsumer(spark, stations, earlier_alerts, TableStore(spark, f"{out}/tables"), **options)
+    run_consumer(spark, read_topic_stream(spark, topic_folder, max_files_per_trigger), consumer, f"{out}/checkpoint")
     return consumer
 
 

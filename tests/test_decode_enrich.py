@@ -125,6 +125,9 @@ def test_local_time_of_far_years_and_repeated_hours(spark):
     cases = {("2100-07-01T12:00:00Z", "Africa/Cairo"): "2100-07-01 15:00:00 EEST",
              ("2350-01-15T12:00:00Z", "Europe/Paris"): "2350-01-15 13:00:00 CET",
              ("2350-07-15T12:00:00Z", "Europe/Paris"): "2350-07-15 14:00:00 CEST",
+             ("1950-01-01T00:00:00Z", "Europe/London"): "1950-01-01 00:00:00 GMT",
+             ("1969-07-20T20:17:40Z", "Europe/London"): "1969-07-20 21:17:40 BST",
+             ("1941-07-01T12:00:00Z", "Europe/London"): "1941-07-01 14:00:00 BDST",
              ("2024-10-27T00:30:00Z", "UTC"): "2024-10-27 00:30:00 UTC",
              ("2024-10-27T01:30:00Z", "UTC"): "2024-10-27 01:30:00 UTC"}
     before = spark.conf.get("spark.sql.session.timeZone")

@@ -5,6 +5,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteoflow.plans import queries as q
 from tests import brute
@@ -184,3 +185,57 @@ def test_string_elements_and_trailing_text_give_no_rows(spark):
     rows = spark.createDataFrame([(i, 1, "t", b) for i, b in enumerate(bodies)], "response_id long, chunk long, fetched_at string, body string")
     got = {(r["response_id"], r["position"], r["temperature_2m"]) for r in parse_responses(rows).collect()}
     assert got == {(0, 1, 1.5), (2, 0, None)}
+
+
+def test_single_quoted_text_is_not_json(spark):
+    from meteoflow.sources.responses import parse_responses
+    from meteoflow.sources.topic import decode_messages
+    rows = spark.createDataFrame([(1, 1, "t", "[{'current':{'temperature_2m':1}}]")], "response_id long, chunk long, fetched_at string, body string")
+    assert parse_responses(rows).count() == 0
+    message = spark.createDataFrame([("t", 0, 0, bytearray(b"{'city':'A'}"))], "topic string, partition int, offset long, value binary").withColumn("timestamp", F.current_timestamp())
+    assert [(r["malformed"], r["city"]) for r in decode_messages(message).collect()] == [(True, None)]
+
+
+def test_offsets_follow_the_order_of_publishing(spark, tmp_path):
+    from meteoflow.plans.producer import write_topic
+    topic = str(tmp_path / "topic")
+    rows = lambda first: spark.range(first, first + 50).selectExpr("id", "encode(concat('c', id % 5), 'UTF-8') key", "encode(string(id), 'UTF-8') value")
+    for first in (0, 50, 100):
+        write_topic(rows(first).repartition(7), topic, ["id"])
+    found = {}
+    for r in spark.read.parquet(topic).orderBy("partition", "timestamp", "offset").collect():
+        found.setdefault(r["partition"], []).append((r["offset"], int(r["value"])))
+    assert sum(map(len, found.values())) == 150
+    for messages in found.values():
+        assert [o for o, _ in messages] == list(range(len(messages)))
+        assert [v for _, v in messages] == sorted(v for _, v in messages)
+
+
+def test_published_responses_reach_the_current_table(spark, data_root, tmp_path):
+    """The latest accepted fetch of each city wins, whether responses are published at once or in two goes."""
+    from meteoflow.plans.producer import responses_to_tables
+    from meteoflow.sources.tables import read_table
+    from meteoflow.streaming.jobs import consume_topic
+    folder = os.path.join(data_root, "odd")
+    keys = ["response_id", "ordinal"]
+    accepted = q.observation_normalize(spark, folder).join(q.required_fields_gate(spark, folder).where("accepted").select(*keys), keys)
+    last = {}
+    for r in accepted.collect():
+        key = (brute.parse_time(r["timestamp"]), r["response_id"], r["ordinal"])
+        if r["city"] not in last or key > last[r["city"]][0]:
+            last[r["city"]] = (key, r["timestamp"], r["temperature_c"])
+    want = {c: v[1:] for c, v in last.items()}
+    current = lambda df: {r["city"]: (r["timestamp"], r["temperature_c"]) for r in df.collect()}
+    assert current(responses_to_tables(spark, folder)) == want
+    responses, stations = read_table(spark, folder, "responses"), read_table(spark, folder, "stations")
+    cut = "2025-04-24T18"
+    for name, part in (("early", responses.where(F.col("fetched_at") < cut)), ("late", responses.where(F.col("fetched_at") >= cut))):
+        publish_part(part, stations, str(tmp_path / "topic"))
+    earlier = spark.createDataFrame([], "id long, city string, timestamp string, local_timestamp string, alert_level string, alert_message string")
+    assert current(consume_topic(spark, str(tmp_path / "topic"), stations, earlier, str(tmp_path / "out")).current()) == want
+
+
+def publish_part(responses, stations, topic):
+    from meteoflow.operators import ingest
+    from meteoflow.plans.producer import publish
+    publish(ingest.produce(responses, stations), topic)

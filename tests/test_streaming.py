@@ -227,3 +227,11 @@ def test_two_changes_at_once_are_refused(spark):
     with pytest.raises(RuntimeError):
         other.commit()
     assert store.read("t", "id long").count() == 2
+
+
+def test_alert_log_rebuilt_from_stored_batches_agrees(spark, data_root):
+    from meteoflow.streaming.resume import alert_log_insert_replay
+    folder = os.path.join(data_root, "odd")
+    replay = alert_log_insert_replay(spark, folder)
+    assert replay.where("NOT agrees").count() == 0
+    assert same(replay.drop("agrees"), q.alert_log_insert(spark, folder).select(*replay.columns[:-1]))

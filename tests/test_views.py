@@ -226,3 +226,11 @@ def test_headline_figures_round_once_and_take_any_size(spark):
                                    "country string, temperature_c double, wind_speed_kmh double, alert_level string")
     got = {r["country"]: (r["avg_temp_c"], r["max_wind_kmh"]) for r in country_summary(latest).collect()}
     assert got == {"A": (20.2, 12.3), "B": (1e30, 1e30), "C": (-20.2, None)}
+
+
+def test_means_are_exact_whatever_the_size(spark):
+    from meteoflow.operators.views import country_summary
+    values = {"A": [1e16, -1e16, 12.35], "B": [0.05 + 1e-16, 1e-20], "C": [0.1] * 3 + [0.3], "D": [-0.049999999999999996], "E": [1e300, 1e300]}
+    latest = spark.createDataFrame([(c, v, None, "normal") for c, vs in values.items() for v in vs],
+                                   "country string, temperature_c double, wind_speed_kmh double, alert_level string")
+    assert {r["country"]: r["avg_temp_c"] for r in country_summary(latest).collect()} == {"A": 4.1, "B": 0.0, "C": 0.2, "D": 0.0, "E": 1e300}
