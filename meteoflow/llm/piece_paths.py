@@ -13,6 +13,7 @@ empty table gives an empty result. Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -66,16 +67,30 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """What repeated merging of the best-scored neighbours makes of a text, the leftmost first among equals."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                piece = self.ids.get(parts[i] + parts[i + 1])
-                if piece is not None and (best is None or self.score[piece] > best):
-                    best, at = self.score[piece], i
-            if at < 0:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts: list[str | None] = list(text)
+        before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
+        merges: list[tuple[float, int, str]] = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] >= 0:
+                both = parts[i] + parts[after[i]]
+                piece = self.ids.get(both)
+                if piece is not None:
+                    heapq.heappush(merges, (-self.score[piece], i, both))
+
+        for i in range(len(parts)):
+            offer(i)
+        while merges:
+            _, i, both = heapq.heappop(merges)
+            j = after[i]
+            if parts[i] is None or j < 0 or parts[i] + parts[j] != both:
+                continue
+            parts[i], parts[j], after[i] = both, None, after[j]
+            if after[j] >= 0:
+                before[after[j]] = i
+            offer(before[i])
+            offer(i)
+        return [p for p in parts if p is not None]
 
     def _may_follow(self, before: int, piece: int) -> bool:
         a, b = self.pieces[before], self.pieces[piece]

@@ -59,8 +59,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the documents, with their place and probability."""
-    found = secrets.findings(read_table(spark, folder, "documents"))
-    return secrets.scan(found, secrets.fit(secrets.label_findings(found)))
+    documents = read_table(spark, folder, "documents")
+    return secrets.scan(secrets.findings(documents), secrets.learn(documents))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Secret scan: long mixed strings are candidates, and a random forest removes the false positives.
+"""Secret scan: values assigned to credential names and long mixed strings are candidates, and a random forest removes
+the false positives among them.
 
-Whatever is assigned to a credential name is a candidate too, however short. Such values and those of a published
-credential format are secrets in any case; the forest judges the others.
-
-The forest looks at a candidate's length, character transitions, dictionary coverage, path-like parts and the
-words beside it. It learns from labelled findings: candidates of the corpus that known credential formats and
-assignments to credential names mark as secrets, the others being ordinary numbers, addresses and paths.
+The forest looks at a candidate's length, character transitions, dictionary coverage, path-like parts and the words and
+signs beside it. The dictionary is the words that most documents hold. The forest learns from labelled findings: those
+of ``secret_examples``, in which credentials and harmless values stand in the same places, and strings of the corpus
+that neither a credential name nor a published format goes with.
 
 Odd input: null and empty texts have no findings and stay as they are; repeated texts give repeated findings; an
-empty table gives an empty result; with findings of one kind only, every candidate gets that label. ``redact``
-passes all columns but ``text`` through.
+empty table gives an empty result. ``redact`` passes all columns but ``text`` through.
 """
 
 from __future__ import annotations
@@ -24,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm import textbytes
+from meteoflow.llm.secret_examples import examples
 
 MIN_LENGTH = 16
-#: Labelled findings used for training, at most.
-SAMPLE_FINDINGS = 4000
+#: Findings of the corpus used for training, at most, labelled texts made for it, and words of the dictionary.
+SAMPLE_FINDINGS, EXAMPLES, DICTIONARY_WORDS = 2000, 8000, 5000
 SECRET_FROM = 0.5
 REPLACEMENT = "[secret]"
-TREES, DEPTH = 30, 7
+TREES, DEPTH = 30, 9
 _NEARBY = 32
 _CANDIDATE = textbytes.byte_class("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-+/=.~")
 _SIGN = textbytes.byte_class(":=")
@@ -45,8 +44,9 @@ _ASSIGNED = re.compile(rb"(?:token|secret(?:[_-]?key)?|passw(?:or)?d|passphrase|
 _SET = re.compile(r"[:=]+>?[ \t]*[\"']?$")
 #: An assigned value: all between quotes, or up to white space, a quote, a tag or the next URL parameter.
 _VALUE = re.compile(rb"""[:=]+>?[ \t]*(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"'&<>]*[^\s"'&<>,;.]))""")
-#: Frequent short words, by which readable strings are told from random ones.
-_WORDS = re.compile(r"the|and|ing|ion|for|page|http|www|com|html|index|image|user|data|file|home|test|mail|news|blog|doc", re.I)
+#: Runs of letters that may be words, a capital beginning a new one, and constants of programming languages.
+_PARTS = re.compile(r"[A-Z]?[a-zà-ÿ]+|[A-Z]+(?![a-z])")
+_CONSTANT = re.compile(r"(?:null|none|nil|true|false|undefined|str(?:ing)?|x+|\*+|[01])\W*$", re.I)
 
 
 def _assigned(texts: textbytes.Texts) -> np.ndarray:
@@ -85,39 +85,38 @@ def _candidates(texts: textbytes.Texts) -> tuple[np.ndarray, np.ndarray, np.ndar
     return first[order], last[order], texts.owner(first[order])
 
 
-def _known(value: str, before: str) -> bool:
-    """Whether a published format or the name before it shows that a value is a secret."""
-    sign = _SET.search(before)
-    return bool(_FORMATS.match(value) or sign and _ASSIGNED.search(before[:sign.start()].encode()))
-
-
-def _describe(value: str, before: str, after: str) -> list[float]:
+def _describe(value: str, before: str, after: str, words: frozenset[str]) -> list[float]:
     n = len(value)
     kinds = [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value]
     counts = np.bincount(list(value.encode("ascii", "replace")))
     share = counts[counts > 0] / n
-    return [n, kinds.count(0) / n, kinds.count(1) / n, kinds.count(2) / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
+    sign = _SET.search(before)
+    name = sign and _ASSIGNED.search(before[:sign.start()].encode())
+    signs = sign.group().strip(" \t\"'") if sign else ""
+    lead = before[:sign.start()].rpartition("\n")[2] if sign else ""
+    return [n, kinds.count(0) / n, kinds.count(1) / n, kinds.count(2) / n, kinds.count(3) / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
             float(-(share * np.log2(share)).sum()), sum(c in "0123456789abcdefABCDEF" for c in value) / n,
-            sum(len(w) for w in _WORDS.findall(value)) / n, value.count("/") + value.count("."), float(bool(_FORMATS.match(value))),
-            float(bool(_NAMES.search(before))), float(before.rstrip(" \"'")[-1:] in ("=", ":")), float(before[-1:] in ("\"", "'") and after[:1] in ("\"", "'")), float(_known(value, before))]
+            sum(len(w) for w in _PARTS.findall(value) if w.lower() in words) / n, value.count("/") + value.count("."), value.count("-") + value.count("_"),
+            float(bool(_FORMATS.match(value))), float(bool(_NAMES.search(before))), float(bool(name)), float(signs == "="), float(signs == ":"), float(signs == "=="),
+            float(before[-1:] in ("\"", "'") and after[:1] in ("\"", "'")), float(bool(_CONSTANT.match(value))), float(any(c in value for c in "(){}[]<>$")),
+            float(" " in lead.strip()), float(after[:1] == " "), float(after[:1] in ("", "\n"))]
 
 
 def findings(documents: DataFrame) -> DataFrame:
-    """Every candidate: ``doc_id``, byte range, text, the text around it, and its features."""
+    """Every candidate: ``doc_id``, byte range, text, and the text before and after it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, texts in textbytes.slices(batch.column("text")):
                 rows = [(o, *_cut(texts, a, b, o)) for a, b, o in zip(*_candidates(texts))]
                 ids = batch.column("doc_id").slice(i, j - i).take(pa.array([r[0] for r in rows], pa.int64())).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array([r[k] for r in rows], kind) for k, kind in (
-                    (1, pa.int64()), (2, pa.int64()), (3, pa.string()), (4, pa.string()), (5, pa.string()))),
-                    pa.array([_describe(*r[3:]) for r in rows], pa.list_(pa.float64()))], names=_FINDING)
+                    (1, pa.int64()), (2, pa.int64()), (3, pa.string()), (4, pa.string()), (5, pa.string())))], names=_FINDING)
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, start long, end long, value string, before string, after string, features array<double>")
+        run, "doc_id long, start long, end long, value string, before string, after string")
 
 
-_FINDING = ["doc_id", "start", "end", "value", "before", "after", "features"]
+_FINDING = ["doc_id", "start", "end", "value", "before", "after"]
 
 
 def _cut(texts: textbytes.Texts, a: int, b: int, owner: int) -> tuple[int, int, str, str, str]:
@@ -126,34 +125,34 @@ def _cut(texts: textbytes.Texts, a: int, b: int, owner: int) -> tuple[int, int,
     return int(a - begin), int(b - begin), read(a, b), read(max(begin, a - _NEARBY), a), read(b, min(end, b + _NEARBY))
 
 
-def label_findings(found: DataFrame) -> DataFrame:
-    """Mark findings as secret (1) by known formats and by assignment to a credential name, others as 0."""
-    assigned = F.col("before").rlike(rf"(?i)({_NAMES.pattern})[\w-]*[\"']?\s*[:=]+\s*[\"']?$")
-    return found.withColumn("secret", (F.col("value").rlike(f"^({_FORMATS.pattern})") | assigned | (F.element_at("features", -1) > 0)).cast("int"))
+def common_words(documents: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
+    """The words that most documents hold, in lower case."""
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-zà-ÿ]{3,}"), F.lit(0)))).alias("word")
+    return [r["word"] for r in documents.select(words).groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees as arrays: the feature and threshold of each node, in heap order, and the share of secrets at the leaves.
-
-    The last feature tells known secrets. The trees do not look at it, so that they learn what secrets look like.
-    """
+    """Trees as arrays: the feature and threshold of each node, in heap order, and the share of secrets at the leaves."""
 
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
+    words: frozenset[str]
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
+    def probability(self, found: list[tuple[str, str, str]]) -> np.ndarray:
+        """How likely each candidate, given with the text before and after it, is a secret."""
+        x = np.array([_describe(*f, self.words) for f in found], float)
         total = np.zeros(len(x))
         for feature, threshold, value in zip(self.feature, self.threshold, self.value):
             node = np.zeros(len(x), np.int64)
             for _ in range(DEPTH):
                 node = 2 * node + 1 + (x[np.arange(len(x)), feature[node]] > threshold[node])
             total += value[node - (2**DEPTH - 1)]
-        return np.where(x[:, -1] > 0, 1.0, total / len(self.feature))
+        return total / len(self.feature)
 
 
-def grow(x: np.ndarray, y: np.ndarray) -> Forest:
+def grow(x: np.ndarray, y: np.ndarray, words: frozenset[str]) -> Forest:
     """Random forest: bootstrap rows, a random third of the features at each node, splits by Gini impurity."""
     random = np.random.default_rng(7)
     inner = 2**DEPTH - 1
@@ -164,7 +163,7 @@ def grow(x: np.ndarray, y: np.ndarray) -> Forest:
             own = rows.pop(node)
             best = (np.inf, 0, np.inf)
             if 0 < y[own].sum() < len(own):
-                for f in random.choice(x.shape[1] - 1, (x.shape[1] - 1) // 3 + 1, replace=False):
+                for f in random.choice(x.shape[1], x.shape[1] // 3 + 1, replace=False):
                     for cut in np.unique(np.quantile(x[own, f], np.linspace(0.05, 0.95, 12), method="lower")):
                         right = x[own, f] > cut
                         n, k = right.sum(), y[own][right].sum()
@@ -179,16 +178,27 @@ def grow(x: np.ndarray, y: np.ndarray) -> Forest:
                     rows[child] = part
                 else:
                     value[t, child - inner] = y[part].mean()
-    return Forest(feature, threshold, value)
+    return Forest(feature, threshold, value, words)
+
+
+def labelled(texts: list[tuple[str, str | None]]) -> tuple[list[tuple[str, str, str]], list[bool]]:
+    """The candidates in some texts, and whether each is the credential given beside its text."""
+    found, label = [], []
+    for _, _, part in textbytes.slices(pa.array([t for t, _ in texts])):
+        for a, b, o in zip(*_candidates(part)):
+            found.append(_cut(part, a, b, o)[2:])
+            label.append(found[-1][0] == texts[o][1])
+    return found, label
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE_FINDINGS) -> Forest:
-    """Train on at most ``sample`` findings with ``features`` and ``secret``, as many of each label where there are."""
-    key = F.xxhash64("doc_id", "start", "value")
-    parts = [labelled.where(F.col("secret") == k).orderBy(key).limit(sample // 2).select("features", "secret") for k in (0, 1)]
-    rows = parts[0].union(parts[1]).collect()
-    width = len(_describe("0" * MIN_LENGTH, "", ""))
-    return grow(np.array([r["features"] for r in rows], float).reshape(-1, width), np.array([r["secret"] for r in rows], float))
+def learn(documents: DataFrame, sample: int = SAMPLE_FINDINGS) -> Forest:
+    """Train for a corpus: its own words, and at most ``sample`` of its strings that are ordinary ones."""
+    words = common_words(documents)
+    found, label = labelled(examples(words, EXAMPLES, seed=1))
+    ordinary = findings(documents).where(~F.col("before").rlike(f"(?i){_NAMES.pattern}") & ~F.col("value").rlike(f"^({_FORMATS.pattern})"))
+    own = [tuple(r) for r in ordinary.orderBy(F.xxhash64("doc_id", "start", "value")).select("value", "before", "after").limit(sample).collect()]
+    known = frozenset(words)
+    return grow(np.array([_describe(*f, known) for f in found + own], float), np.array(label + [False] * len(own), float), known)
 
 
 def scan(found: DataFrame, forest: Forest, secret_from: float = SECRET_FROM) -> DataFrame:
@@ -198,7 +208,7 @@ def scan(found: DataFrame, forest: Forest, secret_from: float = SECRET_FROM) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                p = shared.value.probability(np.array(batch.column("features").to_pylist(), float))
+                p = shared.value.probability(list(zip(*[batch.column(c).to_pylist() for c in ("value", "before", "after")])))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _FINDING[:4]), pa.array(p)], names=[*_FINDING[:4], "probability"])
 
     return found.select(*_FINDING).mapInArrow(run, "doc_id long, start long, end long, value string, probability double").where(
@@ -217,7 +227,7 @@ def redact(documents: DataFrame, forest: Forest, secret_from: float = SECRET_FRO
                 own = batch.column(at).slice(i, j - i).to_pylist()
                 first, last, owner = _candidates(texts)
                 if len(first):
-                    p = shared.value.probability(np.array([_describe(*_cut(texts, a, b, o)[2:]) for a, b, o in zip(first, last, owner)]))
+                    p = shared.value.probability([_cut(texts, a, b, o)[2:] for a, b, o in zip(first, last, owner)])
                     for o in np.unique(owner[p >= secret_from]):
                         text, end = [], texts.starts[o]
                         for k in np.flatnonzero((owner == o) & (p >= secret_from)):
@@ -228,8 +238,3 @@ def redact(documents: DataFrame, forest: Forest, secret_from: float = SECRET_FRO
             yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.schema.field(at).type))
 
     return documents.mapInArrow(run, documents.schema)
-
-
-def learn(documents: DataFrame) -> Forest:
-    """Find candidates in the documents, label them and train."""
-    return fit(label_findings(findings(documents)))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ def band_plan(rows: int) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISSED) / math.log(1 - alike))
 
 
+@lru_cache(maxsize=4)
 def rotations(size: int, bits: int) -> np.ndarray:
     """At least ``bits`` code directions: orthogonal matrices side by side, the same on every worker."""
     random = np.random.default_rng(size)

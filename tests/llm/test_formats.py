@@ -82,7 +82,7 @@ def test_assigned_secrets_go_in_any_form(documents, prose):
     draw = random.Random(6)
     hidden = {"API_TOKEN={}\nDEBUG=1": "a8" * 12, "see https://a.example/x?token={}&page=2": "b7" * 10, "KEY={} end": "AKIA" + "Z9" * 8, "TOKEN={}": "ghp_" + "a1B2" * 9,
               "password = {}\n": "hunter", 'password: "{}"': "open, sesame é", "DB_PASSWORD={}.": "p@ss!w", "{{'secret': '{}'}}": "abcdefghijklmnopqrstuvwxyz", "auth_token={}": "QUJDREVGR0hJSktMTU5PUA=="}
-    plain = ["Author: Smith", "max_tokens=100", "secretary: Jones", "a=b", "password", "token=", "é = ü: x", "token = \"[secret]\""]
+    plain = ["The secret: never give up.", "auth: Smith", "if (token == null) return", "Author: Smith", "max_tokens=100", "secretary: Jones", "a=b", "password", "token=", "é = ü: x", "token = \"[secret]\""]
     usual = [f'{prose(i, 10)} token = "{draw.randbytes(20).hex()}" {draw.randint(10**15, 10**16)}' for i in range(40)]
     rows = documents([*(k.format(v) for k, v in hidden.items()), *plain, *usual])
     forest = secrets.learn(rows)
@@ -91,3 +91,13 @@ def test_assigned_secrets_go_in_any_form(documents, prose):
     assert got[len(hidden):len(hidden) + len(plain)] == plain
     found = {r["doc_id"]: r["value"] for r in secrets.scan(secrets.findings(rows), forest).collect()}
     assert [found.get(i) for i in range(len(hidden) + len(plain))] == [*hidden.values(), *[None] * len(plain)]
+
+
+def test_secret_forest_on_held_out_findings(documents, prose):
+    """Labelled findings that training has not seen, made up for this test like those it has."""
+    from meteoflow.llm.secret_examples import examples
+    forest = secrets.learn(documents([prose(i, 200) for i in range(30)]))
+    found, label = secrets.labelled(examples(prose(99, 500).split(), 3000, seed=2))
+    p, label = forest.probability(found), np.array(label)
+    assert label.sum() > 1000 and (~label).sum() > 700
+    assert (p[label] < 0.5).mean() < 0.04 and (p[~label] >= 0.5).mean() < 0.04
