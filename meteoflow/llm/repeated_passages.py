@@ -1,30 +1,36 @@
 """De-duplication of passages by winnowing: runs of words are deleted wherever they are not the first copy.
 
-A passage is a run of ``PASSAGE_WORDS`` words or more, wherever it begins or ends in a line. Every word run of that
-length holds a mark, a short run of words that its own content selects, so any two copies share one. The text around
-a mark, as far as passages that hold the mark can reach, is compared whole first. Only where it differs and the mark
-still occurs at two places are the passages around it compared at every word, which extends a match word by word both
-ways. The first copy stays, by document id and then by position; a copy never overlaps the passage it repeats.
+A passage is a run of ``PASSAGE_WORDS`` words or more, wherever it begins or ends in a line. Within every run of that
+length, the short run of words with the smallest hash is its mark, so any two copies share one. Neighbouring runs mostly
+have the same mark; together they are its stretch. Marks that occur once are dropped. Where the stretches of a mark are
+equal, the later ones go whole. Only where they differ are their runs compared at every word, which extends a match
+both ways to where it ends. The first copy stays, by document id and then by position; a copy never overlaps the
+passage it repeats.
 
 White space does not count for the comparison. Of the white space on the two sides of a deleted passage one stays,
 the one with a line break if there is one. Odd input: a null text stays null, an empty text stays empty, repeated
 documents lose every passage they repeat, a passage repeated back to back keeps one copy, an empty table stays empty.
-All columns but ``text`` pass through untouched; ``doc_id`` must be unique and not null.
+All columns but ``text`` pass through untouched, except that ``removed_words`` is replaced; ``doc_id`` must be unique
+and not null.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.llm.components import settle
+from meteoflow.session import checkpoint_dir
 
 #: Runs with fewer words are never deleted.
 PASSAGE_WORDS = 50
-#: Words of a mark, and one in how many words begins one.
-MARK_WORDS, MARK_EVERY = 10, 12
+#: Words of a mark.
+MARK_WORDS = 10
+#: Low bits of a hash that give way to its place, so that the smallest one tells where it is.
+_PLACE = (1 << 25) - 1
 _SPACE = "\\x20\\x09-\\x0D"
 
 
@@ -37,80 +43,73 @@ def _word_hashes() -> Column:
     return F.transform(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), f"[{_SPACE}]+"), lambda w: F.xxhash64(w))
 
 
-def _marks(documents: DataFrame, passage_words: int) -> DataFrame:
-    """Every mark: its document, first word ``at``, how many words ``back`` its passages begin, and two hashes.
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder in columns and read again."""
+    path = posixpath.join(checkpoint_dir(df.sparkSession), f"passages-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    ``mark`` is the hash of the mark and ``around`` that of all passages that hold it. A passage belongs to the first
-    mark that begins in it. Where no word begins one for a whole passage, each word does.
+
+def _marks(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Every mark with the passages it stands for, which begin at the words from ``low`` to ``high``.
+
+    ``mark`` is the hash of the mark, ``around`` that of its whole stretch and where the mark lies in it.
     """
     size = min(MARK_WORDS, passage_words)
-    reach = passage_words - size
+    reach = passage_words - size + 1
 
-    def spots(h: Column) -> Column:
-        stop = F.size(h) - size + 1
-        chosen = F.filter(F.sequence(F.lit(0), stop - 1), lambda i: F.get(h, i) % MARK_EVERY == 0)
+    def placed(h: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(h) - size), lambda i: F.xxhash64(F.slice(h, i + 1, size)).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long")))
 
-        def since(ends: Column) -> Column:
-            def step(end: Column, i: Column) -> Column:
-                begin = F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1) + 1)
-                every = F.when(end - begin > reach, F.transform(F.sequence(begin, end - reach - 1), lambda p: F.struct(p.alias("at"), F.lit(0).alias("back"))))
-                own = F.array(F.struct(end.alias("at"), F.least(end - begin, F.lit(reach)).alias("back")))
-                return F.when(every.isNull(), own).otherwise(F.concat(every, own))
+    def least(grams: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(grams) - reach + 1), lambda i: F.array_min(F.slice(grams, i, reach)).bitwiseAND(_PLACE).cast("int"))
 
-            return F.flatten(F.transform(ends, step))
+    def stretches(h: Column, at: Column) -> Column:
+        begins = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: (i == 0) | (F.get(at, i) != F.get(at, i - 1)))
+        return _let(begins, lambda b: F.transform(b, lambda low, k: _let(F.coalesce(F.get(b, k + 1), F.size(at)) - 1, lambda high: F.struct(
+            low.alias("low"), high.alias("high"), F.xxhash64(F.slice(h, F.get(at, low) + 1, size)).alias("mark"),
+            F.xxhash64(F.get(at, low) - low, F.slice(h, low + 1, high - low + passage_words)).alias("around")))))
 
-        used = F.filter(_let(F.concat(chosen, F.array(stop)), since), lambda m: (m["at"] < stop) & (m["at"] - m["back"] <= F.size(h) - passage_words))
-        return F.transform(used, lambda m: _let(F.greatest(m["at"] - reach, F.lit(0)), lambda begin: F.struct(
-            m["at"].alias("at"), m["back"].alias("back"), F.xxhash64(F.slice(h, m["at"] + 1, size)).alias("mark"),
-            F.xxhash64(m["at"] - begin, F.slice(h, begin + 1, m["at"] + passage_words - begin)).alias("around"))))
+    found = _let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, _let(_let(placed(h), least), lambda at: stretches(h, at))))
+    return texts.select("_doc", F.inline(found))
 
-    return documents.select("doc_id", F.inline(_let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, spots(h)))))
 
-
-def _passages(documents: DataFrame, marks: DataFrame, passage_words: int) -> DataFrame:
-    """Every passage that belongs to one of the marks: its document, first word ``at`` and a 128-bit key."""
-    wanted = marks.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("at", "back")).alias("_marks"))
+def _passages(texts: DataFrame, marks: DataFrame, passage_words: int) -> DataFrame:
+    """Every passage of some stretches: its document, first word ``low`` and a 128-bit key."""
+    wanted = marks.groupBy("_doc").agg(F.collect_list(F.struct("low", "high")).alias("_marks"))
 
     def keys(h: Column) -> Column:
-        return F.flatten(F.transform("_marks", lambda m: F.transform(
-            F.sequence(m["at"] - m["back"], F.least(m["at"], F.size(h) - passage_words)),
-            lambda s: _let(F.slice(h, s + 1, passage_words), lambda own: F.struct(
-                s.alias("at"), F.xxhash64(own).alias("key"), F.xxhash64(F.lit(1), own).alias("check"))))))
-
-    found = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_doc"))
-    return found.select("doc_id", F.inline(_let(_word_hashes(), keys)))
+        return F.flatten(F.transform("_marks", lambda m: F.transform(F.sequence(m["low"], m["high"]), lambda s: _let(
+            F.slice(h, s + 1, passage_words), lambda own: F.struct(s.alias("low"), F.xxhash64(own).alias("key"), F.xxhash64(F.lit(1), own).alias("check"))))))
 
-
-def _shared(marks: DataFrame) -> DataFrame:
-    """The marks that occur at two places or more."""
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("mark")
-    return marks.join(shared, "mark", "left_semi")
+    return texts.join(wanted, "_doc").select("_doc", F.inline(_let(_word_hashes(), keys)))
 
 
 def _with_first(places: DataFrame, key: list[str], passage_words: int) -> DataFrame:
     """Add ``later``: whether an earlier place has the same key and does not overlap."""
-    place = F.struct("doc_id", "at")
-    firsts = places.groupBy(*key).agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
-    later = (F.col("doc_id") > F.col("origin.doc_id")) | (F.col("at") >= F.col("origin.at") + passage_words)
+    firsts = places.groupBy(*key).agg(F.min(F.struct("_doc", "low")).alias("origin"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    later = (F.col("_doc") > F.col("origin._doc")) | (F.col("low") >= F.col("origin.low") + passage_words)
     return places.join(firsts, key, "left").withColumn("later", F.coalesce(later, F.lit(False))).drop("origin")
 
 
-def repeated_words(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans``: the word ranges (from 0, end excluded) that repeat an earlier passage, in order."""
-    marks = settle(_marks(documents, passage_words))
-    marks = settle(_with_first(_shared(marks), ["mark", "around"], passage_words))
-    alone = marks.where("NOT later")
-    passages = settle(_passages(documents, _shared(alone), passage_words))
-    reach = passage_words - min(MARK_WORDS, passage_words)
-    end = (F.col("at") + passage_words).alias("end")
-    spans = marks.where("later").select("doc_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("begin"), end).union(
-        _with_first(passages, ["key", "check"], passage_words).where("later").select("doc_id", F.col("at").alias("begin"), end))
-    order = Window.partitionBy("doc_id").orderBy("begin", "end")
+def repeated_words(texts: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``_doc`` and ``spans``: the word ranges (from 0, end excluded) that repeat an earlier passage, in order.
+
+    ``texts`` has the columns ``_doc`` and ``text``. What is returned still reads it, so that a later join can share the
+    shuffle of the texts.
+    """
+    marks = _stored(_marks(texts, passage_words))
+    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places"), (F.min("around") != F.max("around")).alias("mixed")).where("places > 1").drop("places")
+    marks = _stored(_with_first(_stored(marks.join(shared, "mark")), ["mark", "around"], passage_words))
+    passages = _passages(texts, marks.where("mixed AND NOT later"), passage_words)
+    spans = marks.where("later").select("_doc", F.col("low").alias("begin"), (F.col("high") + passage_words).alias("end")).union(
+        _with_first(passages, ["key", "check"], passage_words).where("later").select("_doc", "low", F.col("low") + passage_words))
+    order = Window.partitionBy("_doc").orderBy("begin", "end")
     apart = F.col("begin") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
         "span", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (joined.groupBy("doc_id", "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans")))
+    return (joined.groupBy("_doc", "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+            .groupBy("_doc").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans")))
 
 
 def _without(spans: Column) -> Column:
@@ -138,9 +137,11 @@ def _without(spans: Column) -> Column:
 
 def drop_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """The documents without the passages that repeat an earlier one, and ``removed_words``, how many words went."""
-    gone = repeated_words(documents, passage_words).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    found = documents.join(gone, documents["doc_id"] == gone["_doc"], "left").withColumn(
-        "_left", F.when(F.col("_spans").isNotNull(), _without(F.col("_spans"))))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.col("_left.text")).alias("text")
-    return found.select(*[text if c == "text" else F.col(c) for c in documents.columns],
-                        F.coalesce("_left.words", F.lit(0)).alias("removed_words"))
+    # Never null, so that Spark adds no filter and both joins below share one shuffle of the texts.
+    key = F.coalesce("doc_id", F.lit(0)).alias("_doc")
+    texts = documents.select(key, "text")
+    edited = texts.join(repeated_words(texts, passage_words), "_doc", "left").withColumn("left", F.when(F.col("spans").isNotNull(), _without(F.col("spans"))))
+    edited = edited.select("_doc", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("left.text")).alias("_text"), F.coalesce("left.words", F.lit(0)).alias("_words"))
+    kept = [c for c in documents.columns if c != "removed_words"]
+    rest = documents.select(key, F.struct(*[c for c in kept if c != "text"]).alias("_rest"))
+    return edited.join(rest, "_doc").select(*[F.col("_text" if c == "text" else f"_rest.`{c}`").alias(c) for c in kept], F.col("_words").alias("removed_words"))

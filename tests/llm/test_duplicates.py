@@ -88,6 +88,13 @@ def test_repeated_passages_equal_all_runs(documents, prose):
     assert all(got[i]["removed_words"] == len((t or "").split()) - len(want[i]) for i, t in enumerate(texts))
 
 
+def test_repeated_passages_with_columns_of_their_own_names(spark, prose):
+    rows = [(i, prose(1, 60), 5, "d", "s", "l") for i in range(2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, removed_words int, _doc string, spans string, left string")
+    got = repeated_passages.drop_repeated_passages(documents).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"], r["removed_words"], r["_doc"], r["spans"], r["left"]) for r in got] == [(0, prose(1, 60), 0, "d", "s", "l"), (1, "", 60, "d", "s", "l")]
+
+
 def test_vectors_equal_all_pairs(spark):
     random = np.random.default_rng(3)
     centre = random.standard_normal((6, 24))
