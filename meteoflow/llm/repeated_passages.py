@@ -1,7 +1,7 @@
 """De-duplication of passages by winnowing: runs of words are deleted wherever they are not the first copy.
 
 A passage is a run of ``PASSAGE_WORDS`` words or more, wherever it begins or ends in a line. Within every run of that
-length, the short run of words with the smallest hash is its mark, so any two copies share one. Neighbouring runs mostly
+length, the short run of words whose opening has the smallest hash is its mark, so any two copies share one. Neighbouring runs mostly
 have the same mark; together they are its stretch. Marks that occur once are dropped. Where the stretches of a mark are
 equal, the later ones go whole. Only where they differ are their runs compared at every word, which extends a match
 both ways to where it ends. The first copy stays, by document id and then by position; a copy never overlaps the
@@ -58,11 +58,18 @@ def _marks(texts: DataFrame, passage_words: int) -> DataFrame:
     size = min(MARK_WORDS, passage_words)
     reach = passage_words - size + 1
 
-    def placed(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(h) - size), lambda i: F.xxhash64(F.slice(h, i + 1, size)).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long")))
+    def least(h: Column) -> Column:
+        """For every passage, the word where its mark begins: the one that has, with the next two, the smallest hash.
 
-    def least(grams: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(grams) - reach + 1), lambda i: F.array_min(F.slice(grams, i, reach)).bitwiseAND(_PLACE).cast("int"))
+        The minimum of a window comes from those of two overlapping ones half as long.
+        """
+        first = lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, min(3, size))]).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long"))
+        found, covered = F.transform(h, first), 1
+        while covered < reach:
+            step = min(covered, reach - covered)
+            found = _let(found, lambda all_, step=step: F.transform(all_, lambda x, i: F.least(x, F.get(all_, i + step))))
+            covered += step
+        return F.transform(F.slice(found, F.lit(1), F.size(h) - passage_words + 1), lambda x: x.bitwiseAND(_PLACE).cast("int"))
 
     def stretches(h: Column, at: Column) -> Column:
         begins = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: (i == 0) | (F.get(at, i) != F.get(at, i - 1)))
@@ -70,17 +77,17 @@ def _marks(texts: DataFrame, passage_words: int) -> DataFrame:
             low.alias("low"), high.alias("high"), F.xxhash64(F.slice(h, F.get(at, low) + 1, size)).alias("mark"),
             F.xxhash64(F.get(at, low) - low, F.slice(h, low + 1, high - low + passage_words)).alias("around")))))
 
-    found = _let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, _let(_let(placed(h), least), lambda at: stretches(h, at))))
+    found = _let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, _let(least(h), lambda at: stretches(h, at))))
     return texts.select("_doc", F.inline(found))
 
 
 def _passages(texts: DataFrame, marks: DataFrame, passage_words: int) -> DataFrame:
-    """Every passage of some stretches: its document, first word ``low`` and a 128-bit key."""
-    wanted = marks.groupBy("_doc").agg(F.collect_list(F.struct("low", "high")).alias("_marks"))
+    """Every passage of some stretches: its document, first word ``low``, and two hashes, of its mark and of itself."""
+    wanted = marks.groupBy("_doc").agg(F.collect_list(F.struct("low", "high", "mark")).alias("_marks"))
 
     def keys(h: Column) -> Column:
-        return F.flatten(F.transform("_marks", lambda m: F.transform(F.sequence(m["low"], m["high"]), lambda s: _let(
-            F.slice(h, s + 1, passage_words), lambda own: F.struct(s.alias("low"), F.xxhash64(own).alias("key"), F.xxhash64(F.lit(1), own).alias("check"))))))
+        return F.flatten(F.transform("_marks", lambda m: F.transform(F.sequence(m["low"], m["high"]), lambda s: F.struct(
+            s.alias("low"), m["mark"].alias("mark"), F.xxhash64(F.slice(h, s + 1, passage_words)).alias("key")))))
 
     return texts.join(wanted, "_doc").select("_doc", F.inline(_let(_word_hashes(), keys)))
 
@@ -103,7 +110,7 @@ def repeated_words(texts: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     marks = _stored(_with_first(_stored(marks.join(shared, "mark")), ["mark", "around"], passage_words))
     passages = _passages(texts, marks.where("mixed AND NOT later"), passage_words)
     spans = marks.where("later").select("_doc", F.col("low").alias("begin"), (F.col("high") + passage_words).alias("end")).union(
-        _with_first(passages, ["key", "check"], passage_words).where("later").select("_doc", "low", F.col("low") + passage_words))
+        _with_first(passages, ["mark", "key"], passage_words).where("later").select("_doc", "low", F.col("low") + passage_words))
     order = Window.partitionBy("_doc").orderBy("begin", "end")
     apart = F.col("begin") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
