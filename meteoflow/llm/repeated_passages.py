@@ -63,11 +63,14 @@ def _marks(texts: DataFrame, passage_words: int) -> DataFrame:
 
         The minimum of a window comes from those of two overlapping ones half as long.
         """
+        def lower(step: int) -> Callable[[Column], Column]:
+            return lambda all_: F.transform(all_, lambda x, i: F.least(x, F.get(all_, i + step)))
+
         first = lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, min(3, size))]).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long"))
         found, covered = F.transform(h, first), 1
         while covered < reach:
             step = min(covered, reach - covered)
-            found = _let(found, lambda all_, step=step: F.transform(all_, lambda x, i: F.least(x, F.get(all_, i + step))))
+            found = _let(found, lower(step))
             covered += step
         return F.transform(F.slice(found, F.lit(1), F.size(h) - passage_words + 1), lambda x: x.bitwiseAND(_PLACE).cast("int"))
 

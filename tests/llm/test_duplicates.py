@@ -88,6 +88,12 @@ def test_repeated_passages_equal_all_runs(documents, prose):
     assert all(got[i]["removed_words"] == len((t or "").split()) - len(want[i]) for i, t in enumerate(texts))
 
 
+def test_marks_are_few(documents, prose):
+    """Windows of 41 places share their smallest one with about twenty neighbours."""
+    texts = documents([prose(i, 2000) for i in range(5)]).withColumnRenamed("doc_id", "_doc")
+    assert 300 < repeated_passages._marks(texts, 50).count() < 700
+
+
 def test_repeated_passages_with_columns_of_their_own_names(spark, prose):
     rows = [(i, prose(1, 60), 5, "d", "s", "l") for i in range(2)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, removed_words int, _doc string, spans string, left string")
