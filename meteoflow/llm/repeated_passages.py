@@ -59,7 +59,7 @@ def _marks(texts: DataFrame, passage_words: int) -> DataFrame:
     reach = passage_words - size + 1
 
     def least(h: Column) -> Column:
-        """For every passage, the word where its mark begins: the one that has, with the next two, the smallest hash.
+        """For every word, the smallest hash of three words in the passage from there, with its place in the low bits.
 
         The minimum of a window comes from those of two overlapping ones half as long.
         """
@@ -72,32 +72,38 @@ def _marks(texts: DataFrame, passage_words: int) -> DataFrame:
             step = min(covered, reach - covered)
             found = _let(found, lower(step))
             covered += step
-        return F.transform(F.slice(found, F.lit(1), F.size(h) - passage_words + 1), lambda x: x.bitwiseAND(_PLACE).cast("int"))
+        return found
 
-    def stretches(h: Column, at: Column) -> Column:
-        begins = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: (i == 0) | (F.get(at, i) != F.get(at, i - 1)))
-        return _let(begins, lambda b: F.transform(b, lambda low, k: _let(F.coalesce(F.get(b, k + 1), F.size(at)) - 1, lambda high: F.struct(
-            low.alias("low"), high.alias("high"), F.xxhash64(F.slice(h, F.get(at, low) + 1, size)).alias("mark"),
-            F.xxhash64(F.get(at, low) - low, F.slice(h, low + 1, high - low + passage_words)).alias("around")))))
+    def stretches(h: Column, found: Column) -> Column:
+        last = F.size(h) - passage_words
+        begins = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (F.get(found, i) != F.get(found, i - 1)))
 
-    found = _let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, _let(least(h), lambda at: stretches(h, at))))
+        def stretch(low: Column, high: Column, at: Column) -> Column:
+            return F.struct(low.alias("low"), high.alias("high"), F.xxhash64(F.slice(h, at + 1, size)).alias("mark"),
+                            F.xxhash64(at - low, F.slice(h, low + 1, high - low + passage_words)).alias("around"))
+
+        return _let(begins, lambda b: F.transform(b, lambda low, k: _let(
+            F.struct((F.coalesce(F.get(b, k + 1), last + 1) - 1).alias("high"), F.get(found, low).bitwiseAND(_PLACE).cast("int").alias("at")),
+            lambda end: stretch(low, end["high"], end["at"]))))
+
+    found = _let(_word_hashes(), lambda h: F.when(F.size(h) >= passage_words, _let(least(h), lambda found: stretches(h, found))))
     return texts.select("_doc", F.inline(found))
 
 
 def _passages(texts: DataFrame, marks: DataFrame, passage_words: int) -> DataFrame:
-    """Every passage of some stretches: its document, first word ``low``, and two hashes, of its mark and of itself."""
-    wanted = marks.groupBy("_doc").agg(F.collect_list(F.struct("low", "high", "mark")).alias("_marks"))
+    """Every passage of some stretches: its document, first word ``low``, and ``key``, the hash of its words."""
+    wanted = marks.groupBy("_doc").agg(F.collect_list(F.struct("low", "high")).alias("_marks"))
 
     def keys(h: Column) -> Column:
         return F.flatten(F.transform("_marks", lambda m: F.transform(F.sequence(m["low"], m["high"]), lambda s: F.struct(
-            s.alias("low"), m["mark"].alias("mark"), F.xxhash64(F.slice(h, s + 1, passage_words)).alias("key")))))
+            s.alias("low"), F.xxhash64(F.slice(h, s + 1, passage_words)).alias("key")))))
 
     return texts.join(wanted, "_doc").select("_doc", F.inline(_let(_word_hashes(), keys)))
 
 
-def _with_first(places: DataFrame, key: list[str], passage_words: int) -> DataFrame:
+def _with_first(places: DataFrame, key: str, passage_words: int) -> DataFrame:
     """Add ``later``: whether an earlier place has the same key and does not overlap."""
-    firsts = places.groupBy(*key).agg(F.min(F.struct("_doc", "low")).alias("origin"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    firsts = places.groupBy(key).agg(F.min(F.struct("_doc", "low")).alias("origin"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
     later = (F.col("_doc") > F.col("origin._doc")) | (F.col("low") >= F.col("origin.low") + passage_words)
     return places.join(firsts, key, "left").withColumn("later", F.coalesce(later, F.lit(False))).drop("origin")
 
@@ -109,11 +115,12 @@ def repeated_words(texts: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     shuffle of the texts.
     """
     marks = _stored(_marks(texts, passage_words))
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places"), (F.min("around") != F.max("around")).alias("mixed")).where("places > 1").drop("places")
-    marks = _stored(_with_first(_stored(marks.join(shared, "mark")), ["mark", "around"], passage_words))
+    # Stored, so that Spark knows its size and can split a mark that very many documents hold.
+    shared = _stored(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places"), (F.min("around") != F.max("around")).alias("mixed")).where("places > 1").drop("places"))
+    marks = _stored(_with_first(_stored(marks.join(shared, "mark")), "around", passage_words))
     passages = _passages(texts, marks.where("mixed AND NOT later"), passage_words)
     spans = marks.where("later").select("_doc", F.col("low").alias("begin"), (F.col("high") + passage_words).alias("end")).union(
-        _with_first(passages, ["mark", "key"], passage_words).where("later").select("_doc", "low", F.col("low") + passage_words))
+        _with_first(passages, "key", passage_words).where("later").select("_doc", "low", F.col("low") + passage_words))
     order = Window.partitionBy("_doc").orderBy("begin", "end")
     apart = F.col("begin") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
