@@ -252,3 +252,110 @@ def greedy_cooldown(rows: DataFrame, keys: Sequence[str], time_col: str, tie_ord
 
     with_carry = _join_on(seg, carry, [*keys, SEG], "left")
     return with_carry.mapInPandas(walk, kept_schema)
+
+
+# ---------------------------------------------------------------- live log ---
+
+def _log_walk(thresholds: np.ndarray, produced: np.ndarray, last: int) -> np.ndarray:
+    """Which batches log, when ``last`` is the latest event time logged before the first of them."""
+    logs = np.zeros(len(thresholds), dtype=bool)
+    for i, (threshold, latest) in enumerate(zip(thresholds.tolist(), produced.tolist())):
+        if last < threshold:
+            logs[i] = True
+            last = max(last, latest)
+    return logs
+
+
+def _log_function(thresholds: np.ndarray, produced: np.ndarray, highest: int) -> list[tuple[int, int]]:
+    """What a run of batches makes of the latest logged time, for every such time up to ``highest``.
+
+    Returns steps (from, exit): a time at or after ``from``, and before the next step, becomes ``exit``, or
+    stays as it is where ``exit`` is the far past.
+    """
+    n = len(thresholds)
+
+    def next_change(last: int, begin: int) -> int:
+        """The first batch from ``begin`` that logs something later than ``last``."""
+        i, width = max(begin, int(np.searchsorted(thresholds, last, "right"))), 1
+        while i < n:
+            later = np.flatnonzero(produced[i:i + width] > last)
+            if len(later):
+                return i + int(later[0])
+            i, width = i + width, width * 2
+        return n
+
+    times = np.concatenate([thresholds, produced])
+    exits: dict[int, int] = {}
+    steps: list[tuple[int, int]] = []
+    for start in np.unique(np.append(times[times <= highest], _FAR_PAST)).tolist():
+        path, k = [], next_change(start, 0)
+        while k < n and k not in exits:
+            path.append(k)
+            k = next_change(int(produced[k]), k + 1)
+        leaves = exits[k] if k < n else int(produced[path[-1]]) if path else _FAR_PAST
+        exits.update(dict.fromkeys(path, leaves))
+        if not steps or steps[-1][1] != leaves:
+            steps.append((start, leaves))
+    return steps
+
+
+def logging_batches(batches: DataFrame, keys: Sequence[str], in_pieces: bool = True) -> DataFrame:
+    """The ``keys`` and ``batch_id`` of the batches that log anything.
+
+    Each row is one batch of a key: it logs when the latest time logged before it is under its ``threshold``, and then
+    brings that time up to ``produced``. ``logged`` is the key's latest time before all its batches. Thresholds rise
+    with ``batch_id``; a missing time counts as the far past.
+
+    A key's batches are cut into pieces that hold a bounded number of rows. The pieces of a key that has several are
+    first turned into functions from the latest logged time before a piece to the one after it. They cover only times that
+    earlier pieces can leave, usually those of one cooldown, so they are short. These functions are applied one after the
+    other, then every piece is decided on its own. Without ``in_pieces`` all batches of a key meet in one task, which
+    takes fewer passes where they are known to be few.
+    """
+    rows = batches.select(*keys, "batch_id", *[F.coalesce(c, F.lit(_FAR_PAST)).alias(c) for c in ("threshold", "produced", "logged")])
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
+
+    def runs(parts):
+        """The sorted rows of a partition, by key and piece."""
+        found = list(parts)
+        if found:
+            piece = [*keys, SEG] if SEG in found[0] else keys
+            pdf = pd.concat(found, ignore_index=True).sort_values([*piece, "batch_id"], kind="mergesort", ignore_index=True)
+            for a, b in _key_runs(pdf, piece):
+                yield pdf.iloc[a:b]
+
+    def decide(parts):
+        for run in runs(parts):
+            logs = _log_walk(run["threshold"].to_numpy(), run["produced"].to_numpy(), int(run["logged"].iloc[0]))
+            yield run.loc[logs, [*keys, "batch_id"]]
+
+    decided = T.StructType([*key_fields, T.StructField("batch_id", T.LongType())])
+    if not in_pieces:
+        return rows.repartition(*keys).mapInPandas(decide, decided)
+
+    pieces = segment(rows, keys, ["batch_id"])
+    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    highest = pieces.groupBy(*keys, SEG).agg(F.max("produced").alias("top"), F.first("logged").alias("first")).select(
+        *keys, SEG, F.greatest("first", F.max("top").over(before)).alias("highest"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("of_key")).where("of_key > 1").drop("of_key")
+
+    def functions(parts):
+        for run in runs(parts):
+            steps = _log_function(run["threshold"].to_numpy(), run["produced"].to_numpy(), int(run["highest"].iloc[0]))
+            yield pd.DataFrame(steps, columns=["start", "leaves"]).assign(**{c: run[c].iloc[0] for c in [*keys, SEG, "logged"]})[
+                [f.name for f in stepped.fields]]
+
+    def apply(steps: pd.DataFrame) -> pd.DataFrame:
+        last, entered = int(steps["logged"].iloc[0]), []
+        for piece, part in steps.sort_values([SEG, "start"]).groupby(SEG, sort=True):
+            entered.append((piece, last))
+            leaves = int(part["leaves"].iloc[int(np.searchsorted(part["start"].to_numpy(), last, "right")) - 1])
+            last = last if leaves == _FAR_PAST else leaves
+        return pd.DataFrame(entered, columns=[SEG, "entered"]).assign(**{c: steps[c].iloc[0] for c in keys})[[*keys, SEG, "entered"]]
+
+    piece_fields = [*key_fields, T.StructField(SEG, T.IntegerType())]
+    stepped = T.StructType([*piece_fields, *[T.StructField(c, T.LongType()) for c in ("logged", "start", "leaves")]])
+    entries = _join_on(pieces, highest, [*keys, SEG], "inner").mapInPandas(functions, stepped).groupBy(*keys).applyInPandas(
+        apply, T.StructType([*piece_fields, T.StructField("entered", T.LongType())]))
+    return (_join_on(pieces, entries, [*keys, SEG]).withColumn("logged", F.coalesce("entered", "logged")).drop("entered")
+            .repartition(*keys, SEG).mapInPandas(decide, decided))

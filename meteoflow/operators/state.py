@@ -9,16 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meteoflow import rules
 from meteoflow.functions.alerts import level_of_rank, level_rank
 from meteoflow.functions.formatting import with_unit
-from meteoflow.operators.scan import greedy_cooldown, prefix_scan, segment
+from meteoflow.operators.scan import greedy_cooldown, logging_batches, prefix_scan, segment
 from meteoflow.schemas import ALERT_TABLE_COLUMNS, CANDIDATE_COLUMNS, CURRENT_COLUMNS
 from meteoflow.functions.timeparse import parse_instant, utc_instant
 
@@ -93,7 +90,7 @@ def cooldown_state(log: DataFrame | None = None, logged: DataFrame | None = None
 def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
                      trigger_seconds: int = rules.TRIGGER_SECONDS,
                      cooldown_minutes: int = rules.ALERT_COOLDOWN_MINUTES,
-                     prior_state: DataFrame | None = None) -> DataFrame:
+                     prior_state: DataFrame | None = None, in_pieces: bool = True) -> DataFrame:
     """Live logging: a candidate is logged unless the log already holds the same
     city and level with an event time at or after (its batch end - cooldown).
 
@@ -103,6 +100,7 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     Whether a batch logs anything depends only on the largest event time
     logged before it, a small per-(city, level, batch) summary that is chained
     per key in batch order.  Rows with a NULL event time never suppress.
+    ``in_pieces`` spreads a key's batches over tasks (see ``logging_batches``).
     """
     gap = cooldown_minutes * 60_000_000
     keys = ["city", "alert_level", "batch_id"]
@@ -124,36 +122,8 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     else:
         summary = summary.withColumn("__m0", F.lit(None).cast("long"))
 
-    schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("alert_level", T.StringType()),
-                           T.StructField("batch_id", T.LongType()), T.StructField("__logs", T.BooleanType())])
-
-    def chain(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True).sort_values(["city", "alert_level", "batch_id"],
-                                                              kind="mergesort", ignore_index=True)
-        thresholds = pdf["__T"].to_numpy(dtype=np.int64)
-        produced = pdf["__P"].to_numpy(dtype=np.float64)
-        start = pdf["__m0"].to_numpy(dtype=np.float64)
-        cities, levels = pdf["city"].to_numpy(), pdf["alert_level"].to_numpy()
-        flags = np.zeros(len(pdf), dtype=bool)
-        last = None
-        for i in range(len(pdf)):
-            if i == 0 or cities[i] != cities[i - 1] or levels[i] != levels[i - 1]:
-                last = -(2 ** 62) if np.isnan(start[i]) else int(start[i])
-            if last < thresholds[i]:
-                flags[i] = True
-                if not np.isnan(produced[i]):
-                    last = max(last, int(produced[i]))
-        yield pd.DataFrame({"city": cities, "alert_level": levels, "batch_id": pdf["batch_id"].to_numpy(),
-                            "__logs": flags})
-
-    # one row per (city, level, batch): every key's batches meet in one partition
-    decisions = (summary.select("city", "alert_level", "batch_id", "__T", "__P", "__m0")
-                 .repartition("city", "alert_level")
-                 .mapInPandas(chain, schema))
-    logged = prefix.join(decisions.where("__logs"), keys, "left_semi")
+    batches = summary.select(*keys, F.col("__T").alias("threshold"), F.col("__P").alias("produced"), F.col("__m0").alias("logged"))
+    logged = prefix.join(logging_batches(batches, ["city", "alert_level"], in_pieces), keys, "left_semi")
     return logged.select(*CANDIDATE_COLUMNS)
 
 

@@ -218,7 +218,7 @@ class ObservationConsumer:
             rows = enriched.unionByName(enrich(passed.select(*DECODED_COLUMNS), self.stations, self.intervals)).persist()
             held += [cities, rows]
             latch, cooldown = (t.join(cities, "city", "left_semi") for t in (latch, cooldown))
-        logged = state.alert_log_insert(state.alert_candidates(rows), trigger_seconds=self.trigger_seconds, prior_state=cooldown).persist()
+        logged = state.alert_log_insert(state.alert_candidates(rows), trigger_seconds=self.trigger_seconds, prior_state=cooldown, in_pieces=False).persist()
         held.append(logged)
         notes = state.notification_latch(rows, latch).withColumn("batch_id", micro_batch_id(F.col("arrival"), self.trigger_seconds))
         new = {"alerts": self._alert_rows(self.prior_log if not states else self.prior_log.limit(0), logged),

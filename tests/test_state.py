@@ -313,3 +313,28 @@ def test_segments_grow_in_number_not_in_size(spark, monkeypatch):
         if forced:
             spark.conf.set(scan.SEGMENTS_CONF, forced)
     assert sum(sizes) == 5000 and len(sizes) > 40 and max(sizes) < 300
+
+
+def test_live_log_in_pieces(spark):
+    """One key's batches cut over many tasks log what a plain loop over them logs."""
+    import random
+    from meteoflow.operators.scan import logging_batches
+    rng = random.Random(11)
+    data, want, last = [], set(), {}
+    for city, count, logged in [("Dense", 1500, None), ("Held", 700, 90_000), ("Short", 3, 50)]:
+        last = float("-inf") if logged is None else logged
+        for batch in range(count):
+            threshold = batch * 30 - 3600
+            produced = rng.choice([None, batch * 30, batch * 30 - rng.randrange(9000), batch * 30 + rng.randrange(6000)])
+            data.append((city, "warning", batch, threshold, produced, logged))
+            if last < threshold:
+                want.add((city, batch))
+                last = last if produced is None else max(last, produced)
+    batches = spark.createDataFrame(data, "city string, alert_level string, batch_id long, threshold long, produced long, logged long")
+    spark.conf.set("meteoflow.scan.segments", "23")
+    try:
+        for in_pieces in (True, False):
+            found = [(r["city"], r["batch_id"]) for r in logging_batches(batches, ["city", "alert_level"], in_pieces).collect()]
+            assert len(found) == len(set(found)) and set(found) == want
+    finally:
+        spark.conf.unset("meteoflow.scan.segments")
