@@ -38,3 +38,7 @@ def broadcast_by_message(spark, df) -> list[str]:
 
 def test_error_events(spark, folder):
     assert broadcast_by_message(spark, q.error_events(spark, folder)) == []
+
+
+def test_issue_digest(spark, folder):
+    assert broadcast_by_message(spark, q.issue_digest(spark, folder)) == []
