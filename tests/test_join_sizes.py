@@ -42,3 +42,7 @@ def test_error_events(spark, folder):
 
 def test_issue_digest(spark, folder):
     assert broadcast_by_message(spark, q.issue_digest(spark, folder)) == []
+
+
+def test_dq_issues(spark, folder):
+    assert broadcast_by_message(spark, q.dq_issues(spark, folder)) == []
