@@ -46,3 +46,7 @@ def test_issue_digest(spark, folder):
 
 def test_dq_issues(spark, folder):
     assert broadcast_by_message(spark, q.dq_issues(spark, folder)) == []
+
+
+def test_batch_quality_summary(spark, folder):
+    assert broadcast_by_message(spark, q.batch_quality_summary(spark, folder)) == []
