@@ -50,3 +50,7 @@ def test_dq_issues(spark, folder):
 
 def test_batch_quality_summary(spark, folder):
     assert broadcast_by_message(spark, q.batch_quality_summary(spark, folder)) == []
+
+
+def test_dq_duplicates(spark, folder):
+    assert broadcast_by_message(spark, q.dq_duplicates(spark, folder)) == []
