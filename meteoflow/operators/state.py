@@ -28,8 +28,9 @@ def latest_per_city(enriched: DataFrame) -> DataFrame:
 
     One aggregation with map-side partial results (max by arrival order), so a
     hot city adds one row per input partition to the shuffle, not all its rows.
+    Columns that the readings come without are left out of the result.
     """
-    rest = [c for c in CURRENT_COLUMNS if c != "city"]
+    rest = [c for c in CURRENT_COLUMNS if c != "city" and c in enriched.columns]
     latest = enriched.groupBy("city").agg(
         F.max_by(F.struct(*rest), F.struct(*ORDER)).alias("__row"))
     return latest.select("city", *[F.col(f"__row.{c}").alias(c) for c in rest])

@@ -275,7 +275,8 @@ def error_events(spark: SparkSession, d: str, as_of: str = REPORT_AS_OF) -> Data
 def summary_stats(spark: SparkSession, d: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Dashboard headline figures."""
     enriched = _enriched(spark, d)
-    return views.summary_stats(state.latest_per_city(enriched),
+    shown = enriched.select("city", *state.ORDER, "temperature_c", "wind_speed_kmh", "alert_level")
+    return views.summary_stats(state.latest_per_city(shown),
                                history.retain(history.history_rows(enriched), as_of))
 
 

@@ -17,3 +17,8 @@ def test_enrichment_is_compiled(spark, data_root, capsys):
         spark.conf.set(adaptive, before)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_headline_figures_compose_no_alert_messages(spark, data_root):
+    plan = q.summary_stats(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "active_alerts" in plan and "Extreme heat" not in plan
