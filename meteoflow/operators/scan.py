@@ -44,13 +44,18 @@ def _num_segments(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_SEGMENT))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, worked out once and kept in the checkpoint folder, for plans that read them more than once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_segments: int | None = None) -> DataFrame:
     """Tag rows with ``_seg``: balanced, contiguous ranges of (keys, order).
 
     The rows are stored first, as they are read to count, to sample and to deal them out.
     """
-    checkpoint_dir(df.sparkSession)
-    rows = df.checkpoint(eager=True)
+    rows = stored(df)
     n = num_segments or _num_segments(rows)
     tagged = rows.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id())
     return tagged.checkpoint(eager=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meteoflow import rules
 from meteoflow.functions.alerts import level_of_rank, level_rank
 from meteoflow.functions.formatting import with_unit
-from meteoflow.operators.scan import greedy_cooldown, logging_batches, prefix_scan, segment
+from meteoflow.operators.scan import greedy_cooldown, logging_batches, prefix_scan, segment, stored
 from meteoflow.schemas import ALERT_TABLE_COLUMNS, CANDIDATE_COLUMNS, CURRENT_COLUMNS
 from meteoflow.functions.timeparse import parse_instant, utc_instant
 
@@ -55,6 +55,7 @@ def alert_candidates(enriched: DataFrame) -> DataFrame:
 def alert_cooldown(candidates: DataFrame, cooldown_minutes: int = rules.ALERT_COOLDOWN_MINUTES) -> DataFrame:
     """Backfill logging: per city and level, keep a candidate only when it is more
     than the cooldown after the last kept one (by event time, ties by arrival)."""
+    candidates = stored(candidates.select(*CANDIDATE_COLUMNS))
     kept = greedy_cooldown(candidates, ["city", "alert_level"], "event_time", ORDER,
                            ["partition", "offset"], cooldown_minutes * 60_000_000)
     return candidates.join(kept, ["partition", "offset"], "left_semi").select(*CANDIDATE_COLUMNS)

@@ -22,3 +22,13 @@ def test_enrichment_is_compiled(spark, data_root, capsys):
 def test_headline_figures_compose_no_alert_messages(spark, data_root):
     plan = q.summary_stats(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "active_alerts" in plan and "Extreme heat" not in plan
+
+
+def topic_reads(df) -> int:
+    """How often the plan reads the landed messages."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [key#")
+
+
+def test_cooldown_reads_the_topic_once(spark, data_root):
+    """The candidates are stored, so that nothing is left to read for those that are kept."""
+    assert topic_reads(q.alert_cooldown(spark, os.path.join(data_root, "sf0.001"))) == 0
