@@ -321,18 +321,21 @@ def logging_batches(batches: DataFrame, keys: Sequence[str], in_pieces: bool = T
     key_fields = [f for f in rows.schema.fields if f.name in keys]
 
     def runs(parts):
-        """The sorted rows of a partition, by key and piece."""
+        """The sorted rows of a partition, and where each key and piece begins and ends in them."""
         found = list(parts)
-        if found:
-            piece = [*keys, SEG] if SEG in found[0] else keys
-            pdf = pd.concat(found, ignore_index=True).sort_values([*piece, "batch_id"], kind="mergesort", ignore_index=True)
-            for a, b in _key_runs(pdf, piece):
-                yield pdf.iloc[a:b]
+        if not found:
+            return None, []
+        piece = [*keys, SEG] if SEG in found[0] else keys
+        pdf = pd.concat(found, ignore_index=True).sort_values([*piece, "batch_id"], kind="mergesort", ignore_index=True)
+        return pdf, _key_runs(pdf, piece)
 
     def decide(parts):
-        for run in runs(parts):
-            logs = _log_walk(run["threshold"].to_numpy(), run["produced"].to_numpy(), int(run["logged"].iloc[0]))
-            yield run.loc[logs, [*keys, "batch_id"]]
+        pdf, places = runs(parts)
+        if places:
+            # One frame for all keys: a frame for each of them would take most of the time where keys are many.
+            threshold, produced, logged = (pdf[c].to_numpy() for c in ("threshold", "produced", "logged"))
+            logs = [_log_walk(threshold[a:b], produced[a:b], int(logged[a])) for a, b in places]
+            yield pdf.loc[np.concatenate(logs), [*keys, "batch_id"]]
 
     decided = T.StructType([*key_fields, T.StructField("batch_id", T.LongType())])
     if not in_pieces:
@@ -345,7 +348,8 @@ def logging_batches(batches: DataFrame, keys: Sequence[str], in_pieces: bool = T
         F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("of_key")).where("of_key > 1").drop("of_key")
 
     def functions(parts):
-        for run in runs(parts):
+        pdf, places = runs(parts)
+        for run in (pdf.iloc[a:b] for a, b in places):
             steps = _log_function(run["threshold"].to_numpy(), run["produced"].to_numpy(), int(run["highest"].iloc[0]))
             yield pd.DataFrame(steps, columns=["start", "leaves"]).assign(**{c: run[c].iloc[0] for c in [*keys, SEG, "logged"]})[
                 [f.name for f in stepped.fields]]

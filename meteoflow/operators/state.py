@@ -116,6 +116,8 @@ def alert_log_insert(candidates: DataFrame, prior_log: DataFrame | None = None,
     c = c.withColumn("__j", F.min(F.when(F.col("__e") >= F.col("__T"), F.col("__ord"))).over(group))
     in_prefix = F.col("__j").isNull() | (F.col("__ord") <= F.col("__j"))
     prefix = c.withColumn("__P", F.max(F.when(in_prefix, F.col("__e"))).over(group)).where(in_prefix)
+    if in_pieces:  # read twice below, and working it out means decoding and enriching every reading
+        prefix = stored(prefix.drop("__ord", "__j"))
     summary = prefix.groupBy(*keys).agg(F.first("__P").alias("__P"), F.first("__T").alias("__T"))
     state_in = prior_state if prior_state is not None else (
         log_event_times(prior_log) if prior_log is not None else None)

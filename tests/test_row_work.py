@@ -2,7 +2,9 @@
 
 import os
 import re
+import time
 
+from meteoflow.operators.scan import logging_batches
 from meteoflow.plans import queries as q
 
 
@@ -32,3 +34,16 @@ def topic_reads(df) -> int:
 def test_cooldown_reads_the_topic_once(spark, data_root):
     """The candidates are stored, so that nothing is left to read for those that are kept."""
     assert topic_reads(q.alert_cooldown(spark, os.path.join(data_root, "sf0.001"))) == 0
+
+
+def test_live_log_reads_the_topic_once(spark, data_root):
+    assert topic_reads(q.alert_log_insert(spark, os.path.join(data_root, "sf0.001"))) == 0
+
+
+def test_live_log_of_many_cities(spark):
+    """Cities share their frames in Python: with one for each, this takes a minute."""
+    batches = spark.range(0, 40_000, 1, 1).selectExpr(
+        "CONCAT('City ', id) AS city", "'severe' AS alert_level", "id AS batch_id", "10L AS threshold", "20L AS produced", "id % 20 AS logged")
+    begin = time.monotonic()
+    assert logging_batches(batches, ["city", "alert_level"], in_pieces=False).count() == 20_000
+    assert time.monotonic() - begin < 15
