@@ -71,8 +71,8 @@ def history_city_filter(history: DataFrame, requests: DataFrame, as_of: str,
     A row qualifies for look-back h exactly when its age bucket
     b = ceil(age / 1 h) (0 for rows not older than as_of) is <= h, so each
     request is expanded to its allowed buckets 0..h (at most 25) and joined on
-    (city, bucket), or on the bucket alone for an all-cities request.  Both
-    joins also carry a salt taken from the row identity, with the (small)
+    (city, bucket), or on the bucket alone for an all-cities request.  The
+    join also carries a salt taken from the row identity, with the (small)
     request side copied once per salt, so one busy city or one bucket never
     lands in a single task even when the request side is not broadcast.
     """
@@ -86,10 +86,10 @@ def history_city_filter(history: DataFrame, requests: DataFrame, as_of: str,
                           F.coalesce(F.col("hours"), F.lit(default_hours)).alias("__hours"))
     req = (req.withColumn("__bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__hours").cast("long"))))
            .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    named = (req.where(F.size("__items") > 0)
-             .select("request_id", "__bucket", "__salt", F.explode(F.array_distinct("__items")).alias("city")))
-    everyone = req.where(F.size("__items") == 0).select("request_id", "__bucket", "__salt")
-    cols = ["request_id", "partition", "offset", "city", "parsed_time", "temperature_c", "alert_level"]
-    by_city = rows.join(named, ["city", "__bucket", "__salt"]).select(*cols)
-    all_cities = rows.join(everyone, ["__bucket", "__salt"]).select(*cols)
-    return by_city.unionByName(all_cities)
+    # A request for all cities has NULL for a city; each row looks for its own city and for NULL, in one pass.
+    asked = F.when(F.size("__items") > 0, F.array_distinct("__items")).otherwise(F.array(F.lit(None).cast("string")))
+    req = req.select("request_id", F.col("__bucket").alias("__rbucket"), F.col("__salt").alias("__rsalt"), F.explode(asked).alias("__asked"))
+    looked = rows.withColumn("__city", F.explode(F.array_distinct(F.array(F.col("city"), F.lit(None).cast("string")))))
+    matches = ((F.col("__bucket") == F.col("__rbucket")) & (F.col("__salt") == F.col("__rsalt"))
+               & F.col("__city").eqNullSafe(F.col("__asked")))
+    return looked.join(req, matches).select("request_id", "partition", "offset", "city", "parsed_time", "temperature_c", "alert_level")
