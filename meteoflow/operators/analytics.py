@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow import rules
 from meteoflow.functions.alerts import level_of_rank, level_rank
-from meteoflow.operators.scan import prefix_scan, segment
+from meteoflow.operators.scan import prefix_scan, segment, stored
 from meteoflow.functions.timeparse import utc_hour, utc_wall_clock
 
 _HOUR_US = 3_600_000_000
@@ -130,7 +130,8 @@ def temperature_nowcast(enriched: DataFrame, lookback_hours: float = 3.0, horizo
     prediction is the mean (persistence).
     """
     rows = enriched.where(F.col("temperature_c").isNotNull() & F.col("event_time").isNotNull()) \
-        .select("city", "event_time", "temperature_c", F.unix_micros("event_time").alias("__us"))
+        .select("city", "temperature_c", F.unix_micros("event_time").alias("__us"))
+    rows = stored(rows)  # read twice below, and working it out means decoding and enriching every reading
     last = (rows.groupBy("city").agg(F.max("__us").alias("__last"))
             .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(_CITY_SALTS - 1)))))
     salted = rows.withColumn("__salt", F.pmod(F.xxhash64("__us"), F.lit(_CITY_SALTS)).cast("int"))

@@ -44,6 +44,10 @@ def test_history_requests_read_the_topic_once(spark, data_root):
     assert topic_reads(q.history_city_filter(spark, os.path.join(data_root, "sf0.001"))) == 1
 
 
+def test_nowcast_reads_the_topic_once(spark, data_root):
+    assert topic_reads(q.temperature_nowcast(spark, os.path.join(data_root, "sf0.001"))) == 0
+
+
 def test_live_log_of_many_cities(spark):
     """Cities share their frames in Python: with one for each, this takes a minute."""
     batches = spark.range(0, 40_000, 1, 1).selectExpr(
