@@ -49,7 +49,9 @@ def _enriched(spark, d):
 
 
 def _latest(spark, d):
-    return state.latest_per_city(_enriched(spark, d))
+    """Only the newest reading of every city is enriched."""
+    newest = state.latest_per_city(_decoded(spark, d).where(F.col("city").isNotNull()))
+    return state.latest_per_city(enrich_readings(newest, _stations(spark, d)))
 
 
 def _retained(spark, d, as_of=REPORT_AS_OF):
