@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from meteoflow import rules
 from meteoflow.functions.alerts import level_attribute
 from meteoflow.functions.formatting import fixed, with_unit
-from meteoflow.operators.scan import with_position
+from meteoflow.operators.scan import stored, with_position
 
 CONDITION_COLUMNS = ["city", "country", "latitude", "longitude", "timestamp", "local_timestamp", "temperature_c",
                      "humidity_pct", "apparent_temperature_c", "precipitation_mm", "wind_speed_kmh",
@@ -148,6 +148,8 @@ def compare_requests(requests: DataFrame) -> DataFrame:
 def city_compare(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """Current conditions of both cities of each valid request side by side."""
     req = compare_requests(requests)
+    # Read for either side, and working it out means decoding every reading.
+    latest = stored(latest.select("city", "temperature_c", "wind_speed_kmh", "alert_level"))
     side = lambda s: latest.select(F.col("city").alias(f"city_{s}"), F.col("temperature_c").alias(f"temperature_{s}"),
                                    F.coalesce(F.col("wind_speed_kmh"), F.lit(0.0)).alias(f"wind_{s}"),
                                    F.col("alert_level").alias(f"alert_level_{s}"))

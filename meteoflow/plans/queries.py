@@ -344,11 +344,8 @@ def city_compare(spark: SparkSession, d: str) -> DataFrame:
 
 def city_compare_history(spark: SparkSession, d: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Six-hour temperature history of both sides of each valid request."""
-    enriched = _enriched(spark, d)
-    latest = state.latest_per_city(enriched)
-    compare = views.city_compare(read_table(spark, d, "compare_requests"), latest)
-    window_rows = history.history_window(history.retain(history.history_rows(enriched), as_of), as_of,
-                                         with_positions=False)
+    compare = views.city_compare(read_table(spark, d, "compare_requests"), _latest(spark, d))
+    window_rows = history.history_window(_retained(spark, d, as_of), as_of, with_positions=False)
     return views.city_compare_history(compare, window_rows)
 
 

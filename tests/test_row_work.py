@@ -48,6 +48,10 @@ def test_nowcast_reads_the_topic_once(spark, data_root):
     assert topic_reads(q.temperature_nowcast(spark, os.path.join(data_root, "sf0.001"))) == 0
 
 
+def test_comparison_reads_the_topic_once_for_its_history(spark, data_root):
+    assert topic_reads(q.city_compare_history(spark, os.path.join(data_root, "sf0.001"))) == 1
+
+
 def test_snapshot_composes_messages_of_newest_readings_only(spark, data_root):
     plan = q.latest_per_city(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.rindex("Extreme heat") < plan.rindex("Aggregate [city#")
